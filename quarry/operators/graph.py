@@ -78,15 +78,15 @@ def k_hop_reach(edges: DataFrame, src: str, dst: str, seeds: DataFrame, hops: in
     number of walks. The seed itself is never reported, even when a cycle leads back to it.
     ``hops=None`` walks until no new node is found. Columns: ``seed``, ``node``, ``hops``.
     """
-    e = clean_edges(edges, src, dst).select(F.col(src).alias("_s"), F.col(dst).alias("node"))
+    e = clean_edges(edges, src, dst).select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
     seed = seeds.select(F.col(seeds.columns[0]).alias("seed")).where(F.col("seed").isNotNull()).distinct()
     visited = seed.select("seed", F.col("seed").alias("node"), F.lit(0).alias("hops"))
     frontier = visited.select("seed", "node")
     level = 0
     while hops is None or level < hops:
         level += 1
-        step = (frontier.join(e, frontier["node"] == e["_s"]).select("seed", e["node"]).distinct()
-                .join(visited.select("seed", "node"), ["seed", "node"], "left_anti"))
+        step = (frontier.withColumnRenamed("node", "_s").join(e, "_s").select("seed", F.col("_d").alias("node"))
+                .distinct().join(visited.select("seed", "node"), ["seed", "node"], "left_anti"))
         if hops is None or level % checkpoint_every == 0:
             step = _cut(step)
             if hops is None and step.isEmpty():

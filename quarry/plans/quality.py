@@ -1 +1,176 @@
-"""placeholder"""
+"""Cleaning and data-quality jobs: turn raw deliveries into tables and report broken references.
+
+Raw tables arrive with repeated deliveries, NULL keys and references to missing rows. The jobs
+here read them with their declared schemas, remove repeats, split valid rows from quarantined
+ones (with the names of the failed checks) and write the results as Parquet tables. Each writes
+under ``out`` (by default a folder per job under the session's checkpoint root) and replaces the
+previous run's output, then returns the written table read back.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.session import job_folder
+from quarry.sources.tables import Tables
+
+
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    return out.rstrip("/") if out else job_folder(spark, "tables", name)
+
+
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
+def _failed(checks: list[tuple[str, Column]]) -> Column:
+    """Array of the names of the checks whose condition is not true (NULL counts as failed)."""
+    return F.filter(
+        F.array(*[F.when(F.coalesce(ok, F.lit(False)), F.lit(None).cast("string")).otherwise(F.lit(name))
+                  for name, ok in checks]),
+        lambda x: x.isNotNull(),
+    )
+
+
+def split_valid(df: DataFrame, checks: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those passing every check and the rest, the latter with ``failed_checks``."""
+    flagged = df.withColumn("failed_checks", _failed(checks))
+    valid = flagged.where(F.size("failed_checks") == 0).drop("failed_checks")
+    invalid = flagged.where(F.size("failed_checks") > 0)
+    return valid, invalid
+
+
+def orders_validated(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Shop orders once per order id, valid ones written as a table and the rest quarantined.
+
+    Valid: a customer id, a part id found in the catalogue, and a quantity of at least 1.
+    """
+    t = Tables(spark, root)
+    orders = t.shop_orders.dropDuplicates(["order_id"])
+    parts = t.shop_parts.select("part_id").distinct().withColumn("_known", F.lit(True))
+    joined = orders.join(parts, "part_id", "left")
+    valid, invalid = split_valid(joined, [
+        ("customer_id_missing", F.col("customer_id").isNotNull()),
+        ("part_unknown", F.col("_known").isNotNull()),
+        ("quantity_missing_or_below_1", F.col("quantity") >= 1),
+    ])
+    cols = t.shop_orders.columns
+    path = _out(spark, out, "orders_validated")
+    _write(valid.select(*cols), f"{path}/valid")
+    _write(invalid.select(*cols, "failed_checks"), f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/valid")
+
+
+ORDERS_VALIDATED_SQL = """
+SELECT DISTINCT o.* FROM shop_orders o
+WHERE o.customer_id IS NOT NULL AND o.quantity >= 1 AND o.part_id IN (SELECT part_id FROM shop_parts)
+"""
+
+
+def installs_validated(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct install rows; those naming a known order with an installer and a date are written as a table."""
+    t = Tables(spark, root)
+    installs = t.shop_installs.distinct()
+    orders = t.shop_orders.select("order_id").distinct().withColumn("_known", F.lit(True))
+    joined = installs.join(orders, "order_id", "left")
+    valid, invalid = split_valid(joined, [
+        ("order_unknown", F.col("_known").isNotNull()),
+        ("installer_id_missing", F.col("installer_id").isNotNull()),
+        ("install_date_missing", F.col("install_date").isNotNull()),
+    ])
+    cols = t.shop_installs.columns
+    path = _out(spark, out, "installs_validated")
+    _write(valid.select(*cols), f"{path}/valid")
+    _write(invalid.select(*cols, "failed_checks"), f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/valid")
+
+
+INSTALLS_VALIDATED_SQL = """
+SELECT DISTINCT i.* FROM shop_installs i
+WHERE i.installer_id IS NOT NULL AND i.install_date IS NOT NULL AND i.order_id IN (SELECT order_id FROM shop_orders)
+"""
+
+
+def sessions_deduplicated(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Travel sessions once per session id, written as a table."""
+    t = Tables(spark, root)
+    path = _out(spark, out, "sessions_deduplicated")
+    _write(t.travel_sessions.dropDuplicates(["session_id"]), path)
+    return spark.read.parquet(path)
+
+
+SESSIONS_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM travel_sessions"
+
+
+def likes_deduplicated(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One like per user and post with the time it was first given and the number of like rows."""
+    t = Tables(spark, root)
+    likes = t.social_likes.where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull())
+    once = likes.groupBy("user_id", "post_id").agg(
+        F.min("liked_at").alias("first_liked_at"), F.count(F.lit(1)).alias("times"))
+    path = _out(spark, out, "likes_deduplicated")
+    _write(once, path)
+    return spark.read.parquet(path)
+
+
+LIKES_DEDUPLICATED_SQL = """
+SELECT user_id, post_id, min(liked_at) AS first_liked_at, count(*) AS times FROM social_likes
+WHERE user_id IS NOT NULL AND post_id IS NOT NULL GROUP BY user_id, post_id
+"""
+
+
+def follow_edges_clean(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One follow edge per follower and followee, self-follows dropped, with the first follow time."""
+    t = Tables(spark, root)
+    f = t.social_follows.where(F.col("follower_id") != F.col("followee_id"))
+    edges = f.groupBy("follower_id", "followee_id").agg(F.min("followed_at").alias("followed_at"))
+    path = _out(spark, out, "follow_edges_clean")
+    _write(edges, path)
+    return spark.read.parquet(path)
+
+
+FOLLOW_EDGES_CLEAN_SQL = """
+SELECT follower_id, followee_id, min(followed_at) AS followed_at FROM social_follows
+WHERE follower_id <> followee_id GROUP BY follower_id, followee_id
+"""
+
+# The foreign keys checked by the orphan report: (table, column, parent table, parent key).
+REFERENCES = (
+    ("shop_orders", "customer_id", "shop_customers", "customer_id"),
+    ("shop_orders", "part_id", "shop_parts", "part_id"),
+    ("shop_installs", "order_id", "shop_orders", "order_id"),
+    ("shop_installs", "installer_id", "shop_installers", "installer_id"),
+    ("travel_sessions", "user_id", "travel_users", "user_id"),
+    ("social_posts", "user_id", "social_users", "user_id"),
+    ("social_likes", "user_id", "social_users", "user_id"),
+    ("social_likes", "post_id", "social_posts", "post_id"),
+    ("social_follows", "follower_id", "social_users", "user_id"),
+    ("social_follows", "followee_id", "social_users", "user_id"),
+)
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Per checked foreign key: all rows, rows with a NULL key and rows whose key has no parent row."""
+    t = Tables(spark, root)
+    parts = []
+    for table, column, parent, key in REFERENCES:
+        keys = getattr(t, parent).select(F.col(key).alias(column)).distinct().withColumn("_hit", F.lit(True))
+        child = getattr(t, table).select(column).join(keys, column, "left")
+        parts.append(child.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(column).isNull()).alias("nulls"),
+            F.count_if(F.col(column).isNotNull() & F.col("_hit").isNull()).alias("orphans"),
+        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "rows", "nulls", "orphans"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE c.{column} IS NULL) AS nulls, "
+    f"count(*) FILTER (WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE p.{key} = c.{column})) AS orphans FROM {table} c"
+    for table, column, parent, key in REFERENCES
+)

@@ -1 +1,291 @@
-"""placeholder"""
+"""Named queries over the travel booking tables (``travel_*``).
+
+A session is *abandoned* when both booking flags are false and *booked* when either is true; with a
+NULL flag it can be neither. Reference SQL for DuckDB sits beside each query as ``<NAME>_SQL``;
+three-place ratios are written there in integer thousandths, ``(2000 n + d) // (2 d)``, the same
+rounding (halves away from zero) the Spark side uses.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.functions.expressions import abandoned, booked, ratio3, ratio3_thousandths, RATIO_TYPE
+from quarry.operators.ranking import dense_rank_histogram, largest_groups, rank_by_size
+from quarry.operators.segments import daily_outcomes, monthly_rate, seasonal_rate, stddev_bands
+from quarry.operators.timeseries import outcome_runs
+from quarry.sources.tables import Tables
+
+SUMMER = (6, 7, 8)
+RANKED_CITY = "saskatoon"
+
+
+def seasonal_abandon_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sessions abandoned in June to August against the other months, with the distinct users."""
+    s = Tables(spark, root).travel_sessions
+    out = seasonal_rate(s, "user_id", "session_start", abandoned(), SUMMER)
+    return out.select("count", F.col("season_rate").alias("summer_abandon_rate"),
+                      F.col("other_rate").alias("other_abandon_rate"))
+
+
+SEASONAL_ABANDON_RATE_SQL = """
+WITH c AS (
+  SELECT count(DISTINCT user_id) AS users,
+         count(*) FILTER (WHERE month(session_start) IN (6, 7, 8) AND NOT hotel_booked AND NOT flight_booked) AS sa,
+         count(*) FILTER (WHERE month(session_start) IN (6, 7, 8)) AS sn,
+         count(*) FILTER (WHERE month(session_start) NOT IN (6, 7, 8) AND NOT hotel_booked AND NOT flight_booked) AS oa,
+         count(*) FILTER (WHERE month(session_start) NOT IN (6, 7, 8)) AS sno
+  FROM travel_sessions
+)
+SELECT users AS count,
+       CASE WHEN sn > 0 THEN CAST(((2000 * sa + sn) // (2 * sn)) / 1000.0 AS DECIMAL(18,3)) END AS summer_abandon_rate,
+       CASE WHEN sno > 0 THEN CAST(((2000 * oa + sno) // (2 * sno)) / 1000.0 AS DECIMAL(18,3)) END AS other_abandon_rate
+FROM c
+"""
+
+
+def monthly_abandon_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sessions abandoned in each calendar month."""
+    s = Tables(spark, root).travel_sessions
+    return monthly_rate(s, "session_start", abandoned()).select("month", "sessions", "abandoned", "abandon_rate")
+
+
+MONTHLY_ABANDON_RATE_SQL = """
+WITH c AS (
+  SELECT CAST(date_trunc('month', session_start) AS DATE) AS month, count(*) AS sessions,
+         count(*) FILTER (WHERE NOT hotel_booked AND NOT flight_booked) AS abandoned
+  FROM travel_sessions WHERE session_start IS NOT NULL GROUP BY 1
+)
+SELECT month, sessions, abandoned,
+       CAST(((2000 * abandoned + sessions) // (2 * sessions)) / 1000.0 AS DECIMAL(18,3)) AS abandon_rate
+FROM c
+"""
+
+
+def abandon_stddev_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Users with at least one abandon, banded at one sample deviation around the mean abandon count."""
+    s = Tables(spark, root).travel_sessions
+    return stddev_bands(s, "user_id", abandoned(), 1.0, include_zero=False)
+
+
+def abandon_stddev_bands_all_users(spark: SparkSession, root: str) -> DataFrame:
+    """The same bands over every user with a session, users who never abandoned included."""
+    s = Tables(spark, root).travel_sessions
+    return stddev_bands(s, "user_id", abandoned(), 1.0, include_zero=True)
+
+
+_BANDS_SQL = """
+WITH per AS (
+  SELECT user_id, count(*) FILTER (WHERE NOT hotel_booked AND NOT flight_booked) AS n
+  FROM travel_sessions GROUP BY user_id
+), kept AS (SELECT * FROM per {where}),
+st AS (SELECT avg(n) AS mu, stddev_samp(n) AS sd FROM kept)
+SELECT CASE WHEN n > mu + sd THEN 'gt' WHEN n < mu - sd THEN 'lt' ELSE 'middle' END AS distribution_loc,
+       count(*) AS abandon_n, avg(n) AS abandon_avg, CAST(max(n) - min(n) AS BIGINT) AS abandon_range
+FROM kept, st GROUP BY 1
+"""
+
+ABANDON_STDDEV_BANDS_SQL = _BANDS_SQL.format(where="WHERE n > 0")
+ABANDON_STDDEV_BANDS_ALL_USERS_SQL = _BANDS_SQL.format(where="")
+
+
+def _top_city_days(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    t = Tables(spark, root)
+    cities = largest_groups(t.travel_users, "home_city", "user_id", top)
+    members = t.travel_users.select("user_id", "home_city").join(F.broadcast(cities), "home_city").select("user_id")
+    sessions = t.travel_sessions.join(members, "user_id")
+    return daily_outcomes(sessions, "session_start", booked(), abandoned())
+
+
+def top_city_daily_book_ratio(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
+    """Daily abandoned and booked sessions of users from the five largest cities; the five latest days with an abandon."""
+    daily = _top_city_days(spark, root).where(F.col("abandoned") > 0)
+    return daily.orderBy(F.desc("session_date")).limit(days).select(
+        "session_date", "abandoned", "booked", ratio3("booked", "abandoned").alias("book_abandon_ratio"))
+
+
+def top_city_daily_book_ratio_all_days(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
+    """The same figures for the five latest days with any session of those users; ratio 0 without abandons."""
+    daily = _top_city_days(spark, root)
+    ratio = F.coalesce(ratio3("booked", "abandoned"), F.lit(0).cast(RATIO_TYPE))
+    return daily.orderBy(F.desc("session_date")).limit(days).select(
+        "session_date", "abandoned", "booked", ratio.alias("book_abandon_ratio"))
+
+
+_TOP_CITY_DAYS_SQL = """
+WITH sizes AS (
+  SELECT home_city, count(DISTINCT user_id) AS n FROM travel_users WHERE home_city IS NOT NULL GROUP BY home_city
+), top AS (SELECT home_city FROM sizes ORDER BY n DESC, home_city LIMIT 5),
+d AS (
+  SELECT CAST(s.session_start AS DATE) AS session_date,
+         count(*) FILTER (WHERE NOT s.hotel_booked AND NOT s.flight_booked) AS abandoned,
+         count(*) FILTER (WHERE s.hotel_booked OR s.flight_booked) AS booked
+  FROM travel_sessions s JOIN travel_users u ON s.user_id = u.user_id
+  WHERE u.home_city IN (SELECT home_city FROM top) AND s.session_start IS NOT NULL
+  GROUP BY 1
+)
+"""
+
+TOP_CITY_DAILY_BOOK_RATIO_SQL = _TOP_CITY_DAYS_SQL + """
+SELECT session_date, abandoned, booked,
+       CAST(((2000 * booked + abandoned) // (2 * abandoned)) / 1000.0 AS DECIMAL(18,3)) AS book_abandon_ratio
+FROM d WHERE abandoned > 0 ORDER BY session_date DESC LIMIT 5
+"""
+
+TOP_CITY_DAILY_BOOK_RATIO_ALL_DAYS_SQL = _TOP_CITY_DAYS_SQL + """
+SELECT session_date, abandoned, booked,
+       CASE WHEN abandoned > 0 THEN CAST(((2000 * booked + abandoned) // (2 * abandoned)) / 1000.0 AS DECIMAL(18,3))
+            ELSE CAST(0 AS DECIMAL(18,3)) END AS book_abandon_ratio
+FROM d ORDER BY session_date DESC LIMIT 5
+"""
+
+
+def city_daily_book_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Daily abandoned and booked sessions and their ratio for every home city."""
+    t = Tables(spark, root)
+    users = t.travel_users.where(F.col("home_city").isNotNull()).select("user_id", "home_city")
+    sessions = t.travel_sessions.join(users, "user_id")
+    daily = daily_outcomes(sessions, "session_start", booked(), abandoned(), by=["home_city"])
+    return daily.select("home_city", "session_date", "abandoned", "booked",
+                        ratio3("booked", "abandoned").alias("book_abandon_ratio"))
+
+
+CITY_DAILY_BOOK_RATIO_SQL = """
+WITH d AS (
+  SELECT u.home_city, CAST(s.session_start AS DATE) AS session_date,
+         count(*) FILTER (WHERE NOT s.hotel_booked AND NOT s.flight_booked) AS abandoned,
+         count(*) FILTER (WHERE s.hotel_booked OR s.flight_booked) AS booked
+  FROM travel_sessions s JOIN travel_users u ON s.user_id = u.user_id
+  WHERE u.home_city IS NOT NULL AND s.session_start IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT home_city, session_date, abandoned, booked,
+       CASE WHEN abandoned > 0 THEN CAST(((2000 * booked + abandoned) // (2 * abandoned)) / 1000.0 AS DECIMAL(18,3)) END
+         AS book_abandon_ratio
+FROM d
+"""
+
+
+def _user_ratios(t: Tables, city: str | None) -> DataFrame:
+    """Per user with a session (optionally of one exact city): non-cancelled booked over abandoned, in thousandths."""
+    users = t.travel_users.where(F.col("home_city").isNotNull()).select("user_id", "home_city")
+    if city is not None:
+        users = users.where(F.col("home_city") == city)
+    kept = F.col("cancellation") == F.lit(False)
+    per = t.travel_sessions.join(users, "user_id").groupBy("home_city", "user_id").agg(
+        F.count_if(booked() & kept).alias("b"), F.count_if(abandoned() & kept).alias("a"))
+    return per.select("home_city", "user_id", ratio3_thousandths("b", "a").alias("k"))
+
+
+def city_ratio_rank_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Dense-rank Saskatoon users by booked-to-abandoned ratio and count users per rank, most common first."""
+    ratios = _user_ratios(Tables(spark, root), RANKED_CITY)
+    return dense_rank_histogram(ratios, "k").orderBy(F.desc("rank_count"), "ba_rank")
+
+
+def city_ratio_rank_histogram_imputed(spark: SparkSession, root: str) -> DataFrame:
+    """The same histogram after replacing a missing ratio by the mean of the other users' ratios."""
+    ratios = _user_ratios(Tables(spark, root), RANKED_CITY)
+    return dense_rank_histogram(ratios, "k", impute=True).orderBy(F.desc("rank_count"), "ba_rank")
+
+
+def city_ratio_rank_histogram_all_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The rank histogram computed separately for every home city at once."""
+    ratios = _user_ratios(Tables(spark, root), None)
+    return dense_rank_histogram(ratios, "k", partition=["home_city"]).select("home_city", "ba_rank", "rank_count")
+
+
+_USER_RATIOS_SQL = """
+WITH s AS (
+  SELECT u.home_city, s.user_id,
+         count(*) FILTER (WHERE (s.hotel_booked OR s.flight_booked) AND s.cancellation = false) AS b,
+         count(*) FILTER (WHERE NOT s.hotel_booked AND NOT s.flight_booked AND s.cancellation = false) AS a
+  FROM travel_sessions s JOIN travel_users u ON s.user_id = u.user_id
+  WHERE u.home_city IS NOT NULL {city}
+  GROUP BY u.home_city, s.user_id
+), r AS (SELECT home_city, user_id, CASE WHEN a > 0 THEN (2000 * b + a) // (2 * a) END AS k FROM s)
+"""
+
+CITY_RATIO_RANK_HISTOGRAM_SQL = _USER_RATIOS_SQL.format(city="AND u.home_city = 'saskatoon'") + """
+SELECT CAST(dense_rank() OVER (ORDER BY k DESC NULLS FIRST) AS BIGINT) AS ba_rank, count(*) AS rank_count
+FROM r GROUP BY k ORDER BY rank_count DESC, ba_rank
+"""
+
+CITY_RATIO_RANK_HISTOGRAM_IMPUTED_SQL = _USER_RATIOS_SQL.format(city="AND u.home_city = 'saskatoon'") + """
+, m AS (SELECT avg(k) AS mk FROM r), adj AS (SELECT coalesce(CAST(k AS DOUBLE), m.mk) AS v FROM r, m)
+SELECT CAST(dense_rank() OVER (ORDER BY v DESC NULLS FIRST) AS BIGINT) AS ba_rank, count(*) AS rank_count
+FROM adj GROUP BY v ORDER BY rank_count DESC, ba_rank
+"""
+
+CITY_RATIO_RANK_HISTOGRAM_ALL_CITIES_SQL = _USER_RATIOS_SQL.format(city="") + """
+SELECT home_city, CAST(dense_rank() OVER (PARTITION BY home_city ORDER BY k DESC NULLS FIRST) AS BIGINT) AS ba_rank,
+       count(*) AS rank_count
+FROM r GROUP BY home_city, k
+"""
+
+
+def city_user_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Travellers per stored home city, numbered by size (ties by city name)."""
+    u = Tables(spark, root).travel_users
+    return rank_by_size(u, "home_city", "user_id", "users", "city_rank").select("home_city", "users", "city_rank")
+
+
+CITY_USER_COUNTS_SQL = """
+SELECT home_city, count(DISTINCT user_id) AS users,
+       CAST(row_number() OVER (ORDER BY count(DISTINCT user_id) DESC, home_city) AS INTEGER) AS city_rank
+FROM travel_users WHERE home_city IS NOT NULL GROUP BY home_city
+"""
+
+
+def _sessions_once(t: Tables) -> DataFrame:
+    """Sessions with repeated deliveries removed: rows sharing a session id are equal in all columns."""
+    return t.travel_sessions.dropDuplicates(["session_id"])
+
+
+def user_booking_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per traveller: sessions, abandoned, booked, cancelled, first and last session start."""
+    s = _sessions_once(Tables(spark, root))
+    return s.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(abandoned()).alias("abandoned"),
+        F.count_if(booked()).alias("booked"),
+        F.count_if(F.col("cancellation") == F.lit(True)).alias("cancelled"),
+        F.min("session_start").alias("first_session"),
+        F.max("session_start").alias("last_session"),
+    )
+
+
+USER_BOOKING_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM travel_sessions)
+SELECT user_id, count(DISTINCT session_id) AS sessions,
+       count(*) FILTER (WHERE NOT hotel_booked AND NOT flight_booked) AS abandoned,
+       count(*) FILTER (WHERE hotel_booked OR flight_booked) AS booked,
+       count(*) FILTER (WHERE cancellation) AS cancelled,
+       min(session_start) AS first_session, max(session_start) AS last_session
+FROM s GROUP BY user_id
+"""
+
+
+def session_outcome_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive booked or consecutive abandoned sessions per traveller."""
+    s = _sessions_once(Tables(spark, root))
+    outcome = F.when(booked(), F.lit("booked")).when(abandoned(), F.lit("abandoned"))
+    return outcome_runs(s, "user_id", "session_start", "session_id", outcome)
+
+
+SESSION_OUTCOME_RUNS_SQL = """
+WITH s AS (
+  SELECT DISTINCT session_id, user_id, session_start,
+         CASE WHEN hotel_booked OR flight_booked THEN 'booked'
+              WHEN NOT hotel_booked AND NOT flight_booked THEN 'abandoned' END AS outcome
+  FROM travel_sessions
+), k AS (SELECT * FROM s WHERE outcome IS NOT NULL AND session_start IS NOT NULL),
+g AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY session_start, session_id)
+          - row_number() OVER (PARTITION BY user_id, outcome ORDER BY session_start, session_id) AS grp
+  FROM k
+)
+SELECT user_id, outcome, min(session_start) AS run_start, max(session_start) AS run_end, count(*) AS sessions
+FROM g GROUP BY user_id, outcome, grp
+"""
