@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Streaming state (dedup keys, running aggregates) lives in RocksDB, off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -32,19 +36,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared, durable folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there, streaming jobs keep their progress there and batch jobs
-    that must leave a table behind write under it when the caller gives no folder. The setting is
-    read, never invented: on a cluster it must name storage every executor can reach.
+    that must leave a table behind write under it when the caller gives no folder. On a cluster the
+    setting must name storage every executor can reach, so it is required. Only a session running
+    in local mode, where the one machine is the whole cluster, gets a fresh folder of its own when
+    the setting is missing.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example with SparkContext.setCheckpointDir) before running this job"
-        )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(found)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example with SparkContext.setCheckpointDir) before running this job"
+            )
+        found = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 
@@ -56,12 +63,3 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the checkpoint root, for intermediate tables of one run."""
     return job_folder(spark, *parts, uuid.uuid4().hex)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be handed to Python file functions."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
