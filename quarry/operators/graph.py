@@ -70,30 +70,30 @@ def co_like_recommend(likes: DataFrame, user: str, item: str, targets: DataFrame
 
 
 def k_hop_reach(edges: DataFrame, src: str, dst: str, seeds: DataFrame, hops: int | None = 4,
-                checkpoint_every: int = 4) -> DataFrame:
+                checkpoint_every: int = 8) -> DataFrame:
     """Nodes reached from each seed by walking ``src`` -> ``dst`` for 1 to ``hops`` steps.
 
     Breadth-first with a de-duplicated frontier: each round joins only the newly reached nodes to
     the edges and drops nodes already visited, so work grows with the reached nodes, not with the
-    number of walks. The seed itself is never reported, even when a cycle leads back to it.
+    number of walks. Each round's new nodes are persisted, so no round recomputes the ones before
+    it, and every ``checkpoint_every`` rounds the frontier and visited set are checkpointed to cut
+    the lineage a lost executor would replay. The seed itself is never reported, even when a cycle leads back to it.
     ``hops=None`` walks until no new node is found. Columns: ``seed``, ``node``, ``hops``.
     """
-    e = clean_edges(edges, src, dst).select(F.col(src).alias("_s"), F.col(dst).alias("_d"))
+    e = clean_edges(edges, src, dst).select(F.col(src).alias("_s"), F.col(dst).alias("_d")).persist()
     seed = seeds.select(F.col(seeds.columns[0]).alias("seed")).where(F.col("seed").isNotNull()).distinct()
-    visited = seed.select("seed", F.col("seed").alias("node"), F.lit(0).alias("hops"))
+    visited = seed.select("seed", F.col("seed").alias("node"), F.lit(0).alias("hops")).persist()
     frontier = visited.select("seed", "node")
     level = 0
     while hops is None or level < hops:
         level += 1
         step = (frontier.withColumnRenamed("node", "_s").join(e, "_s").select("seed", F.col("_d").alias("node"))
                 .distinct().join(visited.select("seed", "node"), ["seed", "node"], "left_anti"))
-        if hops is None or level % checkpoint_every == 0:
-            step = _cut(step)
-            if hops is None and step.isEmpty():
-                break
+        step = _cut(step) if level % checkpoint_every == 0 else step.persist()
+        if step.isEmpty():
+            break
         visited = visited.unionByName(step.withColumn("hops", F.lit(level)))
-        if level % checkpoint_every == 0:
-            visited = _cut(visited)
+        visited = _cut(visited) if level % checkpoint_every == 0 else visited.persist()
         frontier = step
     return visited.where(F.col("hops") > 0)
 

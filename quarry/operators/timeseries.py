@@ -95,23 +95,31 @@ def cumulative_series(df: DataFrame, key: str, date: str, targets: DataFrame | N
     """Running count of each key's rows on a gap-free calendar.
 
     For every key (or every key of ``targets``, a one-column DataFrame of keys) the calendar runs
-    from the key's first ``date`` to the last ``date`` of all of ``df``. Rows are counted per key
-    and day before the calendar join. By default a day with n > 1 rows appears n times, each with
-    the end-of-day total; ``one_row_per_day`` gives a plain daily series.
+    from the key's first ``date`` to the last ``date`` of all of ``df``. By default a day with
+    n > 1 rows appears n times, each with the end-of-day total; ``one_row_per_day`` gives a plain
+    daily series.
+
+    The running total is computed on the sparse days that have rows (one row per key and active
+    day, sorted within the key), and each active day then expands to the run of days up to the
+    next active day, where the total is constant. No sort ever sees the dense calendar.
     """
     rows = df.select(key, date).where(F.col(key).isNotNull() & F.col(date).isNotNull())
     if targets is not None:
         rows = rows.join(targets.select(F.col(targets.columns[0]).alias(key)).distinct(), key, "left_semi")
     last = df.select(F.max(date)).scalar()
-    firsts = rows.groupBy(key).agg(F.min(date).alias("_first"))
-    days = firsts.select(key, F.explode(date_spine(F.col("_first"), last)).alias(date))
     daily = rows.groupBy(key, date).agg(F.count(F.lit(1)).alias("_n"))
-    joined = days.join(daily, [key, date], "left")
-    w = Window.partitionBy(key).orderBy(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = joined.withColumn(count_name, F.sum(F.coalesce("_n", F.lit(0))).over(w).cast("long"))
+    w = Window.partitionBy(key).orderBy(date)
+    active = daily.select(
+        key, date, "_n",
+        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long").alias(count_name),
+        F.coalesce(F.date_sub(F.lead(date).over(w), 1), last).alias("_until"),
+    )
+    days = active.select(key, "_n", count_name, F.col(date).alias("_from"),
+                         F.explode(date_spine(F.col(date), F.col("_until"))).alias(date))
     if not one_row_per_day:
-        out = out.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.greatest(F.coalesce("_n", F.lit(1)), F.lit(1)).cast("int"))))
-    return out.select(key, date, count_name)
+        copies = F.when(F.col(date) == F.col("_from"), F.col("_n")).otherwise(F.lit(1)).cast("int")
+        days = days.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), copies)))
+    return days.select(key, date, count_name)
 
 
 def status_runs(events: DataFrame, date: str, status: str, start=None, end=None, keys: Sequence[str] = (),

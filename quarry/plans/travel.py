@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from quarry.functions.expressions import abandoned, booked, ratio3, ratio3_thousandths, RATIO_TYPE
 from quarry.operators.ranking import dense_rank_histogram, largest_groups, rank_by_size
 from quarry.operators.segments import daily_outcomes, monthly_rate, seasonal_rate, stddev_bands
+from quarry.operators.learning import propensity, segments
+from quarry.operators.sketches import approx_quantiles
 from quarry.operators.timeseries import outcome_runs
 from quarry.sources.tables import Tables
 
@@ -289,3 +291,56 @@ g AS (
 SELECT user_id, outcome, min(session_start) AS run_start, max(session_start) AS run_end, count(*) AS sessions
 FROM g GROUP BY user_id, outcome, grp
 """
+
+
+def approx_click_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of page clicks per session, per calendar month."""
+    s = Tables(spark, root).travel_sessions.where(F.col("session_start").isNotNull())
+    monthly = s.withColumn("month", F.trunc(F.col("session_start").cast("date"), "month"))
+    out = approx_quantiles(monthly, "month", "page_clicks", {"p50": 0.5, "p90": 0.9}, 10000, "sessions")
+    return out.select("month", "sessions", F.col("p50").cast("int").alias("p50"), F.col("p90").cast("int").alias("p90"))
+
+
+def _session_features(t: Tables) -> DataFrame:
+    """Deduplicated sessions with the traveller's country and age, and plain numeric features."""
+    s = _sessions_once(t)
+    u = t.travel_users.select("user_id", "home_country", "birthdate")
+    start = F.col("session_start")
+    minutes = (F.unix_micros(F.col("session_end").cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 6e7
+    return s.join(u, "user_id", "left").select(
+        "session_id", "user_id",
+        F.when(booked(), F.lit(True)).when(abandoned(), F.lit(False)).alias("booked"),
+        F.col("page_clicks").cast("double").alias("clicks"),
+        F.greatest(F.coalesce(minutes, F.lit(0.0)), F.lit(0.0)).alias("minutes"),
+        F.coalesce(F.month(start), F.lit(0)).cast("double").alias("month"),
+        F.coalesce(F.dayofweek(start), F.lit(0)).cast("double").alias("weekday"),
+        F.coalesce(F.months_between(start.cast("date"), F.col("birthdate")) / 12.0, F.lit(0.0)).alias("age"),
+        F.coalesce(F.col("home_country"), F.lit("unknown")).alias("home_country"),
+    )
+
+
+def booking_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each session ends in a booking.
+
+    A logistic regression on clicks, session length, month, weekday, traveller age and country is
+    trained on sessions whose outcome is known (booked or abandoned) and scores every session.
+    Columns: session_id, user_id, booked (NULL when unknown), booking_probability.
+    """
+    feats = _session_features(Tables(spark, root))
+    scored, _ = propensity(feats, "booked", ["clicks", "minutes", "month", "weekday", "age"], ["home_country"])
+    return scored.select("session_id", "user_id", "booked", F.col("probability").alias("booking_probability"))
+
+
+def traveller_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Behavioural segments of travellers by k-means on session count, abandon share and clicks.
+
+    Columns: user_id, segment, sessions, abandon_share, avg_clicks.
+    """
+    s = _sessions_once(Tables(spark, root))
+    per = s.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        (F.count_if(abandoned()) / F.count(F.lit(1))).alias("abandon_share"),
+        F.avg("page_clicks").alias("avg_clicks"),
+    ).withColumn("_log_sessions", F.log1p("sessions"))
+    out, _ = segments(per, ["_log_sessions", "abandon_share", "avg_clicks"], k)
+    return out.select("user_id", "segment", "sessions", "abandon_share", "avg_clicks")
