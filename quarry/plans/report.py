@@ -8,6 +8,8 @@ the written files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import shop, social, travel
@@ -36,12 +38,19 @@ ANSWERS = {
 }
 
 
-def challenge_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Compute and write every reference answer; return (query, rows) per written answer."""
+def challenge_report(spark: SparkSession, root: str, out: str | None = None, parallel: int = 4) -> DataFrame:
+    """Compute and write every reference answer; return (query, rows) per written answer.
+
+    The answers are independent, so up to ``parallel`` of them are submitted at once from driver
+    threads and share the cluster's executors instead of leaving them idle between small jobs.
+    """
     base = out.rstrip("/") if out else job_folder(spark, "reports", "challenge_report")
-    written = []
-    for name, query in ANSWERS.items():
+
+    def write(name: str) -> tuple[str, int]:
         path = f"{base}/{name}"
-        query(spark, root).write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
+        ANSWERS[name](spark, root).write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(write, ANSWERS))
     return spark.createDataFrame(written, "query string, rows bigint")
