@@ -302,32 +302,53 @@ def approx_click_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _session_features(t: Tables) -> DataFrame:
-    """Deduplicated sessions with the traveller's country and age, and plain numeric features."""
+    """Deduplicated sessions with traveller, calendar and habit features.
+
+    The habit feature is the traveller's booking rate over their *other* sessions with a known
+    outcome (leave-one-out), so a session's own label never feeds its score. It is computed from
+    per-traveller sums joined back, not from a window over each traveller's sessions.
+    """
     s = _sessions_once(t)
     u = t.travel_users.select("user_id", "home_country", "birthdate")
     start = F.col("session_start")
     minutes = (F.unix_micros(F.col("session_end").cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 6e7
-    return s.join(u, "user_id", "left").select(
-        "session_id", "user_id",
-        F.when(booked(), F.lit(True)).when(abandoned(), F.lit(False)).alias("booked"),
+    label = F.when(booked(), F.lit(True)).when(abandoned(), F.lit(False))
+    labelled = s.withColumn("booked", label)
+    habits = labelled.groupBy("user_id").agg(
+        F.count_if(F.col("booked").isNotNull()).alias("_known"), F.count_if(F.col("booked")).alias("_hits"))
+    own_known = F.col("booked").isNotNull().cast("int")
+    own_hit = F.coalesce(F.col("booked").cast("int"), F.lit(0))
+    others = F.col("_known") - own_known
+    habit = F.when(others > 0, (F.col("_hits") - own_hit) / others).otherwise(F.lit(0.5))
+    month = F.month(start)
+    return labelled.join(habits, "user_id").join(u, "user_id", "left").select(
+        "session_id", "user_id", "booked",
         F.col("page_clicks").cast("double").alias("clicks"),
         F.greatest(F.coalesce(minutes, F.lit(0.0)), F.lit(0.0)).alias("minutes"),
-        F.coalesce(F.month(start), F.lit(0)).cast("double").alias("month"),
+        F.coalesce(month.isin(list(SUMMER)).cast("double"), F.lit(0.0)).alias("summer"),
+        F.coalesce(month.cast("string"), F.lit("unknown")).alias("month"),
         F.coalesce(F.dayofweek(start), F.lit(0)).cast("double").alias("weekday"),
         F.coalesce(F.months_between(start.cast("date"), F.col("birthdate")) / 12.0, F.lit(0.0)).alias("age"),
+        habit.cast("double").alias("habit"),
+        F.log1p(others.cast("double")).alias("history"),
         F.coalesce(F.col("home_country"), F.lit("unknown")).alias("home_country"),
     )
 
 
+SESSION_NUMERIC = ["clicks", "minutes", "summer", "weekday", "age", "habit", "history"]
+SESSION_CATEGORICAL = ["month", "home_country"]
+
+
 def booking_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each session ends in a booking.
 
-    A logistic regression on clicks, session length, month, weekday, traveller age and country is
-    trained on sessions whose outcome is known (booked or abandoned) and scores every session.
+    A logistic regression on clicks, session length, season and month, weekday, traveller age and
+    country, and the traveller's booking habit on other sessions is trained on sessions whose
+    outcome is known (booked or abandoned) and scores every session.
     Columns: session_id, user_id, booked (NULL when unknown), booking_probability.
     """
     feats = _session_features(Tables(spark, root))
-    scored, _ = propensity(feats, "booked", ["clicks", "minutes", "month", "weekday", "age"], ["home_country"])
+    scored, _ = propensity(feats, "booked", SESSION_NUMERIC, SESSION_CATEGORICAL)
     return scored.select("session_id", "user_id", "booked", F.col("probability").alias("booking_probability"))
 
 
