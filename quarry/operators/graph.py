@@ -27,11 +27,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def co_like_recommend(likes: DataFrame, user: str, item: str, targets: DataFrame, min_overlap: int = 2,
+def co_like_recommend(likes: DataFrame, user: str, item: str, targets, min_overlap: int = 2,
                       k: int = 3, popularity: str = "peers", exclude_unknown: bool = False) -> DataFrame:
     """Recommend items to each target from the likes of its peers.
 
-    ``targets`` is a one-column DataFrame of user ids. For a target t, T(t) is the set of items t
+    ``targets`` is a one-column DataFrame of user ids, or a list of ids (pushed to the scan as an
+    ``IN`` filter). For a target t, T(t) is the set of items t
     liked; a peer is any user (t included) with at least ``min_overlap`` like rows on T(t). The
     candidates are items outside T(t) liked by peers, scored by the peers' like rows
     (``popularity="peers"``) or by all like rows of the item (``"global"``). The ``k`` best per
@@ -47,8 +48,11 @@ def co_like_recommend(likes: DataFrame, user: str, item: str, targets: DataFrame
     clean = likes.select(F.col(user).alias("_u"), F.col(item).alias("_i")).where(
         F.col("_u").isNotNull() & F.col("_i").isNotNull()
     )
-    tgt = targets.select(F.col(targets.columns[0]).alias("target")).where(F.col("target").isNotNull()).distinct()
-    seen = clean.join(tgt, clean["_u"] == tgt["target"]).select("target", "_i").distinct()
+    if isinstance(targets, DataFrame):
+        tgt = targets.select(F.col(targets.columns[0]).alias("target")).where(F.col("target").isNotNull()).distinct()
+        seen = clean.join(tgt, clean["_u"] == tgt["target"]).select("target", "_i").distinct()
+    else:
+        seen = clean.where(F.col("_u").isin(list(targets))).select(F.col("_u").alias("target"), "_i").distinct()
     overlap = clean.join(seen, "_i").groupBy("target", "_u").agg(F.count(F.lit(1)).alias("_shared"))
     peers = overlap.where(F.col("_shared") >= min_overlap).select("target", "_u")
     peer_likes = clean.join(peers, "_u").select("target", "_i")
@@ -62,6 +66,8 @@ def co_like_recommend(likes: DataFrame, user: str, item: str, targets: DataFrame
         raise ValueError(f"popularity must be 'peers' or 'global', not {popularity!r}")
     if exclude_unknown:
         lost = likes.where(F.col(user).isNotNull() & F.col(item).isNull()).select(F.col(user).alias("target"))
+        if not isinstance(targets, DataFrame):
+            lost = lost.where(F.col("target").isin(list(targets)))
         candidates = candidates.join(lost, "target", "left_anti")
     w = Window.partitionBy("target").orderBy(F.desc("score"), F.desc("_i"))
     return candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(

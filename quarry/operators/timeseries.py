@@ -90,11 +90,11 @@ def calendar_rolling_sum(df: DataFrame, key: str, date: ColumnLike, amount: Colu
     )
 
 
-def cumulative_series(df: DataFrame, key: str, date: str, targets: DataFrame | None = None,
+def cumulative_series(df: DataFrame, key: str, date: str, targets=None,
                       one_row_per_day: bool = False, count_name: str = "posts_made") -> DataFrame:
     """Running count of each key's rows on a gap-free calendar.
 
-    For every key (or every key of ``targets``, a one-column DataFrame of keys) the calendar runs
+    For every key (or every key of ``targets``, a one-column DataFrame or a list of keys) the calendar runs
     from the key's first ``date`` to the last ``date`` of all of ``df``. By default a day with
     n > 1 rows appears n times, each with the end-of-day total; ``one_row_per_day`` gives a plain
     daily series.
@@ -104,8 +104,10 @@ def cumulative_series(df: DataFrame, key: str, date: str, targets: DataFrame | N
     next active day, where the total is constant. No sort ever sees the dense calendar.
     """
     rows = df.select(key, date).where(F.col(key).isNotNull() & F.col(date).isNotNull())
-    if targets is not None:
+    if isinstance(targets, DataFrame):
         rows = rows.join(targets.select(F.col(targets.columns[0]).alias(key)).distinct(), key, "left_semi")
+    elif targets is not None:
+        rows = rows.where(F.col(key).isin(list(targets)))
     last = df.select(F.max(date)).scalar()
     daily = rows.groupBy(key, date).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(key).orderBy(date)
