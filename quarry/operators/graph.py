@@ -9,6 +9,8 @@ executor recomputes at most one round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,16 @@ def clean_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint: the rows are written to the checkpoint folder and the lineage dropped.
+
+    The rows are persisted while the checkpoint is written, since writing an unpersisted
+    DataFrame would compute it a second time.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
 
 
 def co_like_recommend(likes: DataFrame, user: str, item: str, targets, min_overlap: int = 2,
@@ -80,28 +90,37 @@ def k_hop_reach(edges: DataFrame, src: str, dst: str, seeds: DataFrame, hops: in
     """Nodes reached from each seed by walking ``src`` -> ``dst`` for 1 to ``hops`` steps.
 
     Breadth-first with a de-duplicated frontier: each round joins only the newly reached nodes to
-    the edges and drops nodes already visited, so work grows with the reached nodes, not with the
-    number of walks. Each round's new nodes are persisted, so no round recomputes the ones before
-    it, and every ``checkpoint_every`` rounds the frontier and visited set are checkpointed to cut
-    the lineage a lost executor would replay. The seed itself is never reported, even when a cycle leads back to it.
-    ``hops=None`` walks until no new node is found. Columns: ``seed``, ``node``, ``hops``.
+    the edges and drops nodes already reached, so work grows with the reached nodes, not with the
+    number of walks. Each round's new nodes are persisted, so no round recomputes earlier ones.
+    With a fixed ``hops`` the rounds are planned lazily and run by one final checkpoint; with
+    ``hops=None`` the walk continues until a round finds nothing new, and the reached set is
+    checkpointed every ``checkpoint_every`` rounds to keep the lineage short. The seed itself is
+    never reported, even when a cycle leads back to it. Columns: ``seed``, ``node``, ``hops``.
     """
     e = clean_edges(edges, src, dst).select(F.col(src).alias("_s"), F.col(dst).alias("_d")).persist()
-    seed = seeds.select(F.col(seeds.columns[0]).alias("seed")).where(F.col("seed").isNotNull()).distinct()
-    visited = seed.select("seed", F.col("seed").alias("node"), F.lit(0).alias("hops")).persist()
-    frontier = visited.select("seed", "node")
+    seed = seeds.select(F.col(seeds.columns[0]).alias("seed")).where(F.col("seed").isNotNull()).distinct().persist()
+    reached = seed.select("seed", F.col("seed").alias("node"))
+    frontier = reached
+    cached, found = [e, seed], []
     level = 0
     while hops is None or level < hops:
         level += 1
         step = (frontier.withColumnRenamed("node", "_s").join(e, "_s").select("seed", F.col("_d").alias("node"))
-                .distinct().join(visited.select("seed", "node"), ["seed", "node"], "left_anti"))
-        step = _cut(step) if level % checkpoint_every == 0 else step.persist()
-        if step.isEmpty():
+                .distinct().join(reached, ["seed", "node"], "left_anti")).persist()
+        cached.append(step)
+        if hops is None and step.isEmpty():
             break
-        visited = visited.unionByName(step.withColumn("hops", F.lit(level)))
-        visited = _cut(visited) if level % checkpoint_every == 0 else visited.persist()
+        found.append(step.withColumn("hops", F.lit(level)))
+        reached = reached.unionByName(step)
+        if hops is None and level % checkpoint_every == 0:
+            reached = _cut(reached)
         frontier = step
-    return visited.where(F.col("hops") > 0)
+    out = reduce(DataFrame.unionByName, found) if found else seed.select(
+        "seed", F.col("seed").alias("node"), F.lit(0).alias("hops")).limit(0)
+    out = _cut(out)
+    for df in cached:
+        df.unpersist()
+    return out
 
 
 def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200) -> DataFrame:
@@ -138,42 +157,50 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200
     return labels.select("node", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, rel_error: float = 1e-4,
+             max_iter: int = 600, check_every: int = 5) -> DataFrame:
     """PageRank where each ``src`` -> ``dst`` edge passes rank to ``dst``.
 
-    Nodes are all ids in an edge. The mass of nodes without out-edges is spread evenly, so the
-    scores sum to 1. Power iteration stops when the L1 change of a checked round falls below
-    ``tol``. Columns: ``node``, ``score``.
+    Nodes are all ids in an edge; the mass of nodes without out-edges is spread evenly, so the
+    scores always sum to 1 and that mass is 1 minus the mass passed along edges. Each round
+    therefore reads the previous scores once (one join of scores to edges and one aggregate).
+
+    Scores are checkpointed every ``check_every`` rounds. ``c`` rounds of power iteration are a
+    contraction with factor ``damping ** c`` in L1, so when two checkpoints differ by ``delta``
+    every score is within ``delta * d**c / (1 - d**c)`` of the fixed point; iteration stops when
+    that bound is below ``rel_error`` times the smallest possible score ``(1 - damping) / N``.
+    Rounds between checkpoints are persisted, so each is computed once. Columns: ``node``, ``score``.
     """
     e = clean_edges(edges, src, dst)
     out_deg = e.groupBy(src).agg(F.count(F.lit(1)).alias("_out"))
     nodes = e.select(F.col(src).alias("node")).unionByName(e.select(F.col(dst).alias("node"))).distinct()
-    nodes = nodes.join(out_deg.withColumnRenamed(src, "node"), "node", "left")
     nodes = _cut(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     links = _cut(e.join(out_deg, src).select(F.col(src).alias("node"), F.col(dst).alias("_to"), "_out"))
-    ranks = _cut(nodes.select("node", "_out", F.lit(1.0 / n).alias("score")))
+    factor = damping ** check_every
+    tol = rel_error * (1.0 - damping) / n * (1.0 - factor) / factor
     base = (1.0 - damping) / n
+    checked = _cut(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    ranks, pending = checked, []
     for i in range(1, max_iter + 1):
-        dangling = ranks.where(F.col("_out").isNull()).select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        contrib = links.join(ranks.select("node", "score"), "node").groupBy(F.col("_to").alias("node")).agg(
-            F.sum(F.col("score") / F.col("_out")).alias("_in")
-        )
-        new = ranks.select("node", "_out", F.col("score").alias("_prev")).join(contrib, "node", "left").select(
-            "node", "_out", "_prev",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("score"),
-        )
+        contrib = links.join(ranks, "node").groupBy(F.col("_to").alias("node")).agg(
+            F.sum(F.col("score") / F.col("_out")).alias("_in")).persist()
+        dangling = F.lit(1.0) - contrib.select(F.sum("_in")).scalar()
+        ranks = nodes.join(contrib, "node", "left").select(
+            "node", (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("score"),
+        ).persist()
+        pending += [contrib, ranks]
         if i % check_every == 0 or i == max_iter:
-            new = _cut(new)
-            delta = new.agg(F.sum(F.abs(F.col("score") - F.col("_prev")))).first()[0]
-            ranks = new.select("node", "_out", "score")
-            if delta < tol:
+            ranks = _cut(ranks)
+            delta = ranks.join(checked.withColumnRenamed("score", "_old"), "node").agg(
+                F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
+            for df in pending:
+                df.unpersist()
+            pending, checked = [], ranks
+            if delta <= tol:
                 break
-        else:
-            ranks = new.select("node", "_out", "score")
     return ranks.select("node", "score")
 
 
