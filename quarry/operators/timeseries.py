@@ -162,19 +162,35 @@ def activity_gap_days(df: DataFrame, key: str, date: str, a, b, more_than: int =
     return daily.where(F.abs(F.col("_a") - F.col("_b")) > more_than).select(date)
 
 
-def outcome_runs(df: DataFrame, key: str, ts: str, tie: str, outcome: Column) -> DataFrame:
+def outcome_runs(df: DataFrame, key: str, ts: str, tie: str, outcome: Column, bucket: str = "day") -> DataFrame:
     """Runs of consecutive rows with the same non-NULL ``outcome`` per ``key``, ordered by ``ts``, then ``tie``.
 
     Rows with a NULL outcome or timestamp are skipped and do not break runs.
     Columns: ``key``, ``outcome``, ``run_start``, ``run_end``, ``sessions``.
+
+    A key's rows are never sorted in one task. Runs are first found inside (key, ``bucket``)
+    slices (``bucket`` is a ``date_trunc`` unit), which splits a hot key over its time span; a
+    second window over one row per slice decides whether a slice's first run continues the
+    previous slice's last run and numbers the runs globally; runs are then merged by number.
     """
     rows = df.select(key, ts, tie, outcome.alias("outcome")).where(
         F.col("outcome").isNotNull() & F.col(ts).isNotNull()
-    )
-    w = Window.partitionBy(key).orderBy(ts, tie)
+    ).withColumn("_b", F.date_trunc(bucket, F.col(ts)))
+    w = Window.partitionBy(key, "_b").orderBy(ts, tie)
     prev = F.lag("outcome").over(w)
     flagged = rows.withColumn("_new", (prev.isNull() | (prev != F.col("outcome"))).cast("int"))
-    numbered = flagged.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(key, "_run", "outcome").agg(
-        F.min(ts).alias("run_start"), F.max(ts).alias("run_end"), F.count(F.lit(1)).alias("sessions")
-    ).select(key, "outcome", "run_start", "run_end", "sessions")
+    numbered = flagged.withColumn("_seg", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    segs = numbered.groupBy(key, "_b", "_seg", "outcome").agg(
+        F.min(ts).alias("run_start"), F.max(ts).alias("run_end"), F.count(F.lit(1)).alias("sessions"))
+    slices = segs.groupBy(key, "_b").agg(
+        F.max("_seg").alias("_m"), F.min_by("outcome", "_seg").alias("_first"), F.max_by("outcome", "_seg").alias("_last"))
+    wb = Window.partitionBy(key).orderBy("_b")
+    merge = F.coalesce(F.lag("_last").over(wb) == F.col("_first"), F.lit(False))
+    slices = slices.withColumn("_merge", merge.cast("int")).withColumn("_started", F.col("_m") - F.col("_merge"))
+    slices = slices.withColumn(
+        "_before", F.coalesce(F.sum("_started").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = segs.join(slices.select(key, "_b", "_before", "_merge"), [key, "_b"])
+    run_id = F.col("_before") + F.col("_seg") - F.col("_merge")
+    return joined.groupBy(key, run_id.alias("_run"), "outcome").agg(
+        F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("sessions").alias("sessions")
+    ).select(key, "outcome", "run_start", "run_end", F.col("sessions").cast("long").alias("sessions"))

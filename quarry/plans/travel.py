@@ -92,12 +92,21 @@ ABANDON_STDDEV_BANDS_SQL = _BANDS_SQL.format(where="WHERE n > 0")
 ABANDON_STDDEV_BANDS_ALL_USERS_SQL = _BANDS_SQL.format(where="")
 
 
+def _user_days(t: Tables) -> DataFrame:
+    """Abandoned and booked session rows per user and calendar day, before any join to users.
+
+    Reducing a heavy user's sessions to one row per day first keeps the later join to the user
+    table from carrying that user's raw rows into one task.
+    """
+    return daily_outcomes(t.travel_sessions, "session_start", booked(), abandoned(), by=["user_id"])
+
+
 def _top_city_days(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     t = Tables(spark, root)
     cities = largest_groups(t.travel_users, "home_city", "user_id", top)
     members = t.travel_users.select("user_id", "home_city").join(F.broadcast(cities), "home_city").select("user_id")
-    sessions = t.travel_sessions.join(members, "user_id")
-    return daily_outcomes(sessions, "session_start", booked(), abandoned())
+    days = _user_days(t).join(members, "user_id")
+    return days.groupBy("session_date").agg(F.sum("abandoned").alias("abandoned"), F.sum("booked").alias("booked"))
 
 
 def top_city_daily_book_ratio(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
@@ -147,8 +156,8 @@ def city_daily_book_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Daily abandoned and booked sessions and their ratio for every home city."""
     t = Tables(spark, root)
     users = t.travel_users.where(F.col("home_city").isNotNull()).select("user_id", "home_city")
-    sessions = t.travel_sessions.join(users, "user_id")
-    daily = daily_outcomes(sessions, "session_start", booked(), abandoned(), by=["home_city"])
+    daily = _user_days(t).join(users, "user_id").groupBy("home_city", "session_date").agg(
+        F.sum("abandoned").alias("abandoned"), F.sum("booked").alias("booked"))
     return daily.select("home_city", "session_date", "abandoned", "booked",
                         ratio3("booked", "abandoned").alias("book_abandon_ratio"))
 
@@ -170,14 +179,17 @@ FROM d
 
 
 def _user_ratios(t: Tables, city: str | None) -> DataFrame:
-    """Per user with a session (optionally of one exact city): non-cancelled booked over abandoned, in thousandths."""
+    """Per user with a session (optionally of one exact city): non-cancelled booked over abandoned, in thousandths.
+
+    Sessions are counted per user before the join to the users of the city.
+    """
     users = t.travel_users.where(F.col("home_city").isNotNull()).select("user_id", "home_city")
     if city is not None:
         users = users.where(F.col("home_city") == city)
     kept = F.col("cancellation") == F.lit(False)
-    per = t.travel_sessions.join(users, "user_id").groupBy("home_city", "user_id").agg(
+    per = t.travel_sessions.groupBy("user_id").agg(
         F.count_if(booked() & kept).alias("b"), F.count_if(abandoned() & kept).alias("a"))
-    return per.select("home_city", "user_id", ratio3_thousandths("b", "a").alias("k"))
+    return per.join(users, "user_id").select("home_city", "user_id", ratio3_thousandths("b", "a").alias("k"))
 
 
 def city_ratio_rank_histogram(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components, k_hop_reach
 from quarry.operators.ranking import top_n_per_group
-from quarry.operators.timeseries import cumulative_series, rolling_month_sum, status_runs
+from quarry.operators.timeseries import cumulative_series, outcome_runs, rolling_month_sum, status_runs
 
 SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 D0 = dt.date(2023, 1, 1)
@@ -133,3 +133,29 @@ def test_top_n_per_group_ignores_partitioning(spark, sf001):
     many = top_n_per_group(posts.repartition(13, "post_id"), "post_date", "user_id", 3)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
     assert one.where(F.col("_rank") > 3).count() == 0
+
+
+sessions_st = st.lists(st.tuples(st.integers(1, 2), st.integers(0, 30), st.sampled_from(["b", "a"])),
+                       min_size=1, max_size=30, unique_by=lambda r: (r[0], r[1]))
+
+
+@SETTINGS
+@given(sessions_st)
+def test_outcome_runs_stitch_across_slices(spark, rows):
+    base = dt.datetime(2023, 1, 1)
+    data = [(u, base + dt.timedelta(minutes=20 * m), f"s{m}", o) for u, m, o in rows]
+    df = spark.createDataFrame(data, "u long, t timestamp_ntz, id string, o string")
+    got = sorted(tuple(r) for r in outcome_runs(df, "u", "t", "id", F.col("o"), bucket="hour").collect())
+    want = []
+    for u in {r[0] for r in data}:
+        seq = sorted((t, i, o) for uu, t, i, o in data if uu == u)
+        run = None
+        for t, _, o in seq:
+            if run and run[1] == o:
+                run[3], run[4] = t, run[4] + 1
+            else:
+                if run:
+                    want.append(tuple(run))
+                run = [u, o, t, t, 1]
+        want.append(tuple(run))
+    assert got == sorted(want)
