@@ -423,3 +423,35 @@ LEFT JOIN ins ON ins.installer_id = i.installer_id
 LEFT JOIN val ON val.installer_id = i.installer_id
 LEFT JOIN d ON d.installer_id = i.installer_id
 """
+
+
+def installer_monthly_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Installs and installed value per installer and calendar month, for workload and bonus planning.
+
+    installs counts install rows with a date; installed_value sums price times quantity over those
+    installs joined to orders and parts (0 when none match). Columns: installer_id, month, installs,
+    installed_value.
+    """
+    t = Tables(spark, root)
+    dated = t.shop_installs.where(F.col("install_date").isNotNull() & F.col("installer_id").isNotNull())
+    month = F.trunc("install_date", "month").alias("month")
+    counts = dated.groupBy("installer_id", month).agg(F.count(F.lit(1)).alias("installs"))
+    values = installed_lines(t).where(F.col("install_date").isNotNull() & F.col("installer_id").isNotNull()).groupBy(
+        "installer_id", month).agg(F.sum("value").alias("_v"))
+    zero = F.lit(Decimal("0.00")).cast("decimal(38,2)")
+    return counts.join(values, ["installer_id", "month"], "left").select(
+        "installer_id", "month", "installs", F.coalesce(F.col("_v").cast("decimal(38,2)"), zero).alias("installed_value"))
+
+
+INSTALLER_MONTHLY_WORKLOAD_SQL = """
+WITH c AS (
+  SELECT installer_id, CAST(date_trunc('month', install_date) AS DATE) AS month, count(*) AS installs
+  FROM shop_installs WHERE install_date IS NOT NULL AND installer_id IS NOT NULL GROUP BY 1, 2
+), v AS (
+  SELECT s.installer_id, CAST(date_trunc('month', s.install_date) AS DATE) AS month, SUM(p.price * o.quantity) AS v
+  FROM shop_installs s JOIN shop_orders o ON s.order_id = o.order_id JOIN shop_parts p ON o.part_id = p.part_id
+  WHERE s.install_date IS NOT NULL AND s.installer_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT c.installer_id, c.month, c.installs, CAST(COALESCE(v.v, 0) AS DECIMAL(38,2)) AS installed_value
+FROM c LEFT JOIN v ON v.installer_id = c.installer_id AND v.month = c.month
+"""

@@ -377,3 +377,41 @@ def traveller_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     ).withColumn("_log_sessions", F.log1p("sessions"))
     out, _ = segments(per, ["_log_sessions", "abandon_share", "avg_clicks"], k)
     return out.select("user_id", "segment", "sessions", "abandon_share", "avg_clicks")
+
+
+# Page-click bands of the booking funnel: lower bounds, each band running to the next bound.
+CLICK_BANDS = (0, 5, 10, 20)
+
+
+def session_funnel_by_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Booking funnel per calendar month and page-click band.
+
+    Sessions are counted once per session id; the band is the largest lower bound of
+    ``CLICK_BANDS`` not above the session's clicks. book_rate is booked over all sessions of the
+    cell, to 3 places. Columns: month, clicks_from, sessions, booked, abandoned, book_rate.
+    """
+    s = _sessions_once(Tables(spark, root)).where(F.col("session_start").isNotNull())
+    band = F.lit(CLICK_BANDS[0])
+    for lower in CLICK_BANDS[1:]:
+        band = F.when(F.col("page_clicks") >= lower, F.lit(lower)).otherwise(band)
+    cells = s.groupBy(F.trunc(F.col("session_start").cast("date"), "month").alias("month"),
+                      band.cast("int").alias("clicks_from")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if(booked()).alias("booked"), F.count_if(abandoned()).alias("abandoned"))
+    return cells.withColumn("book_rate", ratio3("booked", "sessions"))
+
+
+SESSION_FUNNEL_BY_CLICKS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM travel_sessions WHERE session_start IS NOT NULL),
+c AS (
+  SELECT CAST(date_trunc('month', session_start) AS DATE) AS month,
+         CAST(CASE WHEN page_clicks >= 20 THEN 20 WHEN page_clicks >= 10 THEN 10 WHEN page_clicks >= 5 THEN 5 ELSE 0 END
+              AS INTEGER) AS clicks_from,
+         count(*) AS sessions,
+         count(*) FILTER (WHERE hotel_booked OR flight_booked) AS booked,
+         count(*) FILTER (WHERE NOT hotel_booked AND NOT flight_booked) AS abandoned
+  FROM s GROUP BY 1, 2
+)
+SELECT month, clicks_from, sessions, booked, abandoned,
+       CAST(((2000 * booked + sessions) // (2 * sessions)) / 1000.0 AS DECIMAL(18,3)) AS book_rate
+FROM c
+"""
