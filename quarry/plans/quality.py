@@ -3,8 +3,9 @@
 Raw tables arrive with repeated deliveries, NULL keys and references to missing rows. The jobs
 here read them with their declared schemas, remove repeats, split valid rows from quarantined
 ones (with the names of the failed checks) and write the results as Parquet tables. Each writes
-under ``out`` (by default a folder per job under the session's checkpoint root) and replaces the
-previous run's output, then returns the written table read back.
+into subfolders it names itself (``table``, or ``valid`` and ``quarantine``) under ``out`` (by
+default a folder per job under the session's checkpoint root), replacing only those subfolders on
+a rerun, then returns the written table read back.
 """
 
 from __future__ import annotations
@@ -98,8 +99,8 @@ def sessions_deduplicated(spark: SparkSession, root: str, out: str | None = None
     """Travel sessions once per session id, written as a table."""
     t = Tables(spark, root)
     path = _out(spark, out, "sessions_deduplicated")
-    _write(t.travel_sessions.dropDuplicates(["session_id"]), path)
-    return spark.read.parquet(path)
+    _write(t.travel_sessions.dropDuplicates(["session_id"]), f"{path}/table")
+    return spark.read.parquet(f"{path}/table")
 
 
 SESSIONS_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM travel_sessions"
@@ -112,8 +113,8 @@ def likes_deduplicated(spark: SparkSession, root: str, out: str | None = None) -
     once = likes.groupBy("user_id", "post_id").agg(
         F.min("liked_at").alias("first_liked_at"), F.count(F.lit(1)).alias("times"))
     path = _out(spark, out, "likes_deduplicated")
-    _write(once, path)
-    return spark.read.parquet(path)
+    _write(once, f"{path}/table")
+    return spark.read.parquet(f"{path}/table")
 
 
 LIKES_DEDUPLICATED_SQL = """
@@ -128,8 +129,8 @@ def follow_edges_clean(spark: SparkSession, root: str, out: str | None = None) -
     f = t.social_follows.where(F.col("follower_id") != F.col("followee_id"))
     edges = f.groupBy("follower_id", "followee_id").agg(F.min("followed_at").alias("followed_at"))
     path = _out(spark, out, "follow_edges_clean")
-    _write(edges, path)
-    return spark.read.parquet(path)
+    _write(edges, f"{path}/table")
+    return spark.read.parquet(f"{path}/table")
 
 
 FOLLOW_EDGES_CLEAN_SQL = """

@@ -1,8 +1,8 @@
-"""The combined report: every reference answer of the three databases, computed in one run.
+"""The combined report: the nineteen standard business answers of the three databases, in one run.
 
 Each answer is written as Parquet to its own folder under ``out`` in the row order its query
-defines (a sorted result is written as range-ordered part files), replacing the previous run's
-output. The returned DataFrame lists each answer with the number of rows written, counted from
+defines (a sorted result is written as range-ordered part files). Only those answer folders are
+replaced on a rerun; nothing else under ``out`` is touched. The returned DataFrame lists each answer with the number of rows written, counted from
 the written files.
 """
 
@@ -39,7 +39,7 @@ ANSWERS = {
 
 
 def challenge_report(spark: SparkSession, root: str, out: str | None = None, parallel: int = 4) -> DataFrame:
-    """Compute and write every reference answer; return (query, rows) per written answer.
+    """Compute and write every standard answer; return (query, rows) per written answer.
 
     The answers are independent, so up to ``parallel`` of them are submitted at once from driver
     threads and share the cluster's executors instead of leaving them idle between small jobs.

@@ -6,7 +6,7 @@ from quarry import __main__ as cli
 from quarry.catalog import queries
 
 
-def test_catalog_holds_the_reference_answers_and_jobs():
+def test_catalog_holds_the_standard_answers_and_jobs():
     names = set(queries())
     for name in ("installer_bonus", "derby_league_table", "seasonal_abandon_rate", "follower_reach",
                  "challenge_report", "orders_validated", "stream_order_dedup", "approx_reach_counts"):
