@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import cut_lineage
 
 
 def clean_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -25,16 +25,7 @@ def clean_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: the rows are written to the checkpoint folder and the lineage dropped.
-
-    The rows are persisted while the checkpoint is written, since writing an unpersisted
-    DataFrame would compute it a second time.
-    """
-    checkpoint_root(df.sparkSession)
-    df = df.persist()
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+    return cut_lineage(df)
 
 
 def co_like_recommend(likes: DataFrame, user: str, item: str, targets, min_overlap: int = 2,

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import ColumnLike, col, date_lit, date_spine, month_index, weekday_number
+from quarry.session import cut_lineage
 
 
 def _zero():
@@ -172,6 +173,7 @@ def outcome_runs(df: DataFrame, key: str, ts: str, tie: str, outcome: Column, bu
     slices (``bucket`` is a ``date_trunc`` unit), which splits a hot key over its time span; a
     second window over one row per slice decides whether a slice's first run continues the
     previous slice's last run and numbers the runs globally; runs are then merged by number.
+    The per-slice runs are checkpointed, since both later steps read them.
     """
     rows = df.select(key, ts, tie, outcome.alias("outcome")).where(
         F.col("outcome").isNotNull() & F.col(ts).isNotNull()
@@ -180,8 +182,8 @@ def outcome_runs(df: DataFrame, key: str, ts: str, tie: str, outcome: Column, bu
     prev = F.lag("outcome").over(w)
     flagged = rows.withColumn("_new", (prev.isNull() | (prev != F.col("outcome"))).cast("int"))
     numbered = flagged.withColumn("_seg", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    segs = numbered.groupBy(key, "_b", "_seg", "outcome").agg(
-        F.min(ts).alias("run_start"), F.max(ts).alias("run_end"), F.count(F.lit(1)).alias("sessions"))
+    segs = cut_lineage(numbered.groupBy(key, "_b", "_seg", "outcome").agg(
+        F.min(ts).alias("run_start"), F.max(ts).alias("run_end"), F.count(F.lit(1)).alias("sessions")))
     slices = segs.groupBy(key, "_b").agg(
         F.max("_seg").alias("_m"), F.min_by("outcome", "_seg").alias("_first"), F.max_by("outcome", "_seg").alias("_last"))
     wb = Window.partitionBy(key).orderBy("_b")

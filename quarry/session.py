@@ -63,3 +63,17 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the checkpoint root, for intermediate tables of one run."""
     return job_folder(spark, *parts, uuid.uuid4().hex)
+
+
+def cut_lineage(df):
+    """Reliable checkpoint: write the rows to the checkpoint folder and drop the lineage.
+
+    Used where a result is read by several later branches or rounds, so it is computed once and a
+    lost executor replays nothing before it. The rows are persisted while the checkpoint is
+    written, since writing an unpersisted DataFrame would compute it a second time.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
