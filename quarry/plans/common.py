@@ -12,16 +12,23 @@ from quarry.sources.tables import Tables
 def installed_lines(t: Tables) -> DataFrame:
     """Install rows joined to their order rows and parts (inner), with the line ``value``.
 
-    Orders meet the part catalogue first, a join Spark turns into a broadcast once it has measured
-    the catalogue; the result then meets the installs on ``order_id``. Repeated rows on either side
-    count each time they match.
-    Columns: ``order_id``, ``installer_id``, ``install_date``, ``part_id``, ``value``.
+    Repeated rows on either side count each time they match. Copies are collapsed before the join
+    instead of being multiplied by it: order rows sharing an ``order_id`` are copies of one order,
+    so orders are reduced to one row per id with its number of copies, and equal install rows to
+    one row with theirs (both counted map-side, before any shuffle). Each output row stands for
+    ``copies`` matched pairs and its ``value`` is the line value times ``copies``, so sums over
+    ``value`` equal sums over the pairs. Orders meet the part catalogue first, a join Spark turns
+    into a broadcast once it has measured the catalogue.
+    Columns: ``order_id``, ``installer_id``, ``install_date``, ``part_id``, ``copies``, ``value``.
     """
-    lines = t.shop_orders.select("order_id", "part_id", "quantity").join(
-        t.shop_parts.select("part_id", "price"), "part_id"
-    )
-    return t.shop_installs.select("order_id", "installer_id", "install_date").join(lines, "order_id").select(
-        "order_id", "installer_id", "install_date", "part_id", line_value().alias("value")
+    orders = t.shop_orders.groupBy("order_id").agg(
+        F.first("part_id").alias("part_id"), F.first("quantity").alias("quantity"), F.count(F.lit(1)).alias("_no"))
+    lines = orders.join(t.shop_parts.select("part_id", "price"), "part_id")
+    installs = t.shop_installs.groupBy("order_id", "installer_id", "install_date").agg(F.count(F.lit(1)).alias("_ni"))
+    copies = F.col("_no") * F.col("_ni")
+    return installs.join(lines, "order_id").select(
+        "order_id", "installer_id", "install_date", "part_id", copies.alias("copies"),
+        (line_value() * copies).alias("value"),
     )
 
 
