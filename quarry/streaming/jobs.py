@@ -150,13 +150,18 @@ def stream_order_dedup(spark: SparkSession, root: str, out: str | None = None, t
 
 
 def _installed_values(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Streamed installs joined to the static orders and parts, with the line value."""
+    """Streamed installs joined to the static orders and parts, with the line value.
+
+    Repeated deliveries of an order are one static row with their number of ``copies``; an
+    install's ``value`` is the line value times ``copies``, so sums equal sums over matched pairs.
+    """
     t = Tables(spark, root)
-    lines = t.shop_orders.select("order_id", "part_id", "quantity").join(
-        t.shop_parts.select("part_id", "price"), "part_id")
+    orders = t.shop_orders.groupBy("order_id").agg(
+        F.first("part_id").alias("part_id"), F.first("quantity").alias("quantity"), F.count(F.lit(1)).alias("copies"))
+    lines = orders.join(t.shop_parts.select("part_id", "price"), "part_id")
     installs = stream_table(spark, root, "shop_installs", max_files_per_trigger)
     return installs.join(lines, "order_id").select(
-        "order_id", "installer_id", "install_date", "part_id", line_value().alias("value"))
+        "order_id", "installer_id", "install_date", "part_id", "copies", (line_value() * F.col("copies")).alias("value"))
 
 
 def stream_installer_bonus(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
@@ -175,7 +180,7 @@ def stream_part_monthly_value(spark: SparkSession, root: str, out: str | None =
     """Installed value and install count per part and calendar month, late installs included."""
     values = _installed_values(spark, root, max_files_per_trigger).where(F.col("install_date").isNotNull())
     agg = values.groupBy("part_id", month_start("install_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("installs"),
+        F.sum("copies").cast("long").alias("installs"),
         F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,2)").alias("value"))
     return maintain(spark, "stream_part_monthly_value", root, agg, out=out, trigger=trigger)
 
