@@ -135,15 +135,15 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200
             F.min("_lv").alias("_m")
         )
         lowered = labels.join(nbr, labels["node"] == nbr["u"], "left").select(
-            "node", F.least("label", F.coalesce("_m", "label")).alias("label")
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_m", "label")).alias("label")
         )
-        hop = lowered.alias("x").join(lowered.alias("y"), F.col("x.label") == F.col("y.node"), "left").select(
-            F.col("x.node").alias("node"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label")
+        target = lowered.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
+        hop = lowered.join(target, lowered["label"] == target["_t"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label"), "_old"
         )
-        hop = _cut(hop)
-        changed = hop.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        labels = hop
-        if changed.isEmpty():
+        hop = _cut(hop.select("node", "label", (F.col("label") != F.col("_old")).alias("_changed")))
+        labels = hop.select("node", "label")
+        if hop.where("_changed").isEmpty():
             break
     return labels.select("node", F.col("label").alias("component"))
 
