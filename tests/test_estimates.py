@@ -18,9 +18,14 @@ from quarry.sources.tables import Tables
 from conftest import duck
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_root(request):
+    return request.getfixturevalue("sf001" if request.param == "sf0.01" else "odd")
+
+
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def con(tables_root):
+    return duck(tables_root)
 
 
 def _within(est: float, exact: int, rel: float, exact_below: int) -> bool:
@@ -29,17 +34,17 @@ def _within(est: float, exact: int, rel: float, exact_below: int) -> bool:
     return abs(est - exact) <= rel * exact
 
 
-def test_likers_per_post(spark, sf001, con):
+def test_likers_per_post(spark, tables_root, con):
     exact = dict(con.sql("SELECT post_id, count(DISTINCT user_id) FROM social_likes "
                          "WHERE post_id IS NOT NULL GROUP BY 1").fetchall())
-    got = {r.post_id: r.likers_estimate for r in social.approx_likers_per_post(spark, sf001).collect()}
+    got = {r.post_id: r.likers_estimate for r in social.approx_likers_per_post(spark, tables_root).collect()}
     assert set(got) == set(exact)
     assert all(_within(got[k], exact[k], 0.05, 100) for k in exact)
 
 
-def test_daily_active_posters(spark, sf001, con):
+def test_daily_active_posters(spark, tables_root, con):
     exact = dict(con.sql("SELECT post_date, count(DISTINCT user_id) FROM social_posts GROUP BY 1").fetchall())
-    got = {r.post_date: r.posters_estimate for r in social.approx_daily_active_posters(spark, sf001).collect()}
+    got = {r.post_date: r.posters_estimate for r in social.approx_daily_active_posters(spark, tables_root).collect()}
     assert set(got) == set(exact)
     assert all(_within(got[k], exact[k], 0.05, 100) for k in exact)
 
@@ -49,7 +54,7 @@ def _edges(con):
                    "WHERE follower_id <> followee_id").fetchall()
 
 
-def test_reach_counts_against_breadth_first_search(spark, sf001, con):
+def test_reach_counts_against_breadth_first_search(spark, tables_root, con):
     followers = defaultdict(set)
     for follower, followee in _edges(con):
         followers[followee].add(follower)
@@ -60,17 +65,17 @@ def test_reach_counts_against_breadth_first_search(spark, sf001, con):
             frontier = {f for n in frontier for f in followers.get(n, ())} - seen
             seen |= frontier
         exact[s] = len(seen - {s})
-    got = {r.user_id: r.reach_estimate for r in social.approx_reach_counts(spark, sf001).collect()}
+    got = {r.user_id: r.reach_estimate for r in social.approx_reach_counts(spark, tables_root).collect()}
     assert set(got) == set(exact)
     assert all(_within(got[k], exact[k], 0.10, 100) for k in exact)
 
 
-def test_click_quantiles_rank_error(spark, sf001, con):
+def test_click_quantiles_rank_error(spark, tables_root, con):
     clicks = defaultdict(list)
     for month, c in con.sql("SELECT CAST(date_trunc('month', session_start) AS DATE), page_clicks "
                             "FROM travel_sessions WHERE session_start IS NOT NULL").fetchall():
         clicks[month].append(c)
-    for r in travel.approx_click_quantiles(spark, sf001).collect():
+    for r in travel.approx_click_quantiles(spark, tables_root).collect():
         values = np.sort(np.array(clicks[r.month]))
         n = len(values)
         assert r.sessions == n
@@ -79,15 +84,15 @@ def test_click_quantiles_rank_error(spark, sf001, con):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-def test_top_liked_posts(spark, sf001, con):
+def test_top_liked_posts(spark, tables_root, con):
     counts = dict(con.sql("SELECT post_id, count(*) FROM social_likes WHERE post_id IS NOT NULL GROUP BY 1").fetchall())
     total = sum(counts.values())
-    got = {r.post_id: r.likes_estimate for r in social.approx_top_liked_posts(spark, sf001).collect()}
+    got = {r.post_id: r.likes_estimate for r in social.approx_top_liked_posts(spark, tables_root).collect()}
     assert {p for p, c in counts.items() if c >= 0.01 * total} <= set(got)
     assert all(counts[p] >= 0.009 * total and abs(got[p] - counts[p]) <= 0.001 * total for p in got)
 
 
-def test_pagerank_against_power_iteration(spark, sf001, con):
+def test_pagerank_against_power_iteration(spark, tables_root, con):
     edges = _edges(con)
     nodes = sorted({u for e in edges for u in e})
     index = {u: i for i, u in enumerate(nodes)}
@@ -102,7 +107,7 @@ def test_pagerank_against_power_iteration(spark, sf001, con):
             nxt[index[followee]] += score[index[follower]] / out[index[follower]]
         dangling = score[out == 0].sum()
         score = 0.15 / n + 0.85 * (nxt + dangling / n)
-    got = {r.user_id: r.score for r in social.follower_pagerank(spark, sf001).collect()}
+    got = {r.user_id: r.score for r in social.follower_pagerank(spark, tables_root).collect()}
     assert set(got) == set(nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-6
     assert all(abs(got[u] - score[index[u]]) <= 1e-3 * score[index[u]] for u in nodes)
@@ -121,17 +126,17 @@ def test_booking_propensity_beats_chance_on_held_out_sessions(spark, sf001):
     assert full.count() == Tables(spark, sf001).travel_sessions.select("session_id").distinct().count()
 
 
-def test_traveller_segments_cover_each_user_once(spark, sf001, con):
+def test_traveller_segments_cover_each_user_once(spark, tables_root, con):
     users = {u for (u,) in con.sql("SELECT DISTINCT user_id FROM travel_sessions").fetchall()}
-    rows = travel.traveller_segments(spark, sf001).collect()
+    rows = travel.traveller_segments(spark, tables_root).collect()
     assert sorted(r.user_id for r in rows) == sorted(users)
     assert {r.segment for r in rows} <= set(range(4))
     assert len({r.segment for r in rows}) > 1
 
 
-def test_like_factor_recommend_returns_unseen_posts(spark, sf001, con):
+def test_like_factor_recommend_returns_unseen_posts(spark, tables_root, con):
     seen = {p for (p,) in con.sql(f"SELECT post_id FROM social_likes WHERE user_id = {social.TARGET_USER}").fetchall()}
-    rows = social.like_factor_recommend(spark, sf001).collect()
+    rows = social.like_factor_recommend(spark, tables_root).collect()
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and 0 < len(rows) <= 3
     assert not {r.post_id for r in rows} & seen
     assert all(r.user_id == social.TARGET_USER for r in rows)
