@@ -120,7 +120,7 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200
     Min-label propagation with pointer jumping. Each round every node takes the smallest label of
     itself and its neighbours, then jumps to its label's label; labels only decrease and always
     name a node of the same component, and at the fixed point each component carries its smallest
-    id. Pointer jumping makes long chains converge in a logarithmic number of rounds.
+    id. Pointer jumping lets long chains converge in far fewer rounds than their length.
     Columns: ``node``, ``component``.
     """
     e = clean_edges(edges, a, b)
