@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from quarry.plans import social
+from quarry.plans import shop, social
 from quarry.streaming import jobs
 
 
@@ -23,15 +23,30 @@ def _split(src_root: str, dst_root: str, name: str, parts: int, upto: int) -> No
             pq.write_table(table.slice(i * step, step), path)
 
 
+def _copy(src_root: str, dst_root: str, name: str) -> None:
+    os.makedirs(dst_root, exist_ok=True)
+    pq.write_table(pq.read_table(f"{src_root}/{name}.parquet"), f"{dst_root}/{name}.parquet")
+
+
+STATIC = ("shop_orders", "shop_parts", "shop_installers")
+
+
 @pytest.mark.parametrize("job,batch,table", [
     (jobs.stream_post_like_counts, social.post_like_counts, "social_likes"),
     (jobs.stream_daily_session_outcomes, None, "travel_sessions"),
     (jobs.stream_order_dedup, None, "shop_orders"),
     (jobs.stream_char_limit_count, social.char_limit_post_count, "social_posts"),
+    (jobs.stream_daily_user_posts, None, "social_posts"),
+    (jobs.stream_follower_counts, None, "social_follows"),
+    (jobs.stream_installer_bonus, shop.installer_bonus_by_installer, "shop_installs"),
+    (jobs.stream_part_monthly_value, None, "shop_installs"),
 ])
 def test_resume_counts_no_row_twice(spark, sf001, tmp_path, job, batch, table):
     src = str(tmp_path / "tables")
     out = str(tmp_path / "out")
+    if table == "shop_installs":
+        for name in STATIC:
+            _copy(sf001, src, name)
     _split(sf001, src, table, 4, 2)
     job(spark, src, out=out, max_files_per_trigger=1)
     _split(sf001, src, table, 4, 4)
