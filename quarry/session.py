@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,11 +59,6 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "quarry", *parts])
 
 
-def fresh_folder(spark: SparkSession, *parts: str) -> str:
-    """A new, unused folder under the checkpoint root, for intermediate tables of one run."""
-    return job_folder(spark, *parts, uuid.uuid4().hex)
-
-
 def cut_lineage(df):
     """Reliable checkpoint: write the rows to the checkpoint folder and drop the lineage.
 
