@@ -8,7 +8,7 @@ rounding (halves away from zero) the Spark side uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import abandoned, booked, ratio3, ratio3_thousandths, RATIO_TYPE
@@ -415,3 +415,38 @@ SELECT month, clicks_from, sessions, booked, abandoned,
        CAST(((2000 * booked + sessions) // (2 * sessions)) / 1000.0 AS DECIMAL(18,3)) AS book_rate
 FROM c
 """
+
+
+def traveller_return_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How often each traveller comes back after each number of days, to time booking reminders.
+
+    Sessions count once per session id and need a start. For each pair of consecutive sessions of
+    a traveller (ordered by start), gap_days is the number of calendar days between their start
+    dates; returns counts the pairs per (user_id, gap_days).
+
+    Consecutive sessions on one day are always 0 days apart, so only the first session of each
+    active day needs its predecessor: sessions are counted per traveller and day, a window over
+    the active days (not over sessions) gives each day's previous active day, and a day with n
+    sessions adds n - 1 gaps of 0. Columns: user_id, gap_days, returns.
+    """
+    s = _sessions_once(Tables(spark, root)).where(F.col("session_start").isNotNull())
+    days = s.groupBy("user_id", F.col("session_start").cast("date").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("user_id").orderBy("d")
+    days = days.withColumn("_prev", F.lag("d").over(w))
+    between = days.where(F.col("_prev").isNotNull()).select(
+        "user_id", F.datediff("d", "_prev").alias("gap_days"), F.lit(1).cast("long").alias("k"))
+    same_day = days.where(F.col("n") > 1).select("user_id", F.lit(0).alias("gap_days"), (F.col("n") - 1).alias("k"))
+    return between.unionByName(same_day).groupBy("user_id", F.col("gap_days").cast("int").alias("gap_days")).agg(
+        F.sum("k").cast("long").alias("returns"))
+
+
+TRAVELLER_RETURN_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT session_id, user_id, session_start FROM travel_sessions WHERE session_start IS NOT NULL),
+g AS (
+  SELECT user_id,
+         CAST(session_start AS DATE) - CAST(lag(session_start) OVER (PARTITION BY user_id ORDER BY session_start, session_id)
+                                            AS DATE) AS gap_days
+  FROM s
+)
+SELECT user_id, CAST(gap_days AS INTEGER) AS gap_days, count(*) AS returns FROM g WHERE gap_days IS NOT NULL GROUP BY 1, 2
+"""
