@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.commerce import basket_filter, commission, pair_counts, split_spend, unmatched_spend
@@ -455,3 +455,59 @@ WITH c AS (
 SELECT c.installer_id, c.month, c.installs, CAST(COALESCE(v.v, 0) AS DECIMAL(38,2)) AS installed_value
 FROM c LEFT JOIN v ON v.installer_id = c.installer_id AND v.month = c.month
 """
+
+
+def installer_derby_form(spark: SparkSession, root: str, last: int = 5, block: int = 100000) -> DataFrame:
+    """Each installer's derby results in match order, with the win share over their last five matches.
+
+    result is 'win' (strictly smaller time), 'draw', 'loss' or 'no_result' (a NULL time); match_no
+    numbers an installer's matches by derby id; win_share is wins over the matches among the last
+    ``last`` up to this one (a no_result counts as a match, not a win).
+
+    No window sorts an installer's whole history: matches are numbered inside (installer, block of
+    ``block`` derby ids) and offset by prefix sums over blocks; the running win count ``last``
+    matches back is found by an equi-join on (installer, match_no - last).
+    Columns: installer_id, derby_id, result, match_no, win_share.
+    """
+    t = Tables(spark, root)
+    entries = side_entries(t.shop_derby, "derby_id", DERBY_SIDES).where(F.col("contestant").isNotNull())
+    tm, ot = F.col("time"), F.col("other_time")
+    result = (F.when(tm.isNull() | ot.isNull(), F.lit("no_result")).when(tm < ot, F.lit("win"))
+              .when(tm == ot, F.lit("draw")).otherwise(F.lit("loss")))
+    rows = entries.select(F.col("contestant").alias("installer_id"), F.col("match_id").alias("derby_id"),
+                          result.alias("result"), F.floor(F.col("match_id") / block).alias("_blk"))
+    rows = rows.withColumn("_win", (F.col("result") == "win").cast("long"))
+    w = Window.partitionBy("installer_id", "_blk").orderBy("derby_id")
+    local = rows.select("*", F.row_number().over(w).alias("_i"),
+                        F.sum("_win").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cw"))
+    blocks = rows.groupBy("installer_id", "_blk").agg(F.count(F.lit(1)).alias("_n"), F.sum("_win").alias("_wins"))
+    wb = Window.partitionBy("installer_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("installer_id", "_blk", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_bn"),
+                           F.coalesce(F.sum("_wins").over(wb), F.lit(0)).alias("_bw"))
+    numbered = local.join(blocks, ["installer_id", "_blk"]).select(
+        "installer_id", "derby_id", "result", (F.col("_bn") + F.col("_i")).alias("match_no"),
+        (F.col("_bw") + F.col("_cw")).alias("_cum"))
+    back = numbered.select("installer_id", (F.col("match_no") + last).alias("match_no"), F.col("_cum").alias("_back"))
+    out = numbered.join(back, ["installer_id", "match_no"], "left")
+    share = (F.col("_cum") - F.coalesce("_back", F.lit(0))) / F.least(F.col("match_no"), F.lit(last))
+    return out.select("installer_id", "derby_id", "result", F.col("match_no").cast("long").alias("match_no"),
+                      share.cast("double").alias("win_share"))
+
+
+INSTALLER_DERBY_FORM_SQL = """
+WITH sides AS (
+  SELECT derby_id, installer_one_id AS installer_id, installer_one_time AS t, installer_two_time AS o FROM shop_derby
+  UNION ALL
+  SELECT derby_id, installer_two_id, installer_two_time, installer_one_time FROM shop_derby
+), r AS (
+  SELECT installer_id, derby_id,
+         CASE WHEN t IS NULL OR o IS NULL THEN 'no_result' WHEN t < o THEN 'win' WHEN t = o THEN 'draw' ELSE 'loss' END
+           AS result
+  FROM sides WHERE installer_id IS NOT NULL
+)
+SELECT installer_id, derby_id, result,
+       row_number() OVER (PARTITION BY installer_id ORDER BY derby_id) AS match_no,
+       avg(CASE WHEN result = 'win' THEN 1.0 ELSE 0.0 END)
+         OVER (PARTITION BY installer_id ORDER BY derby_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS win_share
+FROM r
+"""

@@ -159,3 +159,11 @@ def test_outcome_runs_stitch_across_slices(spark, rows):
                 run = [u, o, t, t, 1]
         want.append(tuple(run))
     assert got == sorted(want)
+
+
+def test_derby_form_is_independent_of_block_size(spark, sf001):
+    from quarry.plans import shop
+
+    whole = sorted(map(tuple, shop.installer_derby_form(spark, sf001).collect()))
+    split = sorted(map(tuple, shop.installer_derby_form(spark, sf001, block=3).collect()))
+    assert whole == split and len(whole) > 0
