@@ -8,8 +8,9 @@ The package is organised by role:
 - ``quarry.plans``      named queries that bind the operators to the tables of one folder
 - ``quarry.streaming``  Structured Streaming versions of the incremental reports
 
-Operators take DataFrames and column names and return DataFrames. They never collect rows to the
-Spark driver; the work stays in Catalyst plans of joins, aggregates and windows.
+Operators take DataFrames and column names and return DataFrames. They never collect data rows to
+the Spark driver (only scalars such as a node count or a convergence delta); the work stays in
+Catalyst plans of joins, aggregates and windows.
 """
 
 __version__ = "0.1.0"
