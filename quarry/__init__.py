@@ -2,7 +2,7 @@
 
 The package is organised by role:
 
-- ``quarry.sources``    declared schemas, table loading, cleaning and validation jobs
+- ``quarry.sources``    declared schemas and schema-checked table loading
 - ``quarry.functions``  column expressions shared by the operators (ratios, outcomes, values)
 - ``quarry.operators``  parameterised DataFrame operators that know no table names or paths
 - ``quarry.plans``      named queries that bind the operators to the tables of one folder

@@ -261,3 +261,22 @@ def test_empty_tables_give_defined_answers(spark, base):
     assert social.user_cumulative_posts(spark, root).collect() == []
     assert social.follower_reach(spark, root).collect() == []
     assert shop.friday_parts_spend(spark, root).select(F.sum("parts_total")).collect()[0][0] == Decimal("0.00")
+
+
+def test_traveller_return_gaps(spark, base):
+    starts = [day(1), day(1), day(3), day(3), day(8)]
+    rows = [(f"s{i}", 1, ts(d, 8 + i), True, False, False) for i, d in enumerate(starts)]
+    rows.append(("s0", 1, ts(day(1), 8), True, False, False))
+    root = write_tables(spark, base, travel_sessions=_sessions(rows))
+    got = {r.gap_days: r.returns for r in travel.traveller_return_gaps(spark, root).collect()}
+    assert got == {0: 2, 2: 1, 5: 1}
+
+
+def test_installer_derby_form_rolls_over_five_matches(spark, base):
+    # Installer 1 against installer 2: win, loss, draw, win, no result, win.
+    times = [(10, 12), (12, 10), (11, 11), (9, 12), (None, 10), (8, 9)]
+    root = write_tables(spark, base, shop_derby=[(i + 1, 1, 2, a, b) for i, (a, b) in enumerate(times)])
+    rows = sorted((r.match_no, r.result, r.win_share) for r in shop.installer_derby_form(spark, root, block=2).collect()
+                  if r.installer_id == 1)
+    assert [r[1] for r in rows] == ["win", "loss", "draw", "win", "no_result", "win"]
+    assert [round(r[2], 6) for r in rows] == [1.0, 0.5, round(1 / 3, 6), 0.5, 0.4, 0.4]
