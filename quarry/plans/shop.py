@@ -511,3 +511,45 @@ SELECT installer_id, derby_id, result,
          OVER (PARTITION BY installer_id ORDER BY derby_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS win_share
 FROM r
 """
+
+
+# Installs more than this many days after the order count as late.
+LATE_INSTALL_DAYS = 30
+
+
+def install_lead_times(spark: SparkSession, root: str, late_after: int = LATE_INSTALL_DAYS) -> DataFrame:
+    """Days from order to install per installer and install month, to plan installer capacity.
+
+    Install rows are matched to order rows on order_id (inner; repeated rows count each time they
+    match) and kept when installer and install date are known. lead_days is the install date
+    minus the order's calendar date. Per (installer_id, month of install): installs, their mean
+    lead_days, and late_installs, those more than ``late_after`` days after the order. Copies are
+    collapsed into counts on both sides before the join, as for the installed value.
+    Columns: installer_id, month, installs, avg_lead_days, late_installs.
+    """
+    t = Tables(spark, root)
+    orders = t.shop_orders.groupBy("order_id").agg(
+        F.first("ordered_at").alias("ordered_at"), F.count(F.lit(1)).alias("_no"))
+    installs = t.shop_installs.where(F.col("installer_id").isNotNull() & F.col("install_date").isNotNull()).groupBy(
+        "order_id", "installer_id", "install_date").agg(F.count(F.lit(1)).alias("_ni"))
+    pairs = installs.join(orders, "order_id").select(
+        "installer_id", F.trunc("install_date", "month").alias("month"),
+        F.datediff("install_date", F.col("ordered_at").cast("date")).alias("_lead"),
+        (F.col("_no") * F.col("_ni")).alias("_w"))
+    return pairs.groupBy("installer_id", "month").agg(
+        F.sum("_w").cast("long").alias("installs"),
+        (F.sum(F.col("_lead") * F.col("_w")) / F.sum("_w")).cast("double").alias("avg_lead_days"),
+        F.coalesce(F.sum(F.when(F.col("_lead") > late_after, F.col("_w"))), F.lit(0)).cast("long").alias("late_installs"))
+
+
+INSTALL_LEAD_TIMES_SQL = """
+WITH p AS (
+  SELECT s.installer_id, CAST(date_trunc('month', s.install_date) AS DATE) AS month,
+         s.install_date - CAST(o.ordered_at AS DATE) AS lead
+  FROM shop_installs s JOIN shop_orders o ON s.order_id = o.order_id
+  WHERE s.installer_id IS NOT NULL AND s.install_date IS NOT NULL
+)
+SELECT installer_id, month, count(*) AS installs, avg(lead) AS avg_lead_days,
+       count(*) FILTER (WHERE lead > 30) AS late_installs
+FROM p GROUP BY installer_id, month
+"""
