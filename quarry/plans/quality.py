@@ -175,3 +175,31 @@ ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
     f"(SELECT 1 FROM {parent} p WHERE p.{key} = c.{column})) AS orphans FROM {table} c"
     for table, column, parent, key in REFERENCES
 )
+
+
+def part_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue names that differ from another name only in case or surrounding spaces.
+
+    Basket rules match part names exactly, so 'Air Filter ' and 'air filter' are other names than
+    'Air Filter'. For every group of stored names sharing one lower-cased, trimmed key with at
+    least two different spellings: each spelling, its parts, and the order rows on those parts.
+    Columns: name_key, name, parts, order_rows.
+    """
+    t = Tables(spark, root)
+    key = F.lower(F.trim(F.col("name")))
+    names = t.shop_parts.groupBy("name").agg(F.count(F.lit(1)).alias("parts")).withColumn("name_key", key)
+    split = names.groupBy("name_key").agg(F.count(F.lit(1)).alias("_spellings")).where(F.col("_spellings") > 1)
+    per_part = t.shop_orders.groupBy("part_id").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = per_part.join(t.shop_parts.select("part_id", "name"), "part_id").groupBy("name").agg(
+        F.sum("_rows").alias("_rows"))
+    return names.join(split.select("name_key"), "name_key").join(rows, "name", "left").select(
+        "name_key", "name", "parts", F.coalesce("_rows", F.lit(0)).cast("long").alias("order_rows"))
+
+
+PART_NAME_VARIANTS_SQL = """
+WITH n AS (SELECT name, lower(trim(name)) AS name_key, count(*) AS parts FROM shop_parts GROUP BY name),
+k AS (SELECT name_key FROM n GROUP BY name_key HAVING count(*) > 1),
+r AS (SELECT p.name, count(*) AS order_rows FROM shop_orders o JOIN shop_parts p ON o.part_id = p.part_id GROUP BY p.name)
+SELECT n.name_key, n.name, n.parts, COALESCE(r.order_rows, 0) AS order_rows
+FROM n JOIN k ON k.name_key = n.name_key LEFT JOIN r ON r.name = n.name
+"""
