@@ -203,3 +203,26 @@ r AS (SELECT p.name, count(*) AS order_rows FROM shop_orders o JOIN shop_parts p
 SELECT n.name_key, n.name, n.parts, COALESCE(r.order_rows, 0) AS order_rows
 FROM n JOIN k ON k.name_key = n.name_key LEFT JOIN r ON r.name = n.name
 """
+
+
+def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Stored home cities that differ from another only in case or surrounding spaces, with their users.
+
+    City rankings count home_city values as stored, so ' Saskatoon' and 'saskatoon' are different
+    cities there. For every lower-cased, trimmed key with at least two spellings: each spelling
+    and its distinct users. Columns: city_key, home_city, users.
+    """
+    u = Tables(spark, root).travel_users.where(F.col("home_city").isNotNull())
+    cities = u.groupBy("home_city").agg(F.countDistinct("user_id").alias("users")).withColumn(
+        "city_key", F.lower(F.trim(F.col("home_city"))))
+    split = cities.groupBy("city_key").agg(F.count(F.lit(1)).alias("_spellings")).where(F.col("_spellings") > 1)
+    return cities.join(split.select("city_key"), "city_key").select("city_key", "home_city", "users")
+
+
+CITY_NAME_VARIANTS_SQL = """
+WITH c AS (
+  SELECT home_city, lower(trim(home_city)) AS city_key, count(DISTINCT user_id) AS users
+  FROM travel_users WHERE home_city IS NOT NULL GROUP BY home_city
+), k AS (SELECT city_key FROM c GROUP BY city_key HAVING count(*) > 1)
+SELECT c.city_key, c.home_city, c.users FROM c JOIN k ON k.city_key = c.city_key
+"""
