@@ -104,7 +104,7 @@ def k_hop_reach(edges: DataFrame, src: str, dst: str, seeds: DataFrame, hops: in
         found.append(step.withColumn("hops", F.lit(level)))
         reached = reached.unionByName(step)
         if hops is None and level % checkpoint_every == 0:
-            reached = _cut(reached)
+            reached, step = _cut(reached), _cut(step)
         frontier = step
     out = reduce(DataFrame.unionByName, found) if found else seed.select(
         "seed", F.col("seed").alias("node"), F.lit(0).alias("hops")).limit(0)
@@ -114,41 +114,33 @@ def k_hop_reach(edges: DataFrame, src: str, dst: str, seeds: DataFrame, hops: in
     return out
 
 
-def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Weakly connected components: each node is labelled with the smallest node id of its component.
 
-    Min-label propagation with pointer jumping. Each round every node takes the smallest label of
-    itself and its neighbours, then jumps to its label's label; labels only decrease and always
-    name a node of the same component, and at the fixed point each component carries its smallest
-    id. Pointer jumping lets long chains converge in far fewer rounds than their length.
+    Alternates two star steps until the edges no longer change. The large step links every larger
+    neighbour of a node to the smallest node around it; the small step does so for the smaller
+    neighbours. Neither step joins or splits components nor adds edges, long chains shrink by a
+    factor each round, and at the end every node is linked to its component's smallest id only.
     Columns: ``node``, ``component``.
     """
-    e = clean_edges(edges, a, b)
-    und = e.select(F.col(a).alias("u"), F.col(b).alias("v")).unionByName(
-        e.select(F.col(b).alias("u"), F.col(a).alias("v"))
-    ).distinct()
-    und = _cut(und)
-    labels = und.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("label")).withColumnRenamed("u", "node")
-    labels = _cut(labels)
-    for _ in range(max_rounds):
-        nbr = und.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "_lv"), "v").groupBy("u").agg(
-            F.min("_lv").alias("_m")
-        )
-        lowered = labels.join(nbr, labels["node"] == nbr["u"], "left").select(
-            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_m", "label")).alias("label")
-        )
-        target = lowered.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
-        hop = lowered.join(target, lowered["label"] == target["_t"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label"), "_old"
-        )
-        hop = _cut(hop.select("node", "label", (F.col("label") != F.col("_old")).alias("_changed")))
-        labels = hop.select("node", "label")
-        if hop.where("_changed").isEmpty():
+    links = _cut(clean_edges(edges, a, b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    state = None
+    while True:
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    return labels.select("node", F.col("label").alias("component"))
-
-
-def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, rel_error: float = 1e-4,
+        state = now
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        links = _cut(small.where("u <> v").distinct())
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, rel_error: float = 1e-3,
              max_iter: int = 600, check_every: int = 5) -> DataFrame:
     """PageRank where each ``src`` -> ``dst`` edge passes rank to ``dst``.
 
@@ -160,7 +152,8 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, rel_er
     contraction with factor ``damping ** c`` in L1, so when two checkpoints differ by ``delta``
     every score is within ``delta * d**c / (1 - d**c)`` of the fixed point; iteration stops when
     that bound is below ``rel_error`` times the smallest possible score ``(1 - damping) / N``.
-    Rounds between checkpoints are persisted, so each is computed once. Columns: ``node``, ``score``.
+    Rounds between checkpoints are persisted, so each is computed once. Raises an error if
+    ``max_iter`` rounds are not enough. Columns: ``node``, ``score``.
     """
     e = clean_edges(edges, src, dst)
     out_deg = e.groupBy(src).agg(F.count(F.lit(1)).alias("_out"))
@@ -191,8 +184,8 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, rel_er
                 df.unpersist()
             pending, checked = [], ranks
             if delta <= tol:
-                break
-    return ranks.select("node", "score")
+                return ranks.select("node", "score")
+    raise RuntimeError(f"PageRank did not come within {rel_error} of its fixed point in {max_iter} rounds")
 
 
 def mutual_pairs(edges: DataFrame, a: str, b: str) -> DataFrame:

@@ -167,3 +167,10 @@ def test_derby_form_is_independent_of_block_size(spark, sf001):
     whole = sorted(map(tuple, shop.installer_derby_form(spark, sf001).collect()))
     split = sorted(map(tuple, shop.installer_derby_form(spark, sf001, block=3).collect()))
     assert whole == split and len(whole) > 0
+
+
+def test_connected_components_join_a_long_chain_in_scrambled_order(spark):
+    chain = [(0, 300), *((i, i - 1) for i in range(300, 1, -1))]
+    df = spark.createDataFrame(chain, "a long, b long")
+    labels = connected_components(df, "a", "b").collect()
+    assert len(labels) == 301 and {r.component for r in labels} == {0}
