@@ -57,7 +57,11 @@ def plan_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 
 
 def cut(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
-    """One row per piece: the columns of ``tokens`` with ``ids`` cut to the piece, ``start``, ``length``, ``doc_tokens``."""
+    """One row per piece: the columns of ``tokens`` with ``ids`` cut to the piece, ``start``, ``length``, ``doc_tokens``.
+
+    ``tokens`` holds ``ids`` as ``with_token_ids`` makes them. Every token is in one piece; documents
+    without tokens have none.
+    """
     others = [c for c in tokens.columns if c not in ("ids", "start", "length", "doc_tokens")]
     size = (F.octet_length("ids") / 4).cast("long")
     return (
@@ -71,18 +75,16 @@ def cut(tokens: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def pack(tokens: DataFrame, id_col: str = "doc_id", window: int = WINDOW) -> DataFrame:
-    """Place the token ids of documents in windows of ``window`` tokens.
+def pack(pieces: DataFrame, id_col: str = "doc_id", window: int = WINDOW) -> DataFrame:
+    """Place pieces, as ``cut`` makes them, in windows of ``window`` tokens.
 
-    ``tokens`` has ``id_col`` and ``ids`` (packed 32-bit integers, as ``with_token_ids`` makes them).
-    The result has one row per piece with the columns of ``tokens``, ``start`` (tokens of the
-    document before the piece), ``length``, ``doc_tokens``, ``sequence_id`` and ``offset`` (tokens
-    before the piece in its window, without gaps). Every token is in one piece. Documents without
-    tokens have no piece; rows that repeat an id are packed like any others; an empty table gives
-    an empty result. Columns of the input called like an added one are replaced.
+    Adds ``sequence_id`` and ``offset`` (tokens before the piece in its window, without gaps);
+    columns of these names are replaced. Only ``length`` matters for the place, so a caller can
+    leave the ids behind and send a digest of them along. Every piece gets one place. Rows that
+    repeat an id are packed like any others; an empty table gives an empty result.
     """
-    spark = tokens.sparkSession
-    pieces = settle(cut(tokens.drop("sequence_id", "offset"), window), "pieces")
+    spark = pieces.sparkSession
+    pieces = settle(pieces.drop("sequence_id", "offset"), "pieces")
 
     # At most `window` rows come to the driver, whatever the number of documents.
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -117,7 +119,7 @@ def sequences(pieces: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in windows of 2048 tokens, with a checksum of its ids."""
     docs = read(spark, folder).select("doc_id", "text")
-    pieces = pack(with_token_ids(docs, tokenizer_path("word_bpe_49k.json"), end_id=END_ID))
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    pieces = cut(with_token_ids(docs, tokenizer_path("word_bpe_49k.json"), end_id=END_ID))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
