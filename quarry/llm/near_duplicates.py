@@ -5,8 +5,9 @@ Improved consistent weighted sampling draws shingles so that two documents agree
 probability of their weighted Jaccard similarity. Bands of draws bring likely partners into one
 bucket, exact weighted similarity of the texts confirms links, and linked texts form a class.
 
-Equal texts are collapsed before anything is compared, and a bucket is compared with its leaders,
-not pair by pair, so groups of thousands of copies cost one comparison per text and bucket.
+Equal texts are collapsed before anything is compared. In a bucket, all texts are first compared with
+the most central one; only texts that are not yet in one class go on, so a group of thousands of near
+copies costs little more than one comparison per text.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.common import read, settle, slices
+from quarry.llm.common import read, settle, slices, with_rank
 from quarry.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
@@ -29,8 +30,8 @@ SIMILARITY = 0.8
 BANDS, DRAWS_PER_BAND = 10, 3
 # A shingle in under 1% of the documents has the full weight; more common ones weigh less.
 COMMON_SHARE = 0.01
-# Leaders per bucket in each comparison round, until every member has met a link or all others.
-LEADERS = (1, 8, 64)
+# A round compares this many times as many members of a bucket with the rest as the round before.
+GROWTH = 8
 
 _BASE = 0x9E3779B97F4A7C15
 _SLICE = 2 << 20
@@ -219,43 +220,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     groups, and equal texts with a word are always in one class. A text without words, or null, has
     its own id as class. Rows that repeat an id with other texts are each classed by their own text.
 
-    In a bucket, members are compared with the first one; those without a link go on to the next
-    leaders, in growing steps, until each has a link in the bucket or has met all the others left.
+    A bucket is left when its texts are in one class, or when every two of them in different classes
+    have been compared, so no link that could join two classes is skipped.
     """
     docs = docs.select(id_col, text)
     weights = shingle_weights(docs, text)
     signed = settle(signatures(docs, id_col, text, weights), "signatures")
     distinct = signed.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     banded = distinct.select("digest", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").count().where("count > 1").select("band")
-    open_members = settle(banded.join(shared, "band"), "buckets")
-
-    # Texts of bucket members, one row for each distinct text, identified by the first document that has it.
-    wanted = open_members.select("digest").distinct().join(distinct.select("digest", "id"), "digest")
-    with_digest = docs.join(wanted, docs[id_col] == wanted["id"], "inner").select("digest", F.col(text).alias("text"))
-    texts = settle(with_digest.dropDuplicates(["digest"]), "texts")
-
-    links, round_number = [], 0
-    while not open_members.isEmpty():
-        leaders = LEADERS[min(round_number, len(LEADERS) - 1)]
-        nth = F.row_number().over(Window.partitionBy("band").orderBy("digest"))
-        first = open_members.withColumn("n", nth).where(F.col("n") <= leaders).select("band", F.col("digest").alias("a"))
-        met = first.join(open_members.withColumnRenamed("digest", "b"), "band").where("a < b")
-        found = settle(similar_pairs(met.select("a", "b").distinct(), texts, weights, threshold), "links")
-        links.append(found)
-        done = met.join(found, ["a", "b"]).select("band", F.col("b").alias("digest")).unionByName(
-            first.select("band", F.col("a").alias("digest"))
-        ).distinct()
-        rest = open_members.join(done, ["band", "digest"], "left_anti")
-        several = rest.groupBy("band").count().where("count > 1").select("band")
-        open_members = settle(rest.join(several, "band"), "buckets")
-        round_number += 1
-
-    edges = links[0] if links else docs.sparkSession.createDataFrame([], "a binary, b binary")
-    for more in links[1:]:
-        edges = edges.unionByName(more)
-    edges = edges.distinct()
-    groups = connected_components(edges, "a", "b").select(F.col("node").alias("digest"), "component")
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = settle(with_rank(banded.join(sizes, "band"), ["band"], [F.col("digest")]), "buckets")
+
+    wanted = members.groupBy("digest").agg(F.sum("size").alias("partners"))
+    named = wanted.join(distinct.select("digest", "id"), "digest").select("digest", F.col("id").alias(id_col))
+    texts = docs.withColumn("digest", F.unhex(F.md5(text))).join(named, ["digest", id_col]).select("digest", F.col(text).alias("text"))
+    texts = settle(texts.dropDuplicates(["digest"]), "texts")
+
+    # First the text with the most partners in its buckets: near copies are closest to their original.
+    central = members.join(wanted, "digest").groupBy("band").agg(F.max_by("digest", F.struct("partners", "digest")).alias("a"))
+    met = central.join(members, "band").select("a", F.col("digest").alias("b"))
+    edges, groups, done, ahead = None, None, 0, 1
+    while True:
+        pairs = met.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        found = similar_pairs(pairs, texts, weights, threshold)
+        edges = settle(found if edges is None else edges.unionByName(found).distinct(), "links")
+        groups = settle(connected_components(edges, "a", "b").select(F.col("node").alias("digest"), "component"), "groups")
+        grouped = members.where(F.col("size") > done).join(groups, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+        mixed = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        left = settle(grouped.join(mixed.select("band"), "band"), "open")
+        if left.isEmpty():
+            break
+        leaders = left.where((F.col("_rank") >= done) & (F.col("_rank") < done + ahead)).select(
+            "band", F.col("digest").alias("a"), F.col("component").alias("own")
+        )
+        met = leaders.join(left, "band").where("own <> component").select("a", F.col("digest").alias("b"))
+        done, ahead = done + ahead, ahead * GROWTH
+
     degree = edges.select(F.explode(F.array("a", "b")).alias("digest")).groupBy("digest").agg(F.count("*").alias("links"))
     by_text = distinct.select("digest", "id").join(groups, "digest", "left").join(degree, "digest", "left").withColumn(
         "component", F.coalesce("component", "digest")
