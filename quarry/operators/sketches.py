@@ -12,16 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import _cut, clean_edges
+from quarry.session import cut_lineage
 
 
-def approx_distinct(df: DataFrame, key: str, value: str, lg_k: int = 14, name: str = "estimate") -> DataFrame:
+def approx_distinct(df: DataFrame, key: str, value: str, lg_k: int = 14, name: str = "estimate",
+                    exact_up_to: int = 100) -> DataFrame:
     """Estimated distinct non-NULL ``value`` per non-NULL ``key``.
 
-    With ``lg_k=14`` the relative standard error is about 0.8%; small counts are exact.
+    With ``lg_k=14`` the relative standard error is about 0.8%. Keys whose estimate is near or below
+    ``exact_up_to`` are counted exactly, since two of few values can share a hash in the sketch.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-    return rows.groupBy(key).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias(name))
+    estimates = cut_lineage(rows.groupBy(key).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias(name)))
+    small = F.col(name) <= 1.5 * exact_up_to
+    exact = rows.join(estimates.where(small).select(key), key, "left_semi").select(key, value).distinct().groupBy(key).agg(
+        F.count(value).cast("double").alias(name))
+    return estimates.where(~small).unionByName(exact)
 
 
 def approx_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, float], accuracy: int = 10000,

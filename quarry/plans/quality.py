@@ -15,12 +15,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import job_folder
+from quarry.session import input_key, job_folder
 from quarry.sources.tables import Tables
 
 
-def _out(spark: SparkSession, out: str | None, name: str) -> str:
-    return out.rstrip("/") if out else job_folder(spark, "tables", name)
+def _out(spark: SparkSession, out: str | None, name: str, root: str) -> str:
+    """The job's output folder; the default is keyed by the input folder."""
+    return out.rstrip("/") if out else job_folder(spark, "tables", name, input_key(root))
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -36,12 +37,16 @@ def _failed(checks: list[tuple[str, Column]]) -> Column:
     )
 
 
-def split_valid(df: DataFrame, checks: list[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those passing every check and the rest, the latter with ``failed_checks``."""
-    flagged = df.withColumn("failed_checks", _failed(checks))
-    valid = flagged.where(F.size("failed_checks") == 0).drop("failed_checks")
-    invalid = flagged.where(F.size("failed_checks") > 0)
-    return valid, invalid
+def write_valid(df: DataFrame, checks: list[tuple[str, Column]], columns: list[str], path: str) -> DataFrame:
+    """Write rows that pass every check to ``valid`` and the rest, with ``failed_checks``, to ``quarantine``.
+
+    The checked rows are kept while both are written, so the scan and joins before them run once.
+    """
+    flagged = df.select(*columns, _failed(checks).alias("failed_checks")).persist()
+    _write(flagged.where(F.size("failed_checks") == 0).drop("failed_checks"), f"{path}/valid")
+    _write(flagged.where(F.size("failed_checks") > 0), f"{path}/quarantine")
+    flagged.unpersist()
+    return df.sparkSession.read.parquet(f"{path}/valid")
 
 
 def orders_validated(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -53,16 +58,11 @@ def orders_validated(spark: SparkSession, root: str, out: str | None = None) ->
     orders = t.shop_orders.dropDuplicates(["order_id"])
     parts = t.shop_parts.select("part_id").distinct().withColumn("_known", F.lit(True))
     joined = orders.join(parts, "part_id", "left")
-    valid, invalid = split_valid(joined, [
+    return write_valid(joined, [
         ("customer_id_missing", F.col("customer_id").isNotNull()),
         ("part_unknown", F.col("_known").isNotNull()),
         ("quantity_missing_or_below_1", F.col("quantity") >= 1),
-    ])
-    cols = t.shop_orders.columns
-    path = _out(spark, out, "orders_validated")
-    _write(valid.select(*cols), f"{path}/valid")
-    _write(invalid.select(*cols, "failed_checks"), f"{path}/quarantine")
-    return spark.read.parquet(f"{path}/valid")
+    ], t.shop_orders.columns, _out(spark, out, "orders_validated", root))
 
 
 ORDERS_VALIDATED_SQL = """
@@ -77,16 +77,11 @@ def installs_validated(spark: SparkSession, root: str, out: str | None = None) -
     installs = t.shop_installs.distinct()
     orders = t.shop_orders.select("order_id").distinct().withColumn("_known", F.lit(True))
     joined = installs.join(orders, "order_id", "left")
-    valid, invalid = split_valid(joined, [
+    return write_valid(joined, [
         ("order_unknown", F.col("_known").isNotNull()),
         ("installer_id_missing", F.col("installer_id").isNotNull()),
         ("install_date_missing", F.col("install_date").isNotNull()),
-    ])
-    cols = t.shop_installs.columns
-    path = _out(spark, out, "installs_validated")
-    _write(valid.select(*cols), f"{path}/valid")
-    _write(invalid.select(*cols, "failed_checks"), f"{path}/quarantine")
-    return spark.read.parquet(f"{path}/valid")
+    ], t.shop_installs.columns, _out(spark, out, "installs_validated", root))
 
 
 INSTALLS_VALIDATED_SQL = """
@@ -98,7 +93,7 @@ WHERE i.installer_id IS NOT NULL AND i.install_date IS NOT NULL AND i.order_id I
 def sessions_deduplicated(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Travel sessions once per session id, written as a table."""
     t = Tables(spark, root)
-    path = _out(spark, out, "sessions_deduplicated")
+    path = _out(spark, out, "sessions_deduplicated", root)
     _write(t.travel_sessions.dropDuplicates(["session_id"]), f"{path}/table")
     return spark.read.parquet(f"{path}/table")
 
@@ -112,7 +107,7 @@ def likes_deduplicated(spark: SparkSession, root: str, out: str | None = None) -
     likes = t.social_likes.where(F.col("user_id").isNotNull() & F.col("post_id").isNotNull())
     once = likes.groupBy("user_id", "post_id").agg(
         F.min("liked_at").alias("first_liked_at"), F.count(F.lit(1)).alias("times"))
-    path = _out(spark, out, "likes_deduplicated")
+    path = _out(spark, out, "likes_deduplicated", root)
     _write(once, f"{path}/table")
     return spark.read.parquet(f"{path}/table")
 
@@ -128,7 +123,7 @@ def follow_edges_clean(spark: SparkSession, root: str, out: str | None = None) -
     t = Tables(spark, root)
     f = t.social_follows.where(F.col("follower_id") != F.col("followee_id"))
     edges = f.groupBy("follower_id", "followee_id").agg(F.min("followed_at").alias("followed_at"))
-    path = _out(spark, out, "follow_edges_clean")
+    path = _out(spark, out, "follow_edges_clean", root)
     _write(edges, f"{path}/table")
     return spark.read.parquet(f"{path}/table")
 

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import shop, social, travel
-from quarry.session import job_folder
+from quarry.session import input_key, job_folder
 
 ANSWERS = {
     "installer_bonus": shop.installer_bonus,
@@ -44,7 +44,7 @@ def challenge_report(spark: SparkSession, root: str, out: str | None = None, par
     The answers are independent, so up to ``parallel`` of them are submitted at once from driver
     threads and share the cluster's executors instead of leaving them idle between small jobs.
     """
-    base = out.rstrip("/") if out else job_folder(spark, "reports", "challenge_report")
+    base = out.rstrip("/") if out else job_folder(spark, "reports", "challenge_report", input_key(root))
 
     def write(name: str) -> tuple[str, int]:
         path = f"{base}/{name}"

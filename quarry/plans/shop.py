@@ -101,19 +101,6 @@ def derby_personal_best(spark: SparkSession, root: str) -> DataFrame:
     ).orderBy("installer_id")
 
 
-DERBY_PERSONAL_BEST_SQL = """
-WITH sides AS (
-  SELECT derby_id, installer_one_id AS installer_id, installer_one_time AS install_time FROM shop_derby
-  UNION ALL
-  SELECT derby_id, installer_two_id, installer_two_time FROM shop_derby
-), ranked AS (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY installer_id ORDER BY install_time ASC NULLS LAST, derby_id) AS rn
-  FROM sides
-)
-SELECT derby_id, installer_id, install_time FROM ranked WHERE rn = 1 ORDER BY installer_id
-"""
-
-
 def derby_head_to_head(spark: SparkSession, root: str) -> DataFrame:
     """Win, draw, loss and no-result counts for every pair of installers who met in the derby."""
     t = Tables(spark, root)
@@ -213,18 +200,6 @@ def self_install_customers(spark: SparkSession, root: str, minimum: str = "2000"
         "customer_id", "preferred_name").orderBy("customer_id")
 
 
-SELF_INSTALL_CUSTOMERS_SQL = """
-SELECT c.customer_id, c.preferred_name
-FROM shop_orders o
-JOIN shop_customers c ON o.customer_id = c.customer_id
-JOIN shop_parts p ON o.part_id = p.part_id
-WHERE NOT EXISTS (SELECT 1 FROM shop_installs i WHERE i.order_id = o.order_id)
-GROUP BY c.customer_id, c.preferred_name
-HAVING SUM(p.price * o.quantity) >= 2000
-ORDER BY c.customer_id
-"""
-
-
 def basket_upsell_targets(spark: SparkSession, root: str) -> DataFrame:
     """Customers who bought an Oil Filter and Engine Oil but never an Air Filter (exact names)."""
     t = Tables(spark, root)
@@ -233,19 +208,6 @@ def basket_upsell_targets(spark: SparkSession, root: str) -> DataFrame:
         "customer_id", "preferred_name").orderBy("customer_id")
 
 
-BASKET_UPSELL_TARGETS_SQL = """
-SELECT c.customer_id, c.preferred_name
-FROM shop_customers c
-JOIN shop_orders o ON o.customer_id = c.customer_id
-JOIN shop_parts p ON o.part_id = p.part_id
-GROUP BY c.customer_id, c.preferred_name
-HAVING count(*) FILTER (WHERE p.name = 'Oil Filter') > 0
-   AND count(*) FILTER (WHERE p.name = 'Engine Oil') > 0
-   AND count(*) FILTER (WHERE p.name = 'Air Filter') = 0
-ORDER BY c.customer_id
-"""
-
-
 def basket_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """For every pair of part names, the number of customers who bought both."""
     t = Tables(spark, root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files go when the DataFrame they belong to is no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (dedup keys, running aggregates) lives in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -59,6 +62,11 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "quarry", *parts])
 
 
+def input_key(root: str) -> str:
+    """A short name for an input folder, so that jobs over different inputs keep separate outputs."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+
+
 def cut_lineage(df):
     """Reliable checkpoint: write the rows to the checkpoint folder and drop the lineage.
 

@@ -56,6 +56,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "social_posts": _schema(("post_id", _L), ("user_id", _L), ("post_date", _D), ("content", _S)),
     "social_likes": _schema(("user_id", _L), ("post_id", _L), ("liked_at", _TS)),
     "social_follows": _schema(("follower_id", _L), ("followee_id", _L), ("followed_at", _TS)),
+    "social_update_failure": _schema(("task_id", _L), ("fail_date", _D)),
+    "social_update_success": _schema(("task_id", _L), ("success_date", _D)),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)

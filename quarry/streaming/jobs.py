@@ -15,16 +15,16 @@ Parquet file sink, whose commit log makes each micro-batch land exactly once.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.expressions import abandoned, booked, line_value, month_start
-from quarry.session import job_folder
+from quarry.session import input_key, job_folder
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import Tables, table_path
 
@@ -51,7 +51,7 @@ def _folders(spark: SparkSession, job: str, root: str, out: str | None) -> tuple
     if out:
         base = out.rstrip("/")
     else:
-        base = job_folder(spark, "streams", job, hashlib.sha1(root.encode()).hexdigest()[:16])
+        base = job_folder(spark, "streams", job, input_key(root))
     return f"{base}/result", f"{base}/checkpoint"
 
 
@@ -70,8 +70,10 @@ def _finish(spark: SparkSession, query: StreamingQuery, result: str, trigger: di
     query.awaitTermination()
     try:
         return spark.read.parquet(result)
-    except Exception:
+    except AnalysisException as error:
         # A stream over an empty table commits no batch and leaves no result yet.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
 
 
@@ -89,7 +91,9 @@ def stream_char_limit_count(spark: SparkSession, root: str, out: str | None = No
     """Running count of posts exactly at the 25-character limit."""
     posts = stream_table(spark, root, "social_posts", max_files_per_trigger)
     agg = posts.agg(F.count_if(F.length("content") == CHAR_LIMIT).cast("long").alias("char_limit_posts"))
-    return maintain(spark, "stream_char_limit_count", root, agg, out=out, trigger=trigger)
+    found = maintain(spark, "stream_char_limit_count", root, agg, out=out, trigger=trigger)
+    # An empty table has a count as well: none.
+    return found.agg(F.coalesce(F.max("char_limit_posts"), F.lit(0)).alias("char_limit_posts")) if isinstance(found, DataFrame) else found
 
 
 def stream_daily_user_posts(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,

@@ -15,7 +15,7 @@ from quarry.plans import social, travel
 from quarry.plans.travel import SESSION_CATEGORICAL, SESSION_NUMERIC, _session_features
 from quarry.sources.tables import Tables
 
-from conftest import duck
+from comparing import duck
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
