@@ -38,14 +38,14 @@ _SLICE = 2 << 20
 
 
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
     up, down = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
+def spread_bits(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
     h = (h ^ (h >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
@@ -65,9 +65,9 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edge = np.flatnonzero(np.diff(np.concatenate([[True], space])))
     begin, end = edge[::2], edge[1::2]
     row = np.searchsorted(ends, begin, side="right")
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = hash_powers(1 << max(22, int(len(data)).bit_length()))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up[: len(data)])])
-    word = _mixed((total[end] - total[begin]) * down[begin])
+    word = spread_bits((total[end] - total[begin]) * down[begin])
 
     words = np.bincount(row, minlength=len(encoded))
     first = np.cumsum(words) - words
@@ -77,7 +77,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     h = np.zeros(len(starts), np.uint64)
     for k in range(SHINGLE_WORDS):
         here = size > k
-        h[here] = _mixed(h[here] + word[starts[here] + k] * np.uint64(2 * k + 3))
+        h[here] = spread_bits(h[here] + word[starts[here] + k] * np.uint64(2 * k + 3))
     key = np.sort(row[starts].astype(np.uint64) << np.uint64(52) | h >> np.uint64(12))
     new = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, int)
     counts = np.diff(np.concatenate([new, [len(key)]]))
@@ -179,7 +179,7 @@ def signatures(docs: DataFrame, id_col: str, text: str, weights: ShingleWeights)
             samples = weighted_samples(starts, hashes, shared.value.of(hashes, counts), BANDS * DRAWS_PER_BAND)
             keys = np.zeros((len(starts), BANDS), np.uint64)
             for k in range(DRAWS_PER_BAND):
-                keys = _mixed(keys + samples[:, k::DRAWS_PER_BAND] * np.uint64(2 * k + 3) + np.arange(BANDS, dtype=np.uint64))
+                keys = spread_bits(keys + samples[:, k::DRAWS_PER_BAND] * np.uint64(2 * k + 3) + np.arange(BANDS, dtype=np.uint64))
             rows = batch.take(pa.array(row[starts]))
             digests = [hashlib.md5(t.encode()).digest() for t in rows[text].to_pylist()]
             bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.view(np.int64).ravel()))
