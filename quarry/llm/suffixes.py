@@ -165,7 +165,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
             columns = [np.concatenate(c) for c in zip(*parts)]
             yield pa.RecordBatch.from_arrays([batch["doc"].take(row), batch["own"].take(row), *map(pa.array, columns)], schema.names)
 
-    places = settle(docs.select("doc", "own", "bytes").mapInArrow(scan, schema), "anchors")
+    # Anchors are found twice rather than written: the list is larger than the texts.
+    places = docs.select("doc", "own", "bytes").mapInArrow(scan, schema)
     shared = places.groupBy("anchor").agg(
         F.min("doc").alias("low"), F.max("doc").alias("high"), (F.min("context") != F.max("context")).alias("several")
     ).where("low <> high").select("anchor", "several")
