@@ -1,6 +1,6 @@
 """Remove long byte strings that an earlier document already holds, with suffix arrays over shards.
 
-Every 50-byte string has an anchor: the 16-byte string in it with the smallest hash. Equal strings
+Every 50-byte string has an anchor: the 24-byte string in it with the smallest hash. Equal strings
 have equal anchors, so all places of a string meet in the shard of their anchor. Neighbouring strings
 with one anchor travel as one context. Equal contexts are collapsed first; where an anchor has
 different contexts, the shard sorts their suffixes, and a run of suffixes with a common prefix of
@@ -22,12 +22,12 @@ from quarry.llm.common import read, settle, slices
 from quarry.llm.near_duplicates import hash_powers, spread_bits
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24
 # Distinct contexts that one shard sorts, on average.
 SHARD_CONTEXTS = 4_000
 
 
-def suffix_array(s: list[int], symbols: int) -> list[int]:
+def suffix_array(s: np.ndarray, symbols: int) -> np.ndarray:
     """Positions of the suffixes of ``s`` in order, by induced sorting. The last symbol is 0 and occurs once.
 
     A suffix is small if it sorts before its right neighbour. The leftmost small ones, each after a
@@ -35,114 +35,169 @@ def suffix_array(s: list[int], symbols: int) -> list[int]:
     right then places all large suffixes and one pass to the left all small ones.
     """
     n = len(s)
-    small = bytearray(n)
-    small[n - 1] = 1
-    for i in range(n - 2, -1, -1):
-        small[i] = s[i] < s[i + 1] or (s[i] == s[i + 1] and small[i + 1])
-    leftmost = [i for i in range(1, n) if small[i] and not small[i - 1]]
+    if n == 1:
+        return np.zeros(1, np.int64)
+    differs = np.append(np.flatnonzero(s[1:] != s[:-1]), n - 1)
+    decides = differs[np.searchsorted(differs, np.arange(n))]
+    small = np.append(s, symbols)[decides + 1] > s[decides]
+    leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    induce = induce_buckets if symbols * 64 < n else induce_each
+
+    by_substring = induce(s, small, leftmost, symbols)
+    by_substring = by_substring[small[by_substring] & (by_substring > 0)]
+    by_substring = by_substring[~small[by_substring - 1]]
+    sizes = np.zeros(n, np.int64)
+    sizes[leftmost] = np.diff(np.append(leftmost, n - 1)) + 1
+    a, b = by_substring[:-1], by_substring[1:]
+    equal = sizes[a] == sizes[b]
+    open_, k = np.flatnonzero(equal), 0
+    while len(open_):
+        same = s[a[open_] + k] == s[b[open_] + k]
+        equal[open_[~same]] = False
+        k += 1
+        open_ = open_[same & (sizes[a[open_]] > k)]
+    if equal.any():
+        names = np.zeros(n, np.int64)
+        names[b] = np.cumsum(~equal)
+        by_substring = leftmost[suffix_array(names[leftmost], int(names.max()) + 1)]
+    return induce(s, small, by_substring, symbols)
+
+
+def induce_buckets(s: np.ndarray, small: np.ndarray, seeds: np.ndarray, symbols: int) -> np.ndarray:
+    """Place all suffixes from the leftmost small ones in ``seeds``, a whole bucket of a first symbol at a time."""
+    sizes = np.bincount(s, minlength=symbols)
+    last = np.cumsum(sizes)
+    first = last - sizes
+    order = np.full(len(s), -1)
+
+    def dealt(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Suffixes by first symbol, otherwise in their order; their symbols, their ranks in it, and the number of each symbol."""
+        by_symbol = np.argsort(s[found], kind="stable")
+        symbol = s[found][by_symbol]
+        number = np.bincount(symbol, minlength=symbols)
+        return found[by_symbol], symbol, np.arange(len(found)) - (np.cumsum(number) - number)[symbol], number
+
+    placed, symbol, rank, seeded = dealt(seeds)
+    order[(last - seeded)[symbol] + rank] = placed
+
+    head = first.copy()
+
+    def place_large(after: np.ndarray) -> None:
+        found = after[after > 0] - 1
+        placed, symbol, rank, number = dealt(found[~small[found]])
+        order[head[symbol] + rank] = placed
+        head[:] += number
+
+    for c in np.flatnonzero(sizes):
+        done = first[c]
+        while done < head[c]:
+            done, at = head[c], done
+            place_large(order[at:done])
+        place_large(order[last[c] - seeded[c] : last[c]])
+
+    tail = last.copy()
+
+    def place_small(after: np.ndarray) -> None:
+        found = after[after > 0] - 1
+        placed, symbol, rank, number = dealt(found[small[found]])
+        order[tail[symbol] - 1 - rank] = placed
+        tail[:] -= number
+
+    for c in np.flatnonzero(sizes)[::-1]:
+        done = last[c]
+        while done > tail[c]:
+            done, at = tail[c], done
+            place_small(order[done:at][::-1])
+        place_small(order[first[c] : head[c]][::-1])
+    return order
+
+
+def induce_each(s: np.ndarray, small: np.ndarray, seeds: np.ndarray, symbols: int) -> np.ndarray:
+    """The same as ``induce_buckets``, one suffix at a time: faster where most buckets hold a few suffixes."""
     sizes = np.bincount(s, minlength=symbols)
     ends = np.cumsum(sizes)
-    first, last = (ends - sizes).tolist(), ends.tolist()
-
-    def induce(seeds: list[int]) -> list[int]:
-        order = [-1] * n
-        tail = last.copy()
-        for i in reversed(seeds):
-            tail[s[i]] -= 1
-            order[tail[s[i]]] = i
-        head = first.copy()
-        for at in range(n):
-            i = order[at] - 1
-            if i >= 0 and not small[i]:
-                order[head[s[i]]] = i
-                head[s[i]] += 1
-        tail = last.copy()
-        for at in range(n - 1, -1, -1):
-            i = order[at] - 1
-            if i >= 0 and small[i]:
-                tail[s[i]] -= 1
-                order[tail[s[i]]] = i
-        return order
-
-    by_substring = [i for i in induce(leftmost) if i > 0 and small[i] and not small[i - 1]]
-    until = dict(zip(leftmost, leftmost[1:] + [n - 1]))
-    name, names, previous = -1, {}, None
-    for i in by_substring:
-        substring = s[i : until[i] + 1]
-        if substring != previous:
-            name, previous = name + 1, substring
-        names[i] = name
-    if name + 1 < len(leftmost):
-        ranked = suffix_array([names[i] for i in leftmost], name + 1)
-        by_substring = [leftmost[r] for r in ranked]
-    return induce(by_substring)
-
-
-def common_prefixes(s: list[int], order: list[int]) -> list[int]:
+    head, tail, again = (ends - sizes).tolist(), ends.tolist(), ends.tolist()
+    s, small, order = s.tolist(), small.tolist(), [-1] * len(s)
+    for i in reversed(seeds.tolist()):
+        tail[s[i]] -= 1
+        order[tail[s[i]]] = i
+    for at in range(len(s)):
+        i = order[at] - 1
+        if i >= 0 and not small[i]:
+            order[head[s[i]]] = i
+            head[s[i]] += 1
+    for at in range(len(s) - 1, -1, -1):
+        i = order[at] - 1
+        if i >= 0 and small[i]:
+            again[s[i]] -= 1
+            order[again[s[i]]] = i
+    return np.array(order)
+
+
+def common_prefixes(s: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each position, how many symbols its suffix shares with the one before it in ``order``.
 
-    In text order the value falls by one at most from a position to the next, so all take linear time.
+    In text order the value is one less than at the position before, wherever the symbols before both
+    suffixes are equal. Only the other positions are compared symbol by symbol.
     """
-    before = [-1] * len(s)
-    for a, b in zip(order, order[1:]):
-        before[b] = a
-    shared, found = 0, [0] * len(s)
-    for i, j in enumerate(before):
-        if j < 0:
-            shared = 0
-            continue
-        while i + shared < len(s) and j + shared < len(s) and s[i + shared] == s[j + shared]:
-            shared += 1
-        found[i] = shared
-        shared = max(0, shared - 1)
-    return found
-
-
-def earlier_strings(contexts: list[bytes], docs: list, length: int = LENGTH) -> list[list[int]]:
+    at = np.arange(len(s))
+    before = np.full(len(s), -1)
+    before[order[1:]] = order[:-1]
+    own = (at == 0) | (before <= 0) | (s[at - 1] != s[np.maximum(before, 1) - 1])
+    found = np.zeros(len(s), np.int64)
+    open_, k = np.flatnonzero(own & (before >= 0)), 0
+    while len(open_):
+        open_ = open_[s[open_ + k] == s[before[open_] + k]]
+        k += 1
+        found[open_] = k
+    compared = np.maximum.accumulate(np.where(own, at, 0))
+    return found[compared] - (at - compared)
+
+
+def earlier_strings(contexts: list[bytes], docs: list, length: int = LENGTH) -> list[np.ndarray]:
     """For each context, the starts of its strings of ``length`` bytes that a context of a smaller document holds."""
-    s, owner, begin = [], [], []
-    for k, context in enumerate(contexts):
-        begin.append(len(s))
-        s += [b + 2 for b in context] + [1]
-        owner += [k] * (len(context) + 1)
-    order = suffix_array(s + [0], 258)
-    shared = common_prefixes(s + [0], order)
-    found: list[list[int]] = [[] for _ in contexts]
-
-    def close(run: list[int]) -> None:
-        least = min((docs[owner[i]] for i in run), default=None)
-        for i in run:
-            if docs[owner[i]] > least:
-                found[owner[i]].append(i - begin[owner[i]])
-
-    run: list[int] = []
-    for i in order[1:]:
-        if shared[i] < length:
-            close(run)
-            run = []
-        if i - begin[owner[i]] + length <= len(contexts[owner[i]]):
-            run.append(i)
-    close(run)
-    return found
-
-
-def anchored(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The contexts of a text: anchor hash, first string, number of strings and hash of the context's bytes."""
-    strings = len(data) - length + 1
-    if strings < 1:
-        return (np.zeros(0, np.int64),) * 4
+    sizes = np.array([len(c) + 1 for c in contexts])
+    ends = np.cumsum(sizes)
+    s = np.frombuffer(b"\0".join(contexts) + b"\0\0", np.uint8).astype(np.int64) + 2
+    s[ends - 1], s[-1] = 1, 0
+    order = suffix_array(s, 258)
+    run = np.cumsum(common_prefixes(s, order)[order] < length)
+    owner = np.repeat(np.arange(len(contexts)), sizes)
+    inside = (order < len(owner)) & (order + length < np.append(ends[owner], 0)[order])
+    start, run = order[inside], run[inside]
+    doc = np.unique(np.array(docs), return_inverse=True)[1][owner[start]]
+    least = np.full(len(s) + 1, len(contexts))
+    np.minimum.at(least, run, doc)
+    start = np.sort(start[doc > least[run]])
+    return np.split(start - (ends - sizes)[owner[start]], np.searchsorted(start, ends[:-1]))
+
+
+def anchored(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """The contexts of texts: text number, anchor hash, first string, number of strings and hash of the context's bytes."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    if len(data) < length:
+        return (np.zeros(0, np.int64),) * 5
+    sizes = np.array([len(t) for t in texts])
+    begin = np.cumsum(sizes) - sizes
     up, down = hash_powers(1 << max(22, int(len(data) + 1).bit_length()))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up[: len(data)])])
     at = np.arange(len(data) - ANCHOR + 1, dtype=np.uint64)
     grams = spread_bits((total[ANCHOR:] - total[:-ANCHOR]) * down[: len(at)])
-    least, width, span = grams & np.uint64(0xFFFFFFFFF0000000) | at, 1, length - ANCHOR + 1
+    least, width, span = grams & np.uint64(0xFFFFFFFF00000000) | at, 1, length - ANCHOR + 1
     while width * 2 <= span:
         least, width = np.minimum(least[:-width], least[width:]), width * 2
-    least = np.minimum(least[:strings], least[span - width : span - width + strings]) & np.uint64(0xFFFFFFF)
-    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    count = np.diff(np.concatenate([first, [strings]]))
+    strings = len(data) - length + 1
+    least = np.minimum(least[:strings], least[span - width : span - width + strings]) & np.uint64(0xFFFFFFFF)
+    # Strings that cross from one text into the next don't count.
+    within = np.maximum(sizes - length + 1, 0)
+    text = np.repeat(np.arange(len(texts)), within)
+    start = np.arange(len(text)) + (begin - np.cumsum(within) + within)[text]
+    least = least[start]
+    new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]])) if len(start) else np.zeros(0, np.int64)
+    count = np.diff(np.append(new, len(start)))
+    first = start[new]
     context = spread_bits((total[first + count + length - 1] - total[first]) * down[first])
-    return grams[least[first].astype(np.int64)].view(np.int64), first, count, context.view(np.int64)
+    return text[new], grams[least[new].astype(np.int64)].view(np.int64), first - begin[text[new]], count, context.view(np.int64)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -159,11 +214,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
         schema = schema.add(name, "long")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes", 4 << 20):
-            parts = [anchored(np.frombuffer(b, np.uint8)) for b in batch["bytes"].to_pylist()]
-            row = pa.array(np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts]))
-            columns = [np.concatenate(c) for c in zip(*parts)]
-            yield pa.RecordBatch.from_arrays([batch["doc"].take(row), batch["own"].take(row), *map(pa.array, columns)], schema.names)
+        for batch in slices(batches, "bytes", 2 << 20):
+            row, *columns = anchored(batch["bytes"].to_pylist())
+            taken = batch.select(["doc", "own"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*taken.columns, *map(pa.array, columns)], schema.names)
 
     # Anchors are found twice rather than written: the list is larger than the texts.
     places = docs.select("doc", "own", "bytes").mapInArrow(scan, schema)
@@ -185,7 +239,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         starts = earlier_strings(rows["bytes"].map(bytes).tolist(), rows["doc"].tolist())
-        return rows[["anchor", "context"]].assign(starts=[sorted(x) for x in starts])
+        return rows[["anchor", "context"]].assign(starts=starts)
 
     sorted_out = shard.groupBy("shard").applyInPandas(sort, "anchor long, context long, starts array<long>")
     first_doc = contexts.select("anchor", "context", F.col("doc").alias("from_doc")).join(sorted_out, ["anchor", "context"], "left")

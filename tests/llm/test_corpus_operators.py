@@ -133,11 +133,11 @@ def test_repeated_bytes_equal_brute_force(docs, nothing):
 
 
 def test_suffix_array_sorts_suffixes():
-    for _ in range(100):
-        s = [rng.randint(1, 3) for _ in range(rng.randint(1, 50))] + [0]
-        order = suffixes.suffix_array(s, 4)
+    for n in [0, 1, 2, *(rng.randint(3, 600) for _ in range(100))]:
+        s = [rng.randint(1, 3) for _ in range(n)] + [0]
+        order = suffixes.suffix_array(np.array(s), 4).tolist()
         assert order == sorted(range(len(s)), key=lambda i: s[i:])
-        shared = suffixes.common_prefixes(s, order)
+        shared = suffixes.common_prefixes(np.array(s), np.array(order))
         for a, b in zip(order, order[1:]):
             assert shared[b] == len(os.path.commonprefix([s[a:], s[b:]]))
 
