@@ -7,7 +7,9 @@ bucket, exact weighted similarity of the texts confirms links, and linked texts
 
 Equal texts are collapsed before anything is compared. In a bucket, all texts are first compared with
 the most central one; only texts that are not yet in one class go on, so a group of thousands of near
-copies costs little more than one comparison per text.
+copies costs little more than one comparison per text. Those that go on are compared by profiles of
+their weights, in blocks; a profile never hides a link, and only pairs that it can't rule out are
+compared by text.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ BANDS, DRAWS_PER_BAND = 10, 3
 # A shingle in under 1% of the documents has the full weight; more common ones weigh less.
 COMMON_SHARE = 0.01
 # A round compares this many times as many members of a bucket with the rest as the round before.
-GROWTH = 8
+GROWTH = 64
+# A text's profile has this many sums of shingle weights; so many members of a bucket are compared at once.
+PROFILE, BLOCK = 256, 256
 
 _BASE = 0x9E3779B97F4A7C15
 _SLICE = 2 << 20
@@ -211,6 +215,52 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights, t
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a binary, b binary")
 
 
+def profiles(texts: DataFrame, weights: ShingleWeights) -> DataFrame:
+    """``digest`` and ``profile`` of each text: its shingle weights, summed by shingle hash into ``PROFILE`` numbers."""
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE):
+            row, hashes, counts = shingles(batch["text"])
+            at = row * PROFILE + (hashes % np.uint64(PROFILE)).astype(np.int64)
+            sums = np.bincount(at, shared.value.of(hashes, counts), batch.num_rows * PROFILE).astype(np.float32)
+            profile = pa.array([x.tobytes() for x in sums.reshape(-1, PROFILE)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["digest"], profile], ["digest", "profile"])
+
+    return texts.select("digest", "text").mapInArrow(add_up, "digest binary, profile binary")
+
+
+def possible_pairs(leaders: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of a leader and a member of its bucket, in different components, that can reach ``threshold``.
+
+    The common weight of two texts is at most the common weight of their profiles, so no link is lost.
+    """
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("band", F.floor(F.col("_rank") / BLOCK).alias(f"block_{name}")).agg(
+            F.collect_list(F.struct("digest", "component", "profile")).alias(name)
+        )
+
+    def unpack(block: pa.StructArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        sums = np.frombuffer(b"".join(block.field("profile").to_pylist()), np.float32).reshape(-1, PROFILE)
+        return block.field("digest"), np.array(block.field("component").to_pylist(), "S16"), sums
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch["a"], batch["b"]):
+                (a, own, sums), (b, component, others) = unpack(left.values), unpack(right.values)
+                totals = others.sum(1)
+                for k in range(len(a)):
+                    apart = np.flatnonzero(component != own[k])
+                    common = np.minimum(others[apart], sums[k]).sum(1) * 1.0001
+                    near = apart[common >= threshold * (sums[k].sum() + totals[apart] - common)]
+                    if len(near):
+                        yield pa.RecordBatch.from_arrays([a.take(pa.array(np.full(len(near), k))), b.take(pa.array(near))], ["a", "b"])
+
+    pairs = blocks(leaders, "a").join(blocks(members, "b"), "band").select("a", "b")
+    return pairs.mapInArrow(compare, "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicate documents that each document belongs to.
 
@@ -221,7 +271,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     its own id as class. Rows that repeat an id with other texts are each classed by their own text.
 
     A bucket is left when its texts are in one class, or when every two of them in different classes
-    have been compared, so no link that could join two classes is skipped.
+    have been compared by profile or text, so no link that could join two classes is skipped.
     """
     docs = docs.select(id_col, text)
     weights = shingle_weights(docs, text)
@@ -250,10 +300,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         left = settle(grouped.join(mixed.select("band"), "band"), "open")
         if left.isEmpty():
             break
-        leaders = left.where((F.col("_rank") >= done) & (F.col("_rank") < done + ahead)).select(
-            "band", F.col("digest").alias("a"), F.col("component").alias("own")
-        )
-        met = leaders.join(left, "band").where("own <> component").select("a", F.col("digest").alias("b"))
+        profiled = settle(left.join(profiles(texts.join(left.select("digest").distinct(), "digest"), weights), "digest"), "profiles")
+        leaders = profiled.where((F.col("_rank") >= done) & (F.col("_rank") < done + ahead))
+        met = possible_pairs(leaders, profiled, threshold)
         done, ahead = done + ahead, ahead * GROWTH
 
     degree = edges.select(F.explode(F.array("a", "b")).alias("digest")).groupBy("digest").agg(F.count("*").alias("links"))

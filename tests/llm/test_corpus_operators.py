@@ -114,6 +114,24 @@ def test_near_duplicates_share_a_class(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_profiles_rule_out_no_link(spark):
+    base, texts = sentence(80).split(), []
+    for _ in range(60):
+        words = base.copy()
+        for _ in range(rng.randint(0, 6)):
+            words[rng.randrange(len(words))] = "other"
+        texts.append(" ".join(words))
+    texts = sorted(set(texts))
+    rows = [(t, hashlib.md5(t.encode()).digest(), 1, i) for i, t in enumerate(texts)]
+    rows = spark.createDataFrame(rows, "text string, digest binary, band long, _rank long").withColumn("component", F.col("digest"))
+    weights = near_duplicates.ShingleWeights([], 1.0)
+    every = rows.select(F.col("digest").alias("a")).join(rows.select(F.col("digest").alias("b")), F.col("a") != F.col("b"))
+    links = {tuple(map(bytes, r)) for r in near_duplicates.similar_pairs(every, rows, weights, 0.8).collect()}
+    members = rows.join(near_duplicates.profiles(rows, weights), "digest")
+    possible = {tuple(map(bytes, r)) for r in near_duplicates.possible_pairs(members, members, 0.8).collect()}
+    assert links and links <= possible and len(possible) < every.count()
+
+
 def test_repeated_bytes_equal_brute_force(docs, nothing):
     first = {}
     rows = sorted(((i, (t or "").encode()) for i, t, *_ in ROWS), key=lambda r: r[0])
