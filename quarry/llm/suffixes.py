@@ -3,8 +3,9 @@
 Every 50-byte string has an anchor: the 24-byte string in it with the smallest hash. Equal strings
 have equal anchors, so all places of a string meet in the shard of their anchor. Neighbouring strings
 with one anchor travel as one context. Equal contexts are collapsed first; where an anchor has
-different contexts, the shard sorts their suffixes, and a run of suffixes with a common prefix of
-50 bytes shows the documents that share a string.
+different contexts, those that agree far enough around the anchor to share a string are kept; the
+shard sorts their suffixes, and a run of suffixes with a common prefix of 50 bytes shows the documents
+that share a string.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from quarry.llm.near_duplicates import hash_powers, spread_bits
 
 LENGTH = 50
 ANCHOR = 24
+# A shared string has 26 more bytes than its anchor. However they lie around it, at least one of these
+# (left, right) stretches is part of the string.
+AROUND = [(18, 0), (9, 9), (0, 18)]
 # Distinct contexts that one shard sorts, on average.
 SHARD_CONTEXTS = 4_000
 
@@ -173,10 +177,10 @@ def earlier_strings(contexts: list[bytes], docs: list, length: int = LENGTH) ->
 
 
 def anchored(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """The contexts of texts: text number, anchor hash, first string, number of strings and hash of the context's bytes."""
+    """The contexts of texts: text number, anchor hash, first string, number of strings, bytes before the anchor and hash of the bytes."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 6
     sizes = np.array([len(t) for t in texts])
     begin = np.cumsum(sizes) - sizes
     up, down = hash_powers(1 << max(22, int(len(data) + 1).bit_length()))
@@ -197,7 +201,23 @@ def anchored(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]
     count = np.diff(np.append(new, len(start)))
     first = start[new]
     context = spread_bits((total[first + count + length - 1] - total[first]) * down[first])
-    return text[new], grams[least[new].astype(np.int64)].view(np.int64), first - begin[text[new]], count, context.view(np.int64)
+    anchor = least[new].astype(np.int64)
+    return text[new], grams[anchor].view(np.int64), first - begin[text[new]], count, anchor - first, context.view(np.int64)
+
+
+def can_share(contexts: DataFrame) -> DataFrame:
+    """The contexts that agree with another document's in one of the stretches ``AROUND`` their anchor."""
+    stretches = F.array(*(
+        F.when(
+            (F.col("before") >= left) & (F.col("before") + ANCHOR + right <= F.length("bytes")),
+            F.xxhash64(F.lit(left), "anchor", F.col("bytes").substr(F.col("before") - left + 1, F.lit(left + ANCHOR + right))),
+        )
+        for left, right in AROUND
+    ))
+    keyed = contexts.select("anchor", "context", "doc", F.explode(F.array_compact(stretches)).alias("stretch"))
+    met = keyed.groupBy("anchor", "stretch").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low <> high")
+    found = keyed.join(met, ["anchor", "stretch"]).select("anchor", "context").distinct()
+    return contexts.join(found, ["anchor", "context"])
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -210,11 +230,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     docs = docs.select(F.col(id_col).alias("doc"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("bytes"))
     docs = docs.withColumn("own", F.xxhash64("bytes"))
     schema = T.StructType([docs.schema["doc"], docs.schema["own"]])
-    for name in ("anchor", "first", "count", "context"):
+    for name in ("anchor", "first", "count", "before", "context"):
         schema = schema.add(name, "long")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes", 2 << 20):
+        for batch in slices(batches, "bytes", 1 << 17):
             row, *columns = anchored(batch["bytes"].to_pylist())
             taken = batch.select(["doc", "own"]).take(pa.array(row))
             yield pa.RecordBatch.from_arrays([*taken.columns, *map(pa.array, columns)], schema.names)
@@ -226,16 +246,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     ).where("low <> high").select("anchor", "several")
     places = settle(places.join(shared, "anchor"), "shared-anchors")
     contexts = places.groupBy("anchor", "context").agg(
-        F.min(F.struct("doc", "own", "first", "count")).alias("at"), F.first("several").alias("several")
+        F.min(F.struct("doc", "own", "first", "count", "before")).alias("at"), F.first("several").alias("several")
     )
     contexts = settle(contexts.select("anchor", "context", "several", "at.*"), "contexts")
 
     # Only anchors with different contexts need sorting; each context comes once, from its first document.
     several = contexts.where("several")
-    shards = 1 + several.count() // SHARD_CONTEXTS
     cut = F.expr(f"substring(bytes, cast(first + 1 as int), cast(count + {LENGTH - 1} as int))").alias("bytes")
     texts = docs.dropDuplicates(["doc", "own"])
-    shard = several.join(texts, ["doc", "own"]).select("anchor", "context", "doc", cut, F.pmod("anchor", F.lit(shards)).alias("shard"))
+    several = several.join(texts, ["doc", "own"]).select("anchor", "context", "doc", F.col("before").cast("int").alias("before"), cut)
+    sortable = settle(can_share(settle(several, "several-contexts")).drop("before"), "sortable-contexts")
+    shards = 1 + sortable.count() // SHARD_CONTEXTS
+    shard = sortable.withColumn("shard", F.pmod("anchor", F.lit(shards)))
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         starts = earlier_strings(rows["bytes"].map(bytes).tolist(), rows["doc"].tolist())
