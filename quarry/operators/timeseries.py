@@ -63,6 +63,9 @@ def rolling_month_sum(df: DataFrame, key: str, month: str, amount: ColumnLike, m
     Only periods present in ``df`` are output.
     """
     monthly = df.groupBy(key, month).agg(F.sum(col(amount)).alias("_v"))
+    if drop_latest == "global":
+        # Both the sums and the latest month are read from the small monthly table.
+        monthly = cut_lineage(monthly)
     out = rolling_sum(monthly, key, month, "_v", months, name)
     if drop_latest == "global":
         out = out.where(F.col(month) != monthly.select(F.max(month)).scalar())

@@ -154,11 +154,16 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for table, column, parent, key in REFERENCES:
         keys = getattr(t, parent).select(F.col(key).alias(column)).distinct().withColumn("_hit", F.lit(True))
-        child = getattr(t, table).select(column).join(keys, column, "left")
-        parts.append(child.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col(column).isNull()).alias("nulls"),
-            F.count_if(F.col(column).isNotNull() & F.col("_hit").isNull()).alias("orphans"),
+        # One row per key meets the parents, however many rows a popular key has.
+        counted = getattr(t, table).groupBy(column).agg(F.count(F.lit(1)).alias("_n")).join(keys, column, "left")
+
+        def total(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+
+        parts.append(counted.agg(
+            total(F.lit(True)).alias("rows"),
+            total(F.col(column).isNull()).alias("nulls"),
+            total(F.col(column).isNotNull() & F.col("_hit").isNull()).alias("orphans"),
         ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "rows", "nulls", "orphans"))
     return reduce(DataFrame.unionByName, parts)
 

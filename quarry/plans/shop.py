@@ -128,7 +128,8 @@ FROM m GROUP BY a, b
 def friday_parts_spend(spark: SparkSession, root: str) -> DataFrame:
     """Installed parts value on each Friday of November 2023; 0 for a Friday without installs."""
     t = Tables(spark, root)
-    out = weekday_totals(installed_lines(t), "install_date", "value", "fri", "2023-11-01", "2023-11-30",
+    november = F.col("install_date").between("2023-11-01", "2023-11-30") & (F.dayofweek("install_date") == 6)
+    out = weekday_totals(installed_lines(t, november), "install_date", "value", "fri", "2023-11-01", "2023-11-30",
                          day_name="november_fridays", total_name="parts_total")
     return out.orderBy("november_fridays")
 

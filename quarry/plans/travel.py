@@ -316,9 +316,10 @@ def approx_click_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def _session_features(t: Tables) -> DataFrame:
     """Deduplicated sessions with traveller, calendar and habit features.
 
-    The habit feature is the traveller's booking rate over their *other* sessions with a known
-    outcome (leave-one-out), so a session's own label never feeds its score. It is computed from
-    per-traveller sums joined back, not from a window over each traveller's sessions.
+    The habit feature is the traveller's booking rate over sessions with a known outcome on earlier
+    days, so neither a session's own label nor a later one feeds its score; a session without a start
+    has no history. It is a running sum over one row per traveller and day, joined back, so an account
+    with very many sessions stays split.
     """
     s = _sessions_once(t)
     u = t.travel_users.select("user_id", "home_country", "birthdate")
@@ -326,14 +327,15 @@ def _session_features(t: Tables) -> DataFrame:
     minutes = (F.unix_micros(F.col("session_end").cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 6e7
     label = F.when(booked(), F.lit(True)).when(abandoned(), F.lit(False))
     labelled = s.withColumn("booked", label)
-    habits = labelled.groupBy("user_id").agg(
+    labelled = labelled.withColumn("_day", start.cast("date"))
+    daily = labelled.where(F.col("_day").isNotNull()).groupBy("user_id", "_day").agg(
         F.count_if(F.col("booked").isNotNull()).alias("_known"), F.count_if(F.col("booked")).alias("_hits"))
-    own_known = F.col("booked").isNotNull().cast("int")
-    own_hit = F.coalesce(F.col("booked").cast("int"), F.lit(0))
-    others = F.col("_known") - own_known
-    habit = F.when(others > 0, (F.col("_hits") - own_hit) / others).otherwise(F.lit(0.5))
+    before = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    habits = daily.select("user_id", "_day", F.sum("_known").over(before).alias("_known"), F.sum("_hits").over(before).alias("_hits"))
+    known = F.coalesce("_known", F.lit(0))
+    habit = F.when(known > 0, F.col("_hits") / known).otherwise(F.lit(0.5))
     month = F.month(start)
-    return labelled.join(habits, "user_id").join(u, "user_id", "left").select(
+    return labelled.join(habits, ["user_id", "_day"], "left").join(u, "user_id", "left").select(
         "session_id", "user_id", "booked",
         F.col("page_clicks").cast("double").alias("clicks"),
         F.greatest(F.coalesce(minutes, F.lit(0.0)), F.lit(0.0)).alias("minutes"),
@@ -342,7 +344,7 @@ def _session_features(t: Tables) -> DataFrame:
         F.coalesce(F.dayofweek(start), F.lit(0)).cast("double").alias("weekday"),
         F.coalesce(F.months_between(start.cast("date"), F.col("birthdate")) / 12.0, F.lit(0.0)).alias("age"),
         habit.cast("double").alias("habit"),
-        F.log1p(others.cast("double")).alias("history"),
+        F.log1p(known.cast("double")).alias("history"),
         F.coalesce(F.col("home_country"), F.lit("unknown")).alias("home_country"),
     )
 
@@ -355,7 +357,7 @@ def booking_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each session ends in a booking.
 
     A logistic regression on clicks, session length, season and month, weekday, traveller age and
-    country, and the traveller's booking habit on other sessions is trained on sessions whose
+    country, and the traveller's booking habit on earlier days is trained on sessions whose
     outcome is known (booked or abandoned) and scores every session.
     Columns: session_id, user_id, booked (NULL when unknown), booking_probability.
     """

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.learning import propensity
 from quarry.plans import social, travel
@@ -113,9 +114,12 @@ def test_pagerank_against_power_iteration(spark, tables_root, con):
     assert all(abs(got[u] - score[index[u]]) <= 1e-3 * score[index[u]] for u in nodes)
 
 
-def test_booking_propensity_beats_chance_on_held_out_sessions(spark, sf001):
-    feats = _session_features(Tables(spark, sf001)).where("booked IS NOT NULL")
-    train, test = feats.randomSplit([0.8, 0.2], seed=11)
+def test_booking_propensity_beats_chance_on_later_sessions(spark, sf001):
+    t = Tables(spark, sf001)
+    started = t.travel_sessions.groupBy("session_id").agg(F.unix_micros(F.min("session_start").cast("timestamp")).cast("double").alias("started"))
+    feats = _session_features(t).where("booked IS NOT NULL").join(started.where("started IS NOT NULL"), "session_id")
+    cut = feats.approxQuantile("started", [0.8], 0.01)[0]
+    train, test = feats.where(F.col("started") < cut), feats.where(F.col("started") >= cut)
     _, model = propensity(train, "booked", SESSION_NUMERIC, SESSION_CATEGORICAL)
     scored = model.transform(test.withColumn("_label", test["booked"].cast("double")))
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
