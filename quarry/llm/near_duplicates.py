@@ -3,7 +3,10 @@
 A document is the weighted set of its five-word shingles: count times inverse document frequency.
 Improved consistent weighted sampling draws shingles so that two documents agree on a draw with the
 probability of their weighted Jaccard similarity. Bands of draws bring likely partners into one
-bucket, exact weighted similarity of the texts confirms links, and linked texts form a class.
+bucket, exact similarity of the texts confirms links, and linked texts form a class.
+
+A text that is copied often makes its own shingles common. So common shingles weigh only a little
+less than rare ones, and a link also holds if the similarity reaches the threshold without weights.
 
 Equal texts are collapsed before anything is compared. In a bucket, all texts are first compared with
 the most central one; only texts that are not yet in one class go on, so a group of thousands of near
@@ -28,10 +31,13 @@ from quarry.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Two texts at the threshold share one of 10 bands of 3 draws with probability 0.9992.
+# Two texts at the threshold share one of 10 bands of 3 draws with probability 0.9992, or at least 0.9985
+# if only the similarity without weights reaches it.
 BANDS, DRAWS_PER_BAND = 10, 3
 # A shingle in under 1% of the documents has the full weight; more common ones weigh less.
 COMMON_SHARE = 0.01
+# Weight of a shingle that every document has; the full weight is 1.
+LEAST_WEIGHT = 0.9
 # A round compares this many times as many members of a bucket with the rest as the round before.
 GROWTH = 64
 # A text's profile has this many sums of shingle weights; so many members of a bucket are compared at once.
@@ -106,7 +112,9 @@ class ShingleWeights:
 
 
 def shingle_weights(docs: DataFrame, text: str, common_share: float = COMMON_SHARE) -> ShingleWeights:
-    """``ln(documents / documents with the shingle)``, with at most ``ln(1 / common_share)`` for rare shingles.
+    """Smoothed inverse document frequency: from ``LEAST_WEIGHT`` for a shingle in every document to 1 for rare ones.
+
+    Between them it grows with ``ln(documents / documents with the shingle)``, up to ``ln(1 / common_share)``.
 
     All documents are counted in blocks. A block reports the shingles in at least half of
     ``common_share`` of its documents, so a total is short by less than that share of all documents.
@@ -136,10 +144,9 @@ def shingle_weights(docs: DataFrame, text: str, common_share: float = COMMON_SHA
     found = docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     total = found.where("shingle = -1").select("n").scalar()
     rows = found.where((F.col("n") >= total * F.lit(common_share)) & (F.col("shingle") >= 0)).select(
-        "shingle", F.log(total / F.col("n")).alias("weight")
+        "shingle", (F.log(total / F.col("n")) / float(-np.log(common_share))).alias("rarity")
     ).collect()
-    # A shingle in every document still has a little weight, so that such texts can be compared.
-    return ShingleWeights([(r["shingle"], max(r["weight"], 0.01)) for r in rows], float(-np.log(common_share)))
+    return ShingleWeights([(r["shingle"], LEAST_WEIGHT + (1 - LEAST_WEIGHT) * r["rarity"]) for r in rows], 1.0)
 
 
 @lru_cache(maxsize=1)
@@ -193,21 +200,22 @@ def signatures(docs: DataFrame, id_col: str, text: str, weights: ShingleWeights)
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: ShingleWeights, threshold: float) -> DataFrame:
-    """The rows (``a``, ``b``) of ``pairs`` whose texts have a weighted Jaccard similarity of at least ``threshold``."""
+    """The rows (``a``, ``b``) of ``pairs`` whose texts have a Jaccard similarity of at least ``threshold``, weighted or not."""
     shared = texts.sparkSession.sparkContext.broadcast(weights)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text_a", _SLICE, 2048), "text_b", _SLICE, 2048):
             n = batch.num_rows
             row, hashes, counts = shingles(pa.concat_arrays([batch["text_a"], batch["text_b"]]))
-            weight = shared.value.of(hashes, counts)
-            total = np.bincount(row, weight, 2 * n)
             key = (row % n).astype(np.uint64) << np.uint64(52) | hashes
             order = np.argsort(key, kind="stable")
             both = np.flatnonzero(key[order][1:] == key[order][:-1])
-            least = np.minimum(weight[order[both]], weight[order[both + 1]])
-            common = np.bincount((row[order[both]] % n), least, n)
-            close = common >= threshold * (total[:n] + total[n:] - common) - 1e-9
+            close = np.zeros(n, bool)
+            for weight in (shared.value.of(hashes, counts), counts):
+                total = np.bincount(row, weight, 2 * n)
+                least = np.minimum(weight[order[both]], weight[order[both + 1]])
+                common = np.bincount((row[order[both]] % n), least, n)
+                close |= common >= threshold * (total[:n] + total[n:] - common) - 1e-9
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
     first = texts.select(F.col("digest").alias("a"), F.col("text").alias("text_a"))
@@ -266,7 +274,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     Returns ``id_col``, ``class_id`` (the smallest id in the class), ``links`` (confirmed links of the
     document's text to other texts) and ``text_id`` (MD5 of the text), one row per row of ``docs``. Texts are linked when the
-    weighted Jaccard similarity of their shingles is at least ``threshold``; classes are the connected
+    Jaccard similarity of their shingles, weighted or not, is at least ``threshold``; classes are the connected
     groups, and equal texts with a word are always in one class. A text without words, or null, has
     its own id as class. Rows that repeat an id with other texts are each classed by their own text.
 
@@ -290,6 +298,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     central = members.join(wanted, "digest").groupBy("band").agg(F.max_by("digest", F.struct("partners", "digest")).alias("a"))
     met = central.join(members, "band").select("a", F.col("digest").alias("b"))
     edges, groups, done, ahead = None, None, 0, 1
+    # What the weighted similarity is at least when the one without weights is at the threshold.
+    least = threshold / (threshold + (1 - threshold) / LEAST_WEIGHT)
     while True:
         pairs = met.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = similar_pairs(pairs, texts, weights, threshold)
@@ -302,7 +312,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
             break
         profiled = settle(left.join(profiles(texts.join(left.select("digest").distinct(), "digest"), weights), "digest"), "profiles")
         leaders = profiled.where((F.col("_rank") >= done) & (F.col("_rank") < done + ahead))
-        met = possible_pairs(leaders, profiled, threshold)
+        met = possible_pairs(leaders, profiled, least)
         done, ahead = done + ahead, ahead * GROWTH
 
     degree = edges.select(F.explode(F.array("a", "b")).alias("digest")).groupBy("digest").agg(F.count("*").alias("links"))

@@ -114,6 +114,22 @@ def test_near_duplicates_share_a_class(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_of_a_text_in_a_third_of_all_rows_share_a_class(spark):
+    pick = random.Random(5)
+    words = lambda n: [pick.choice(VOCABULARY) for _ in range(n)]
+    base = words(200)
+    texts = [base]
+    for i in range(149):
+        copy = base.copy()
+        for at in pick.sample(range(200), 1 + i % 4):
+            copy[at] = f"edit{i}"
+        texts.append(copy)
+    texts += [words(60) for _ in range(300)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(rows).collect()}
+    assert classes == {i: 0 if i < 150 else i for i in range(450)}
+
+
 def test_profiles_rule_out_no_link(spark):
     base, texts = sentence(80).split(), []
     for _ in range(60):
