@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -269,11 +269,17 @@ def possible_pairs(leaders: DataFrame, members: DataFrame, threshold: float) ->
     return pairs.mapInArrow(compare, "a binary, b binary")
 
 
+def wordless(text: str) -> Column:
+    """Whether a text is null or has nothing but ASCII white space."""
+    return ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicate documents that each document belongs to.
 
     Returns ``id_col``, ``class_id`` (the smallest id in the class), ``links`` (confirmed links of the
-    document's text to other texts) and ``text_id`` (MD5 of the text), one row per row of ``docs``. Texts are linked when the
+    document's text to other texts), ``text_id`` (MD5 of the text) and ``class_text`` (``text_id`` of one text that
+    stands for the class; null for a text without words), one row per row of ``docs``. Texts are linked when the
     Jaccard similarity of their shingles, weighted or not, is at least ``threshold``; classes are the connected
     groups, and equal texts with a word are always in one class. A text without words, or null, has
     its own id as class. Rows that repeat an id with other texts are each classed by their own text.
@@ -290,8 +296,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     members = settle(with_rank(banded.join(sizes, "band"), ["band"], [F.col("digest")]), "buckets")
 
     wanted = members.groupBy("digest").agg(F.sum("size").alias("partners"))
-    named = wanted.join(distinct.select("digest", "id"), "digest").select("digest", F.col("id").alias(id_col))
-    texts = docs.withColumn("digest", F.unhex(F.md5(text))).join(named, ["digest", id_col]).select("digest", F.col(text).alias("text"))
+    named = wanted.join(distinct.select("digest", "id"), "digest").select(F.col("digest").alias("_digest"), F.col("id").alias("_id"))
+    texts = docs.withColumn("digest", F.unhex(F.md5(text))).join(
+        named, (F.col("digest") == F.col("_digest")) & F.col(id_col).eqNullSafe(F.col("_id"))
+    ).select("digest", F.col(text).alias("text"))
     texts = settle(texts.dropDuplicates(["digest"]), "texts")
 
     # First the text with the most partners in its buckets: near copies are closest to their original.
@@ -320,27 +328,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         "component", F.coalesce("component", "digest")
     )
     classes = by_text.groupBy("component").agg(F.min("id").alias("class_id"))
-    by_text = by_text.join(classes, "component").select("digest", "class_id", F.coalesce("links", F.lit(0)).alias("links"))
+    by_text = by_text.join(classes, "component").select(
+        "digest", "class_id", F.coalesce("links", F.lit(0)).alias("links"), F.col("component").alias("class_text")
+    )
     classed = signed.select("digest", F.col("id").alias(id_col)).join(by_text, "digest").select(
-        id_col, "class_id", "links", F.col("digest").alias("text_id")
+        id_col, "class_id", "links", F.col("digest").alias("text_id"), "class_text"
     )
-    wordless = docs.where(~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-    return classed.unionByName(wordless.select(
-        id_col, F.col(id_col).alias("class_id"), F.lit(0).cast("long").alias("links"), F.unhex(F.md5(text)).alias("text_id")
+    return classed.unionByName(docs.where(wordless(text)).select(
+        id_col, F.col(id_col).alias("class_id"), F.lit(0).cast("long").alias("links"), F.unhex(F.md5(text)).alias("text_id"),
+        F.lit(None).cast("binary").alias("class_text"),
     ))
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay when one document of each near-duplicate class is kept, the one with the smallest id."""
-    first = near_duplicates(docs, id_col, text).where(F.col(id_col) == F.col("class_id")).groupBy(
-        F.col("class_id").alias("_id")
-    ).agg(F.min("text_id").alias("_text_id"))
+    """The rows of ``docs`` that stay when one document of each near-duplicate class is kept, the one with the smallest id.
+
+    Documents without an id come last. Unrelated texts with one id, or without any, all stay. A text
+    without words stays once for each id.
+    """
+    first = near_duplicates(docs, id_col, text).where("class_text is not null").groupBy("class_text").agg(
+        F.min(F.struct(F.col(id_col).isNull().alias("_unnamed"), F.col(id_col).alias("_id"), F.col("text_id").alias("_text_id"))).alias("first")
+    ).select("first.*")
     kept = docs.withColumn("_own", F.unhex(F.md5(text))).join(
-        first, (F.col(id_col) == F.col("_id")) & F.col("_own").eqNullSafe(F.col("_text_id")), "left_semi"
+        first, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_text_id")), "left_semi"
     )
-    return kept.dropDuplicates([id_col]).drop("_own")
+    return kept.dropDuplicates([id_col, "_own"]).drop("_own").unionByName(docs.where(wordless(text)).dropDuplicates([id_col, text]))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_duplicates(read(spark, folder)).drop("text_id")
+    return near_duplicates(read(spark, folder)).drop("text_id", "class_text")

@@ -130,6 +130,15 @@ def test_near_copies_of_a_text_in_a_third_of_all_rows_share_a_class(spark):
     assert classes == {i: 0 if i < 150 else i for i in range(450)}
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    a, b, c, d = (sentence(100) for _ in range(4))
+    near = a.replace(a.split()[50], "changed", 1)
+    rows = [(None, a), (None, near), (None, b), (5, c), (5, d), (6, d), (None, None), (5, "")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = Counter((r.doc_id, a if r.text == near else r.text) for r in kept)
+    assert found == Counter([(None, a), (None, b), (5, c), (5, d), (None, None), (5, "")])
+
+
 def test_profiles_rule_out_no_link(spark):
     base, texts = sentence(80).split(), []
     for _ in range(60):
