@@ -2,7 +2,7 @@
 
 Each text is described by a few shares, transformed so that their spread is even. Within a language and
 source the minimum-covariance-determinant estimate finds the centre and covariance of the most compact
-three quarters of the documents, which junk can't shift. Concentration steps start from medians and
+half of the documents, which junk can't shift while it is the smaller part. Concentration steps start from medians and
 lower the determinant by refitting to the closest documents. Documents far away by Mahalanobis
 distance are rejected. Every step is an aggregate over all documents; only one row of estimates per
 language and source is inverted outside Spark's expressions.
@@ -30,7 +30,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 FEATURES = ["word_length", "symbols", "dup_lines", "repeats", "upper"]
 # Spread below which differences of a feature don't matter.
 LEAST_SPREAD = [0.05, 0.03, 0.08, 0.08, 0.05]
-CORE_SHARE = 0.75
+# Just over half: a larger core takes in junk that makes up more than the rest.
+CORE_SHARE = 0.51
 STEPS = 6
 # Sources with fewer documents of a language are judged together.
 LEAST_GROUP = 100

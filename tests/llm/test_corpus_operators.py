@@ -231,6 +231,14 @@ def test_quality_counts_and_outliers(spark, nothing):
     assert quality.judge(nothing).count() == 0
 
 
+def test_junk_in_a_third_of_a_source_is_rejected(spark):
+    # The junk is made up: one text with symbols in every word, copied many times.
+    junk = " ".join(w + "###" for w in sentence(80).split())
+    rows = [(i, junk if i % 3 == 0 else sentence(80), "en", "a", 1) for i in range(600)]
+    found = quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(0, 600, 3))
+
+
 def test_language_field_on_held_out_texts(spark, nothing):
     # Two invented languages with their own syllables.
     syllables = {"xa": ["ka", "to", "mi", "ru"], "xb": ["sche", "lung", "bro", "fen"]}
