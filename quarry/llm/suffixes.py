@@ -5,7 +5,8 @@ have equal anchors, so all places of a string meet in the shard of their anchor.
 with one anchor travel as one context. Equal contexts are collapsed first; where an anchor has
 different contexts, those that agree far enough around the anchor to share a string are kept; the
 shard sorts their suffixes, and a run of suffixes with a common prefix of 50 bytes shows the documents
-that share a string.
+that share a string. An anchor with very many contexts is sorted in several parts, whose distinct
+strings are then merged.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ ANCHOR = 24
 # A shared string has 26 more bytes than its anchor. However they lie around it, at least one of these
 # (left, right) stretches is part of the string.
 AROUND = [(18, 0), (9, 9), (0, 18)]
-# Distinct contexts that one shard sorts, on average.
+# Distinct contexts that one shard sorts, on average. An anchor with more of them is dealt to several parts.
 SHARD_CONTEXTS = 4_000
 
 
@@ -158,8 +159,8 @@ def common_prefixes(s: np.ndarray, order: np.ndarray) -> np.ndarray:
     return found[compared] - (at - compared)
 
 
-def earlier_strings(contexts: list[bytes], docs: list, length: int = LENGTH) -> list[np.ndarray]:
-    """For each context, the starts of its strings of ``length`` bytes that a context of a smaller document holds."""
+def equal_strings(contexts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of ``length`` bytes in order: number of the context, start in it, and a number that equal strings share."""
     sizes = np.array([len(c) + 1 for c in contexts])
     ends = np.cumsum(sizes)
     s = np.frombuffer(b"\0".join(contexts) + b"\0\0", np.uint8).astype(np.int64) + 2
@@ -169,11 +170,50 @@ def earlier_strings(contexts: list[bytes], docs: list, length: int = LENGTH) ->
     owner = np.repeat(np.arange(len(contexts)), sizes)
     inside = (order < len(owner)) & (order + length < np.append(ends[owner], 0)[order])
     start, run = order[inside], run[inside]
-    doc = np.unique(np.array(docs), return_inverse=True)[1][owner[start]]
-    least = np.full(len(s) + 1, len(contexts))
+    return owner[start], start - (ends - sizes)[owner[start]], run
+
+
+def earlier_strings(contexts: list[bytes], docs: list, length: int = LENGTH) -> list[np.ndarray]:
+    """For each context, the starts of its strings of ``length`` bytes that a context of a smaller document holds."""
+    owner, start, run = equal_strings(contexts, length)
+    doc = np.unique(np.array(docs), return_inverse=True)[1][owner]
+    least = np.full(run.max(initial=0) + 1, len(contexts))
     np.minimum.at(least, run, doc)
-    start = np.sort(start[doc > least[run]])
-    return np.split(start - (ends - sizes)[owner[start]], np.searchsorted(start, ends[:-1]))
+    gone = np.flatnonzero(doc > least[run])
+    gone = gone[np.lexsort((start[gone], owner[gone]))]
+    return np.split(start[gone], np.searchsorted(owner[gone], np.arange(1, len(contexts))))
+
+
+def in_parts(contexts: DataFrame, most: int) -> DataFrame:
+    """The contexts of anchors that have more than ``most``, with a ``part`` of about ``most`` contexts at the largest."""
+    large = contexts.groupBy("anchor").count().where(F.col("count") > most)
+    parts = large.select("anchor", F.ceil(F.col("count") / most).alias("parts"))
+    return contexts.join(parts, "anchor").withColumn("part", F.pmod("context", "parts")).drop("parts")
+
+
+def merged_strings(parts: DataFrame) -> DataFrame:
+    """``anchor``, ``context`` and ``starts`` like those of ``earlier_strings``, for anchors whose contexts are in parts.
+
+    Each part gives its distinct strings with their smallest document; the smallest over all parts decides.
+    """
+    doc = T.ArrayType(parts.schema["doc"].dataType)
+    schema = T.StructType([T.StructField("string", T.BinaryType()), T.StructField("least", doc.elementType), T.StructField("anchor", T.LongType())])
+    schema = schema.add("context", T.ArrayType(T.LongType())).add("doc", doc).add("start", T.ArrayType(T.LongType()))
+
+    def sort(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = rows["bytes"].map(bytes).tolist()
+        owner, start, run = equal_strings(texts)
+        first = np.flatnonzero(np.diff(run, prepend=-1))
+        contexts, docs = (np.split(rows[c].to_numpy()[owner], first[1:]) for c in ("context", "doc"))
+        return pd.DataFrame({
+            "string": [texts[i][at : at + LENGTH] for i, at in zip(owner[first], start[first])], "least": [d.min() for d in docs],
+            "anchor": rows["anchor"].iloc[0], "context": contexts, "doc": docs, "start": np.split(start, first[1:]),
+        })
+
+    strings = settle(parts.groupBy("anchor", "part").applyInPandas(sort, schema), "strings")
+    least = strings.groupBy("string").agg(F.min("least").alias("low"))
+    places = strings.join(least, "string").select("anchor", "low", F.explode(F.arrays_zip("context", "doc", "start")).alias("at"))
+    return places.where("at.doc > low").groupBy("anchor", F.col("at.context").alias("context")).agg(F.collect_list("at.start").alias("starts"))
 
 
 def anchored(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -257,13 +297,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     several = several.join(texts, ["doc", "own"]).select("anchor", "context", "doc", F.col("before").cast("int").alias("before"), cut)
     sortable = settle(can_share(settle(several, "several-contexts")).drop("before"), "sortable-contexts")
     shards = 1 + sortable.count() // SHARD_CONTEXTS
-    shard = sortable.withColumn("shard", F.pmod("anchor", F.lit(shards)))
+    parts = settle(in_parts(sortable, SHARD_CONTEXTS), "parts")
+    shard = sortable.join(parts.select("anchor").distinct(), "anchor", "left_anti").withColumn("shard", F.pmod("anchor", F.lit(shards)))
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         starts = earlier_strings(rows["bytes"].map(bytes).tolist(), rows["doc"].tolist())
         return rows[["anchor", "context"]].assign(starts=starts)
 
-    sorted_out = shard.groupBy("shard").applyInPandas(sort, "anchor long, context long, starts array<long>")
+    sorted_out = shard.groupBy("shard").applyInPandas(sort, "anchor long, context long, starts array<long>").unionByName(merged_strings(parts))
     first_doc = contexts.select("anchor", "context", F.col("doc").alias("from_doc")).join(sorted_out, ["anchor", "context"], "left")
     whole = F.array(F.struct(F.col("first").alias("a"), (F.col("first") + F.col("count") + LENGTH - 1).alias("b")))
     single = F.transform(F.coalesce("starts", F.array().cast("array<long>")), lambda x: F.struct(

@@ -157,9 +157,9 @@ def test_profiles_rule_out_no_link(spark):
     assert links and links <= possible and len(possible) < every.count()
 
 
-def test_repeated_bytes_equal_brute_force(docs, nothing):
+def without_repeated_bytes(texts):
     first = {}
-    rows = sorted(((i, (t or "").encode()) for i, t, *_ in ROWS), key=lambda r: r[0])
+    rows = sorted(((i, (t or "").encode()) for i, t in texts), key=lambda r: r[0])
     for i, data in rows:
         for p in range(len(data) - 49):
             first.setdefault(data[p : p + 50], i)
@@ -170,11 +170,26 @@ def test_repeated_bytes_equal_brute_force(docs, nothing):
             if first[data[p : p + 50]] < i:
                 gone[p : p + 50] = b"\1" * 50
         want.append((i, sum(gone), hashlib.sha256(bytes(b for b, g in zip(data, gone) if not g)).hexdigest()))
+    return sorted(want)
+
+
+def test_repeated_bytes_equal_brute_force(docs, nothing):
     found = suffixes.remove_repeats(docs).select("doc_id", "n_removed", F.sha2("kept", 256)).collect()
-    assert sorted(map(tuple, found)) == sorted(want)
+    assert sorted(map(tuple, found)) == without_repeated_bytes((i, t) for i, t, *_ in ROWS)
     assert suffixes.remove_repeats(nothing).count() == 0
 
 
+def test_a_phrase_between_many_neighbours_is_sorted_in_parts(spark, monkeypatch):
+    phrase = sentence(20)[:60]
+    texts = [(i, f"{sentence(12)} {phrase} {sentence(12)}") for i in range(90)]
+    contexts = spark.createDataFrame([(7, i) for i in range(200)] + [(8, 1)], "anchor long, context long")
+    parts = [r["count"] for r in suffixes.in_parts(contexts, 20).groupBy("anchor", "part").count().collect()]
+    assert sum(parts) == 200 and max(parts) < 60
+    monkeypatch.setattr(suffixes, "SHARD_CONTEXTS", 20)
+    found = suffixes.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted(map(tuple, found.select("doc_id", "n_removed", F.sha2("kept", 256)).collect())) == without_repeated_bytes(texts)
+
+
 def test_suffix_array_sorts_suffixes():
     for n in [0, 1, 2, *(rng.randint(3, 600) for _ in range(100))]:
         s = [rng.randint(1, 3) for _ in range(n)] + [0]
