@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import split_hot_keys
 from quarry.session import cut_lineage
 
 
@@ -196,3 +197,26 @@ def mutual_pairs(edges: DataFrame, a: str, b: str) -> DataFrame:
     return keyed.groupBy("low", "high").agg(F.countDistinct("_up").alias("_dirs")).where(
         F.col("_dirs") == 2
     ).select("low", "high")
+
+
+def suggest_by_shared(edges: DataFrame, src: str, dst: str, k: int = 3, part_rows: int = 50_000) -> DataFrame:
+    """For every ``src`` node, the ``k`` nodes that most of its direct successors also point to.
+
+    This counts all paths of two steps exactly. A middle node with many edges on both sides lies on
+    their product of paths, so its incoming edges are dealt to as many tasks as ``part_rows`` paths
+    each require. The edges a node already has join the same count as marked rows, which leaves
+    them out without another join. Ties go to the smaller node; a node never suggests itself and
+    nodes without candidates are absent. Columns: ``node``, ``rank``, ``suggested``, ``shared``.
+    """
+    e = _cut(clean_edges(edges, src, dst).select(F.col(src).alias("node"), F.col(dst).alias("via")))
+    onward = e.select(F.col("node").alias("via"), F.col("via").alias("suggested"))
+    fans, follows = e.groupBy("via").agg(F.count("*").alias("_in")), onward.groupBy("via").agg(F.count("*").alias("_out"))
+    paths = _cut(fans.join(follows, "via").select("via", (F.col("_in") * F.col("_out")).alias("rows")))
+    first, second = split_hot_keys(e, onward, "via", paths, part_rows)
+    steps = first.join(second, ["via", "_piece"]).where("node <> suggested").select("node", "suggested", F.lit(False).alias("known"))
+    known = e.select("node", F.col("via").alias("suggested"), F.lit(True).alias("known"))
+    shared = steps.unionByName(known).groupBy("node", "suggested").agg(
+        F.count_if(~F.col("known")).alias("shared"), F.bool_or("known").alias("known"))
+    best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("shared"), "suggested"))
+    return shared.where("not known").withColumn("rank", best).where(F.col("rank") <= k).select(
+        "node", "rank", "suggested", "shared")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.expressions import line_value
+from quarry.session import input_key, job_folder
 from quarry.sources.tables import Tables
 
 
@@ -42,3 +43,8 @@ def order_lines(t: Tables) -> DataFrame:
     return t.shop_orders.join(t.shop_parts.select("part_id", F.col("name").alias("part_name"), "price"), "part_id").select(
         "order_id", "customer_id", "part_id", "part_name", "quantity", line_value().alias("value")
     )
+
+
+def table_folder(spark: SparkSession, root: str, name: str, out: str | None) -> str:
+    """Where a job keeps the table ``name``: ``out``, or a folder of its own per input folder."""
+    return out.rstrip("/") if out else job_folder(spark, "tables", name, input_key(root))

@@ -12,10 +12,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.expressions import line_value, month_index, ratio3
 from quarry.operators.commerce import basket_filter, commission, pair_counts, split_spend, unmatched_spend
+from quarry.operators.forecast import monthly_forecast
 from quarry.operators.ranking import head_to_head, league_table, most_frequent, personal_best, side_entries, match_points
 from quarry.operators.timeseries import calendar_rolling_sum, rolling_month_sum, weekday_totals
-from quarry.plans.common import installed_lines, order_lines
+from quarry.plans.common import installed_lines, order_lines, table_folder
+from quarry.session import cut_lineage
+from quarry.sources.published import publish
 from quarry.sources.tables import Tables
 
 DERBY_SIDES = (("installer_one_id", "installer_one_time"), ("installer_two_id", "installer_two_time"))
@@ -516,3 +520,135 @@ SELECT installer_id, month, count(*) AS installs, avg(lead) AS avg_lead_days,
        count(*) FILTER (WHERE lead > 30) AS late_installs
 FROM p GROUP BY installer_id, month
 """
+
+
+def installer_rework_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often each installer's work had to be installed again.
+
+    An install is reworked when its order has an install with a later date, whoever did it, an
+    unknown installer included. Equal install rows count once and those without a date not at all.
+    Comparing each date with the order's latest one answers this without pairing installs.
+    Columns: installer_id, installs, reworked, rework_rate.
+    """
+    installs = Tables(spark, root).shop_installs.where(F.col("install_date").isNotNull()).distinct()
+    latest = F.max("install_date").over(Window.partitionBy("order_id"))
+    judged = installs.withColumn("_reworked", F.col("install_date") < latest).where(F.col("installer_id").isNotNull())
+    per = judged.groupBy("installer_id").agg(F.count("*").alias("installs"), F.count_if("_reworked").alias("reworked"))
+    return per.withColumn("rework_rate", ratio3("reworked", "installs"))
+
+
+INSTALLER_REWORK_RATE_SQL = """
+WITH i AS (SELECT DISTINCT * FROM shop_installs WHERE install_date IS NOT NULL),
+c AS (
+  SELECT installer_id, count(*) AS installs,
+         count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM i later WHERE later.order_id = i.order_id AND later.install_date > i.install_date)) AS reworked
+  FROM i WHERE installer_id IS NOT NULL GROUP BY installer_id
+)
+SELECT *, CAST(((2000 * reworked + installs) // (2 * installs)) / 1000.0 AS DECIMAL(18,3)) AS rework_rate FROM c
+"""
+
+
+def shop_order_facts(spark: SparkSession, root: str, out: str | None = None, buckets: int | None = None) -> DataFrame:
+    """The order table that shop reports read: one row per order with its part, value and install state.
+
+    Every order is kept, also without a customer, a quantity or a part in the catalogue. ``value``
+    is price times quantity. ``installed`` says whether any install names the order, and
+    ``first_install_date`` is the earliest known date of one.
+
+    Orders and installs are reduced to one row per order by a single aggregate over both, so
+    repeats on either side never multiply and only one shuffle is needed. The table is laid out in
+    ``buckets`` by order id (by default as many as the session has shuffle partitions): joins and
+    aggregates on ``order_id`` over it need no shuffle. A rerun puts a new version in place of the
+    old one, which stays readable until the new one is complete.
+    """
+    t = Tables(spark, root)
+    parts = t.shop_parts.select("part_id", F.col("name").alias("part_name"), "price")
+    orders = t.shop_orders.join(parts, "part_id", "left").select(
+        "order_id", "customer_id", "part_id", "part_name", "quantity", line_value().cast("decimal(38,2)").alias("value"),
+        "ordered_at", F.lit(True).alias("_ordered"))
+    installs = t.shop_installs.select("order_id", "install_date", F.lit(True).alias("_installed"))
+    kept = ["customer_id", "part_id", "part_name", "quantity", "value", "ordered_at"]
+    facts = orders.unionByName(installs, allowMissingColumns=True).groupBy("order_id").agg(
+        *(F.first(c, ignorenulls=True).alias(c) for c in kept),
+        F.coalesce(F.bool_or("_installed"), F.lit(False)).alias("installed"),
+        F.min("install_date").alias("first_install_date"),
+        F.bool_or("_ordered").alias("_ordered"))
+    shuffles = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    facts = facts.where("_ordered").drop("_ordered")
+    if buckets and buckets != shuffles:
+        facts = facts.repartition(buckets, "order_id")
+    return publish(facts, table_folder(spark, root, "shop_order_facts", out), buckets or shuffles, "order_id")
+
+
+SHOP_ORDER_FACTS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+i AS (SELECT order_id, min(install_date) AS first_install_date FROM shop_installs GROUP BY order_id)
+SELECT o.order_id, o.customer_id, o.part_id, p.name AS part_name, o.quantity,
+       CAST(p.price * o.quantity AS DECIMAL(38,2)) AS value, o.ordered_at,
+       i.order_id IS NOT NULL AS installed, i.first_install_date
+FROM o LEFT JOIN shop_parts p ON p.part_id = o.part_id LEFT JOIN i ON i.order_id = o.order_id
+"""
+
+
+def part_demand_forecast(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Units of every catalogue part expected next month, and a forecast of the last month to judge it by.
+
+    The last month is that of the latest order. Its forecast rests on earlier orders only, so
+    ``units_actual`` beside it shows how far off the method was; the next month's forecast uses the
+    last month too and has no actual value yet. An order delivered twice counts once, an unknown
+    quantity adds nothing, and parts without orders get 0. Without any order there is no last month
+    and the result is empty. The forecasts are written as a table, which a rerun replaces.
+    Columns: part_id, month, units_actual, units_forecast.
+    """
+    t = Tables(spark, root)
+    orders = t.shop_orders.groupBy("order_id").agg(
+        F.first("part_id").alias("part_id"), F.first("quantity").alias("quantity"), F.first("ordered_at").alias("ordered_at"))
+    units = cut_lineage(orders.groupBy("part_id", month_index("ordered_at").alias("month")).agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")))
+    last = units.agg(F.max("month")).first()[0]
+    parts = t.shop_parts.select("part_id")
+
+    def forecast(month: int) -> DataFrame:
+        actual = F.coalesce("units", F.lit(0)) if month == last else F.lit(None)
+        return (
+            parts.join(monthly_forecast(units, "part_id", month), "part_id", "left")
+            .join(units.where(F.col("month") == month).select("part_id", "units"), "part_id", "left")
+            .select("part_id", F.make_date(F.lit(month // 12), F.lit(month % 12 + 1), F.lit(1)).alias("month"),
+                    actual.cast("long").alias("units_actual"), F.coalesce("units_forecast", F.lit(0.0)).alias("units_forecast"))
+        )
+
+    found = forecast(last).unionByName(forecast(last + 1)) if last is not None else spark.createDataFrame(
+        [], "part_id long, month date, units_actual long, units_forecast double")
+    return publish(found, table_folder(spark, root, "part_demand_forecast", out))
+
+
+def email_domain_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and their order value per e-mail domain, to target campaigns.
+
+    The domain is what follows the last ``@``, without surrounding spaces and in lower case.
+    Customers without one share the row whose domain is NULL. Orders are summed per customer before
+    they meet the customers; copies of an order count once.
+    Columns: email_domain, customers, order_value.
+    """
+    t = Tables(spark, root)
+    orders = t.shop_orders.where(F.col("customer_id").isNotNull()).groupBy("order_id").agg(
+        *(F.first(c).alias(c) for c in ("customer_id", "part_id", "quantity")))
+    spent = orders.join(t.shop_parts.select("part_id", "price"), "part_id").groupBy("customer_id").agg(
+        F.sum(line_value()).alias("_value"))
+    # Without an "@", substring_index gives the whole text.
+    domain = F.when(F.col("email").contains("@"), F.lower(F.trim(F.substring_index("email", "@", -1))))
+    return t.shop_customers.join(spent, "customer_id", "left").groupBy(
+        F.when(domain != "", domain).alias("email_domain")
+    ).agg(F.count("*").alias("customers"), F.coalesce(F.sum("_value"), F.lit(0)).cast("decimal(38,2)").alias("order_value"))
+
+
+EMAIL_DOMAIN_CUSTOMERS_SQL = """
+WITH v AS (
+  SELECT o.customer_id, sum(p.price * o.quantity) AS v
+  FROM (SELECT DISTINCT * FROM shop_orders) o JOIN shop_parts p ON p.part_id = o.part_id GROUP BY o.customer_id
+)
+SELECT NULLIF(CASE WHEN c.email LIKE '%@%' THEN lower(trim(regexp_extract(c.email, '[^@]*$'))) END, '') AS email_domain,
+       count(*) AS customers, CAST(COALESCE(sum(v.v), 0) AS DECIMAL(38,2)) AS order_value
+FROM shop_customers c LEFT JOIN v ON v.customer_id = c.customer_id GROUP BY 1
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.expressions import abandoned, booked, ratio3, ratio3_thousandths, RATIO_TYPE
+from quarry.functions.expressions import abandoned, booked, month_index, month_start, ratio3, ratio3_thousandths, RATIO_TYPE
 from quarry.operators.ranking import dense_rank_histogram, largest_groups, rank_by_size
 from quarry.operators.segments import daily_outcomes, monthly_rate, seasonal_rate, stddev_bands
 from quarry.operators.learning import propensity, segments
@@ -452,3 +452,49 @@ g AS (
 )
 SELECT user_id, CAST(gap_days AS INTEGER) AS gap_days, count(*) AS returns FROM g WHERE gap_days IS NOT NULL GROUP BY 1, 2
 """
+
+
+def signup_cohort_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """How soon new travellers first book: per sign-up month, the share who have booked after each number of months.
+
+    A traveller's first booking is the earliest booked session on or after the sign-up date. The
+    months run from 0 to that of the latest session of anyone, with or without bookings in them.
+    Sessions are reduced to one row per traveller and day before they meet the sign-up dates, so an
+    account with very many sessions is small in the join.
+    Columns: signup_month, months_since, users, booked_users, booked_share.
+    """
+    t = Tables(spark, root)
+    users = t.travel_users.select("user_id", "sign_up_date", month_start("sign_up_date").alias("signup_month"))
+    booked_days = t.travel_sessions.where(booked()).select("user_id", F.col("session_start").cast("date").alias("_day")).distinct()
+    months = month_index("_day") - month_index("signup_month")
+    first = users.join(booked_days, "user_id").where(F.col("_day") >= F.col("sign_up_date")).groupBy("user_id", "signup_month").agg(
+        F.min(months).alias("months_since"))
+    latest = t.travel_sessions.select(F.max(month_index("session_start"))).scalar()
+    grid = users.groupBy("signup_month").agg(F.count("*").alias("users")).withColumn("_last", latest - month_index("signup_month")).where(
+        "_last >= 0").select("signup_month", "users", F.explode(F.sequence(F.lit(0).cast("long"), "_last")).alias("months_since"))
+    new = first.groupBy("signup_month", "months_since").agg(F.count("*").alias("_new"))
+    so_far = Window.partitionBy("signup_month").orderBy("months_since")
+    return grid.join(new, ["signup_month", "months_since"], "left").withColumn(
+        "booked_users", F.coalesce(F.sum("_new").over(so_far), F.lit(0))
+    ).select("signup_month", F.col("months_since").cast("int").alias("months_since"), "users", "booked_users",
+             ratio3("booked_users", "users").alias("booked_share"))
+
+
+SIGNUP_COHORT_BOOKINGS_SQL = """
+WITH u AS (SELECT user_id, sign_up_date, CAST(date_trunc('month', sign_up_date) AS DATE) AS signup_month FROM travel_users),
+f AS (
+  SELECT u.user_id, min(CAST(s.session_start AS DATE)) AS first_day
+  FROM u JOIN travel_sessions s ON s.user_id = u.user_id
+  WHERE (s.hotel_booked OR s.flight_booked) AND CAST(s.session_start AS DATE) >= u.sign_up_date GROUP BY u.user_id
+), g AS (
+  SELECT c.signup_month, CAST(m AS INTEGER) AS months_since, c.users
+  FROM (SELECT signup_month, count(*) AS users FROM u GROUP BY 1) c, (SELECT max(session_start) AS hi FROM travel_sessions) h,
+       generate_series(0, date_diff('month', c.signup_month, CAST(h.hi AS DATE))) s(m)
+), b AS (
+  SELECT g.signup_month, g.months_since, g.users,
+         (SELECT count(*) FROM u JOIN f ON f.user_id = u.user_id
+          WHERE u.signup_month = g.signup_month AND date_diff('month', u.signup_month, f.first_day) <= g.months_since) AS booked_users
+  FROM g
+)
+SELECT *, CAST(((2000 * booked_users + users) // (2 * users)) / 1000.0 AS DECIMAL(18,3)) AS booked_share FROM b
+"""

@@ -189,6 +189,25 @@ def stream_part_monthly_value(spark: SparkSession, root: str, out: str | None =
     return maintain(spark, "stream_part_monthly_value", root, agg, out=out, trigger=trigger)
 
 
+def stream_order_install_match(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
+                               max_files_per_trigger: int | None = None):
+    """Match orders with their installs while both keep arriving, whichever comes first.
+
+    Both sides are kept in the state store by order id, without a time limit: an install can follow
+    its order, or its order file, by any time. Only the columns of the result are kept. Repeated
+    deliveries of an order and equal install rows are dropped before they meet, so a match is made
+    once, and the table's commit log writes it once, also after a stop and restart.
+    ``wait_days`` counts from the order's calendar date and is negative for an earlier install.
+    Columns: order_id, installer_id, install_date, ordered_at, wait_days.
+    """
+    orders = stream_table(spark, root, "shop_orders", max_files_per_trigger).select("order_id", "ordered_at")
+    installs = stream_table(spark, root, "shop_installs", max_files_per_trigger)
+    matches = installs.dropDuplicates().join(orders.dropDuplicates(["order_id"]), "order_id").select(
+        "order_id", "installer_id", "install_date", "ordered_at",
+        F.datediff("install_date", F.col("ordered_at").cast("date")).alias("wait_days"))
+    return maintain(spark, "stream_order_install_match", root, matches, mode="append", out=out, trigger=trigger)
+
+
 # Reference SQL for DuckDB: once the whole table has streamed through, each result equals these.
 STREAM_CHAR_LIMIT_COUNT_SQL = """
 SELECT count(*) FILTER (WHERE length(content) = 25) AS char_limit_posts FROM social_posts
@@ -232,3 +251,8 @@ SELECT p.part_id, CAST(date_trunc('month', s.install_date) AS DATE) AS month, co
 FROM shop_installs s JOIN shop_orders o ON s.order_id = o.order_id JOIN shop_parts p ON o.part_id = p.part_id
 WHERE s.install_date IS NOT NULL GROUP BY 1, 2
 """
+
+STREAM_ORDER_INSTALL_MATCH_SQL = """
+SELECT i.order_id, i.installer_id, i.install_date, o.ordered_at, i.install_date - CAST(o.ordered_at AS DATE) AS wait_days
+FROM (SELECT DISTINCT * FROM shop_installs) i JOIN (SELECT DISTINCT * FROM shop_orders) o ON o.order_id = i.order_id
+"""

@@ -280,3 +280,55 @@ def test_installer_derby_form_rolls_over_five_matches(spark, base):
                   if r.installer_id == 1)
     assert [r[1] for r in rows] == ["win", "loss", "draw", "win", "no_result", "win"]
     assert [round(r[2], 6) for r in rows] == [1.0, 0.5, round(1 / 3, 6), 0.5, 0.4, 0.4]
+
+
+def test_rework_looks_for_a_later_date_of_the_same_order(spark, base):
+    a, b, c = day(1), day(2), day(3)
+    root = write_tables(spark, base, shop_installs=[
+        (1, 1, a), (1, 1, a), (1, 2, a),       # a repeat, and two installers on one day: nothing later
+        (2, 1, a), (2, 2, b), (2, 1, c),       # installed three times
+        (3, 1, a), (3, None, b),               # redone by an unknown installer
+        (4, 3, None), (4, 3, a), (5, 4, None),
+    ])
+    got = {tuple(r) for r in shop.installer_rework_rate(spark, root).collect()}
+    assert got == {(1, 4, 2, Decimal("0.500")), (2, 2, 1, Decimal("0.500")), (3, 1, 0, Decimal("0.000"))}
+
+
+def test_cohorts_count_first_bookings_since_sign_up(spark, base):
+    jan, feb = dt.date(2023, 1, 20), dt.date(2023, 2, 1)
+    user = lambda i, d: (i, "x", "y", None, d)
+    root = write_tables(
+        spark, base, travel_users=[user(1, jan), user(2, jan), user(3, jan), user(4, feb), user(5, dt.date(2023, 6, 1))],
+        travel_sessions=_sessions([
+            ("a", 1, dt.datetime(2023, 1, 5), True, False, False),     # before the sign-up
+            ("b", 1, dt.datetime(2023, 3, 1), True, False, True), ("b", 1, dt.datetime(2023, 3, 1), True, False, True),
+            ("c", 2, dt.datetime(2023, 1, 20, 23), None, True, False),  # on the day itself
+            ("d", 3, None, True, True, False), ("e", 4, dt.datetime(2023, 4, 30), False, False, False),
+        ]))
+    got = sorted(tuple(r) for r in travel.signup_cohort_bookings(spark, root).collect())
+    first, second = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
+    assert got == [(first, m, 3, n, Decimal(s)) for m, n, s in [(0, 1, "0.333"), (1, 1, "0.333"), (2, 2, "0.667"), (3, 2, "0.667")]] + [
+        (second, m, 1, 0, Decimal("0.000")) for m in range(3)]
+
+
+def test_words_compare_with_the_calendar_month_before(spark, base):
+    d = lambda month: dt.date(2023, month, 15)
+    root = write_tables(spark, base, social_posts=[
+        (1, 1, d(1), "Calm calm\tsea"), (2, 1, d(1), ""), (3, 1, d(1), None),
+        (4, 1, d(2), "sea\r\nCALM! "), (5, 1, d(4), "calm"), (6, 1, d(5), " "), (7, 1, d(6), "calm"),
+    ])
+    got = sorted(tuple(r) for r in social.monthly_feeling_words(spark, root).collect())
+    m = lambda month: dt.date(2023, month, 1)
+    assert got == [
+        (m(1), "calm", 1, 0.5, None), (m(1), "sea", 1, 0.5, None), (m(2), "calm!", 1, 1.0, 0.0), (m(2), "sea", 1, 1.0, 0.5),
+        (m(4), "calm", 1, 1.0, None), (m(6), "calm", 1, 1.0, 0.0),
+    ]
+
+
+def test_email_domains_follow_the_last_at_sign(spark, base):
+    mails = ["a@X.org", "b@x.org ", "odd@name@x.org", None, "no sign", "nothing@ ", "c@y.org"]
+    root = write_tables(
+        spark, base, shop_customers=[(i, "n", mail, D0) for i, mail in enumerate(mails)], shop_parts=[(1, "P", "b", money("2.00"))],
+        shop_orders=_orders((1, 0, 1, 2), (1, 0, 1, 2), (2, 1, 1, 1), (3, 3, 1, 5), (4, 6, 9, 1), (5, None, 1, 1), (6, 77, 1, 1)))
+    got = {tuple(r) for r in shop.email_domain_customers(spark, root).collect()}
+    assert got == {("x.org", 3, Decimal("6.00")), (None, 3, Decimal("10.00")), ("y.org", 1, Decimal("0.00"))}

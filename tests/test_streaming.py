@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -61,3 +63,28 @@ def test_resume_counts_no_row_twice(spark, sf001, tmp_path, job, batch, table):
             "order_id").distinct().count()
     elif batch is not None:
         assert first == sorted(map(tuple, batch(spark, sf001).collect()))
+
+
+def test_matches_come_once_whichever_side_arrives_first(spark, tmp_path):
+    src, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    noon = lambda day: dt.datetime(2023, 5, day, 12)
+
+    def deliver(table: str, number: int, rows: list[tuple]) -> None:
+        schema = jobs.SCHEMAS[table]
+        kinds = {"long": pa.int64(), "bigint": pa.int64(), "int": pa.int32(), "date": pa.date32(), "timestamp_ntz": pa.timestamp("us")}
+        os.makedirs(f"{src}/{table}.parquet", exist_ok=True)
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=pa.schema(
+            [(f.name, kinds[f.dataType.simpleString()]) for f in schema])), f"{src}/{table}.parquet/{number}.parquet")
+
+    def run() -> list[tuple]:
+        return sorted(jobs.stream_order_install_match(spark, src, out=out).collect(), key=str)
+
+    # An order before its install, and installs (one twice, one without a date) before their orders.
+    deliver("shop_orders", 0, [(1, 1, 1, 1, noon(3)), (1, 1, 1, 1, noon(3)), (9, 1, 1, 1, noon(3))])
+    deliver("shop_installs", 0, [(2, 7, dt.date(2023, 5, 1)), (2, 7, dt.date(2023, 5, 1)), (2, None, None), (8, 7, None)])
+    assert run() == []
+    deliver("shop_installs", 1, [(1, 7, dt.date(2023, 5, 3)), (2, 7, dt.date(2023, 5, 1))])
+    assert run() == [(1, 7, dt.date(2023, 5, 3), noon(3), 0)]
+    deliver("shop_orders", 1, [(2, 1, 1, 1, noon(4)), (1, 1, 1, 1, noon(3))])
+    want = [(1, 7, dt.date(2023, 5, 3), noon(3), 0), (2, 7, dt.date(2023, 5, 1), noon(4), -3), (2, None, None, noon(4), None)]
+    assert run() == want and run() == want
