@@ -25,6 +25,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
-from quarry.llm.common import read
-from quarry.llm.tokens import tokenizer_path, with_token_ids
+from quarry.llm.common import read, slices
+from quarry.llm.tokens import SLICE_BYTES, token_ids, tokenizer_path
 from quarry.session import job_folder
 
 END_ID = 0
@@ -73,33 +74,32 @@ def manifest(folder: str) -> dict:
 
 
 class TokenWriter(DataSourceArrowWriter):
-    def __init__(self, folder: str, dtype: str):
-        self.folder, self.dtype = folder, dtype
+    def __init__(self, folder: str, dtype: str, tokenizer: str | None, end_id: int | None):
+        self.folder, self.dtype, self.tokenizer, self.end_id = folder, dtype, tokenizer, end_id
 
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> Part | None:
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Part:
         store, path = open_folder(self.folder)
         number = TaskContext.get().partitionId()
         name = f"part-{number:06d}-{uuid.uuid4().hex}"
-        ids, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        ids, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
         store.create_dir(path)
         with store.open_output_stream(f"{path}/{name}.ids") as file:
-            for batch in iterator:
-                texts = batch["ids"].fill_null(b"")
+            for batch in slices(iterator, "text" if self.tokenizer else "ids", SLICE_BYTES):
+                found = token_ids(batch["text"], self.tokenizer, self.end_id) if self.tokenizer else batch["ids"].fill_null(b"")
+                tokens = np.frombuffer(b"".join(found.to_pylist()), "<u4")
+                if tokens.size and tokens.max() > np.iinfo(self.dtype).max:
+                    raise ValueError(f"token id {tokens.max()} does not fit {self.dtype}")
+                file.write(tokens.astype(self.dtype).tobytes())
                 ids.append(batch["doc_id"].fill_null(int(NO_ID)).to_numpy(zero_copy_only=False))
-                sizes.append(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) // 4)
-                for text in texts:
-                    tokens = np.frombuffer(text.as_buffer() or b"", "<u4")
-                    if tokens.size and tokens.max() > np.iinfo(self.dtype).max:
-                        raise ValueError(f"token id {tokens.max()} does not fit {self.dtype}")
-                    file.write(tokens.astype(self.dtype).tobytes())
-        ids, offsets = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+                sizes.append(pc.binary_length(found).to_numpy(zero_copy_only=False).astype(np.int64) // 4)
+        ids, offsets = np.concatenate(ids), np.cumsum(np.concatenate(sizes))
         with store.open_output_stream(f"{path}/{name}.docs") as file:
             file.write(np.concatenate([ids, offsets]).astype("<i8").tobytes())
         return Part(number, name, len(ids), int(offsets[-1]))
 
-    def commit(self, messages: list[Part | None]) -> None:
+    def commit(self, messages: list[Part]) -> None:
         parts, base = [], 0
-        for part in sorted((m for m in messages if m and m.documents), key=lambda m: m.number):
+        for part in sorted((m for m in messages if m.documents), key=lambda m: m.number):
             parts.append(asdict(part) | {"base": base})
             base += part.tokens
         store, path = open_folder(self.folder)
@@ -144,8 +144,10 @@ class TokenReader(DataSourceReader):
 class TokenFiles(DataSource):
     """Spark's way to the files: rows have ``doc_id``, ``start`` (tokens before the document), ``n_tokens`` and ``ids``.
 
-    Writing needs ``doc_id`` (long) and ``ids`` (packed as unsigned 32-bit integers) and keeps the
-    rows' order. The option ``dtype`` is ``<u2`` for vocabularies up to 65,536 ids, else ``<u4``.
+    Writing keeps the rows' order and needs ``doc_id`` (long) and ``ids`` (packed as unsigned 32-bit
+    integers). With the option ``tokenizer``, a tokenizer file, it takes ``text`` instead and the
+    writing tasks tokenize it, adding the option ``end_id`` to each. The option ``dtype`` is ``<u2``
+    for vocabularies up to 65,536 ids, else ``<u4``.
     """
 
     @classmethod
@@ -159,7 +161,8 @@ class TokenFiles(DataSource):
         return TokenReader(self.options["path"])
 
     def writer(self, schema: StructType, overwrite: bool) -> TokenWriter:
-        return TokenWriter(self.options["path"], self.options.get("dtype", "<u4"))
+        end_id = self.options.get("end_id")
+        return TokenWriter(self.options["path"], self.options.get("dtype", "<u4"), self.options.get("tokenizer"), int(end_id) if end_id else None)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int | None = END_ID, dtype: str = "<u2") -> DataFrame:
@@ -173,8 +176,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     spark = docs.sparkSession
     spark.dataSource.register(TokenFiles)
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    tokens = with_token_ids(ordered, tokenizer, end_id=end_id)
-    tokens.write.format("token_files").option("dtype", dtype).mode("append").save(folder)
+    options = {"dtype": dtype, "tokenizer": tokenizer} | ({} if end_id is None else {"end_id": end_id})
+    ordered.write.format("token_files").options(**options).mode("append").save(folder)
     return spark.read.format("token_files").load(folder)
 
 

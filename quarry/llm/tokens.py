@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 from quarry.llm.common import slices
 
 # Words whose ids one Python worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
+# Text that is tokenized at once; a longer text stands alone.
+SLICE_BYTES = 4 << 20
 # Unknown words that are tokenized as one text.
 WORDS_AT_ONCE = 100
 
@@ -102,6 +104,15 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
+def token_ids(texts: pa.Array, path: str, end_id: int | None = None) -> pa.BinaryArray:
+    """Ids of each text by the tokenizer file ``path``, packed as little-endian unsigned 32-bit integers.
+
+    A null text counts as empty. ``end_id`` is appended to every text when given.
+    """
+    tail = b"" if end_id is None else end_id.to_bytes(4, "little")
+    return pc.binary_join_element_wise(word_ids(path).encode(pc.fill_null(texts, "")), tail, b"")
+
+
 def with_token_ids(docs: DataFrame, path: str, text: str = "text", end_id: int | None = None) -> DataFrame:
     """Replace the column ``text`` by ``ids``: its token ids, packed as little-endian unsigned 32-bit integers.
 
@@ -111,12 +122,9 @@ def with_token_ids(docs: DataFrame, path: str, text: str = "text", end_id: int |
     """
     others = [c for c in docs.columns if c not in (text, "ids")]
     schema = T.StructType([docs.schema[c] for c in others] + [T.StructField("ids", T.BinaryType())])
-    tail = b"" if end_id is None else end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(path)
-        for batch in slices(batches, text, 4 << 20):
-            ids = pc.binary_join_element_wise(words.encode(pc.fill_null(batch[text], "")), tail, b"")
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), ids], [*others, "ids"])
+        for batch in slices(batches, text, SLICE_BYTES):
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), token_ids(batch[text], path, end_id)], [*others, "ids"])
 
     return docs.select(*others, text).mapInArrow(encode, schema)

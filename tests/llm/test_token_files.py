@@ -45,6 +45,11 @@ def test_files_hold_every_document_in_order(spark, tmp_path):
         assert row.ids == np.array(ids, "<u4").tobytes()
         start += len(ids)
 
+    # Rows that hold ids already are written as they are.
+    spark.createDataFrame(found).coalesce(1).orderBy("start").select("doc_id", "ids").write.format("token_files").mode("append").save(f"{out}-again")
+    again = spark.read.format("token_files").load(f"{out}-again").orderBy("start").collect()
+    assert again == found
+
     # The files as a training job sees them: one flat run of integers per part.
     about, (store, folder) = manifest(out), open_folder(out)
     parts = [load(store, f"{folder}/{p['name']}.ids", about["dtype"]) for p in about["parts"]]
