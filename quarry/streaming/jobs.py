@@ -5,9 +5,12 @@ streaming state store, and maintains a result table. Progress lives in a checkpo
 stopped job resumes from its saved offsets and state and counts no row twice. No watermark is set:
 the reports must cover every row however late it arrives, so state is kept for every key.
 
-Aggregating jobs write their complete current result with ``foreachBatch`` and overwrite, which is
-idempotent when a batch is replayed after a failure. The order de-duplication job appends to a
-Parquet file sink, whose commit log makes each micro-batch land exactly once.
+Aggregating jobs write only the keys that a micro-batch changed, to a folder of that batch, and
+readers take each key's newest row. Nothing written earlier is touched, so the result stays readable
+while a batch is written and after a crash there, and a batch replayed after a failure replaces only
+its own folder. The folders add up: a result read often can be copied to a plain table from time to
+time. Jobs whose rows never change append to a Parquet file sink, whose commit log makes each
+micro-batch land exactly once.
 
 ``trigger`` defaults to ``availableNow``: process everything present, then stop. Pass
 ``{"processingTime": "1 minute"}`` to run continuously; the call then returns the running query.
@@ -22,9 +25,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quarry.functions.expressions import abandoned, booked, line_value, month_start
-from quarry.session import input_key, job_folder
+from quarry.session import cut_lineage, input_key, job_folder
 from quarry.sources.schemas import SCHEMAS
 from quarry.sources.tables import Tables, table_path
 
@@ -55,35 +59,44 @@ def _folders(spark: SparkSession, job: str, root: str, out: str | None) -> tuple
     return f"{base}/result", f"{base}/checkpoint"
 
 
-def _run(df: DataFrame, mode: str, result: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    if mode == "append":
-        writer = writer.format("parquet").option("path", result)
+def _run(df: DataFrame, keys: list[str] | None, result: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint)
+    if keys is None:
+        writer = writer.outputMode("append").format("parquet").option("path", result)
     else:
-        writer = writer.foreachBatch(lambda batch, _id: batch.write.mode("overwrite").parquet(result))
+        writer = writer.outputMode("update").foreachBatch(
+            lambda batch, number: batch.write.mode("overwrite").parquet(f"{result}/batch={number}"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _finish(spark: SparkSession, query: StreamingQuery, result: str, trigger: dict | None, empty: DataFrame):
-    if trigger is not None and "availableNow" not in trigger:
-        return query
-    query.awaitTermination()
+def read_result(spark: SparkSession, result: str, schema: StructType, keys: list[str] | None) -> DataFrame:
+    """A job's current rows: the newest one per key, or all rows where they never change."""
     try:
-        return spark.read.parquet(result)
+        if keys is None:
+            return spark.read.parquet(result)
+        rows = spark.read.schema(StructType([*schema, StructField("batch", LongType())])).parquet(result)
     except AnalysisException as error:
         # A stream over an empty table commits no batch and leaves no result yet.
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return empty
+        return spark.createDataFrame([], schema)
+    values = [c for c in schema.names if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest"))
+    return newest.select(*(F.col(c) if c in keys else F.col(f"_newest.{c}").alias(c) for c in schema.names))
 
 
-def maintain(spark: SparkSession, job: str, root: str, stream: DataFrame, mode: str = "complete",
+def maintain(spark: SparkSession, job: str, root: str, stream: DataFrame, keys: list[str] | None,
              out: str | None = None, trigger: dict | None = None):
-    """Run ``stream`` into the job's result table and return that table (or the running query)."""
+    """Run ``stream`` into the job's result and return its current rows (or the running query).
+
+    ``keys`` are the columns an aggregate is grouped by; None stands for rows that never change.
+    """
     result, checkpoint = _folders(spark, job, root, out)
-    query = _run(stream, mode, result, checkpoint, trigger)
-    empty = spark.createDataFrame([], stream.schema)
-    return _finish(spark, query, result, trigger, empty)
+    query = _run(stream, keys, result, checkpoint, trigger)
+    if trigger is not None and "availableNow" not in trigger:
+        return query
+    query.awaitTermination()
+    return read_result(spark, result, stream.schema, keys)
 
 
 def stream_char_limit_count(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
@@ -91,7 +104,7 @@ def stream_char_limit_count(spark: SparkSession, root: str, out: str | None = No
     """Running count of posts exactly at the 25-character limit."""
     posts = stream_table(spark, root, "social_posts", max_files_per_trigger)
     agg = posts.agg(F.count_if(F.length("content") == CHAR_LIMIT).cast("long").alias("char_limit_posts"))
-    found = maintain(spark, "stream_char_limit_count", root, agg, out=out, trigger=trigger)
+    found = maintain(spark, "stream_char_limit_count", root, agg, [], out=out, trigger=trigger)
     # An empty table has a count as well: none.
     return found.agg(F.coalesce(F.max("char_limit_posts"), F.lit(0)).alias("char_limit_posts")) if isinstance(found, DataFrame) else found
 
@@ -101,7 +114,7 @@ def stream_daily_user_posts(spark: SparkSession, root: str, out: str | None = No
     """Posts per user per day, kept up to date as posts arrive."""
     posts = stream_table(spark, root, "social_posts", max_files_per_trigger)
     agg = posts.groupBy("post_date", "user_id").agg(F.count(F.lit(1)).alias("posts"))
-    return maintain(spark, "stream_daily_user_posts", root, agg, out=out, trigger=trigger)
+    return maintain(spark, "stream_daily_user_posts", root, agg, ["post_date", "user_id"], out=out, trigger=trigger)
 
 
 def stream_follower_counts(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
@@ -111,7 +124,7 @@ def stream_follower_counts(spark: SparkSession, root: str, out: str | None = Non
     edges = follows.where(F.col("follower_id") != F.col("followee_id")).select("follower_id", "followee_id")
     agg = edges.dropDuplicates(["follower_id", "followee_id"]).groupBy("followee_id").agg(
         F.count(F.lit(1)).alias("followers"))
-    return maintain(spark, "stream_follower_counts", root, agg, out=out, trigger=trigger)
+    return maintain(spark, "stream_follower_counts", root, agg, ["followee_id"], out=out, trigger=trigger)
 
 
 def stream_post_like_counts(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
@@ -126,8 +139,8 @@ def stream_post_like_counts(spark: SparkSession, root: str, out: str | None = No
     likers = (likes.where(F.col("user_id").isNotNull()).select("post_id", "user_id")
               .dropDuplicates(["post_id", "user_id"]).groupBy("post_id").agg(F.count(F.lit(1)).alias("likers")))
     base = out.rstrip("/") if out else None
-    a = maintain(spark, "stream_post_like_rows", root, rows, out=base and f"{base}/like_rows", trigger=trigger)
-    b = maintain(spark, "stream_post_likers", root, likers, out=base and f"{base}/likers", trigger=trigger)
+    a = maintain(spark, "stream_post_like_rows", root, rows, ["post_id"], out=base and f"{base}/like_rows", trigger=trigger)
+    b = maintain(spark, "stream_post_likers", root, likers, ["post_id"], out=base and f"{base}/likers", trigger=trigger)
     if trigger is not None and "availableNow" not in trigger:
         return a, b
     return a.join(b, "post_id", "left").select(
@@ -142,7 +155,7 @@ def stream_daily_session_outcomes(spark: SparkSession, root: str, out: str | Non
     agg = once.groupBy(F.col("session_start").cast("date").alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if(abandoned()).alias("abandoned"),
         F.count_if(booked()).alias("booked"))
-    return maintain(spark, "stream_daily_session_outcomes", root, agg, out=out, trigger=trigger)
+    return maintain(spark, "stream_daily_session_outcomes", root, agg, ["session_date"], out=out, trigger=trigger)
 
 
 def stream_order_dedup(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
@@ -150,19 +163,20 @@ def stream_order_dedup(spark: SparkSession, root: str, out: str | None = None, t
     """Append each order id once to an order table, dropping repeated deliveries."""
     orders = stream_table(spark, root, "shop_orders", max_files_per_trigger)
     once = orders.dropDuplicates(["order_id"])
-    return maintain(spark, "stream_order_dedup", root, once, mode="append", out=out, trigger=trigger)
+    return maintain(spark, "stream_order_dedup", root, once, None, out=out, trigger=trigger)
 
 
 def _installed_values(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> DataFrame:
     """Streamed installs joined to the static orders and parts, with the line value.
 
-    Repeated deliveries of an order are one static row with their number of ``copies``; an
+    The orders are grouped once, when the job starts, and kept dealt out by order id, so a
+    micro-batch neither groups nor shuffles them again. Repeated deliveries of an order are one static row with their number of ``copies``; an
     install's ``value`` is the line value times ``copies``, so sums equal sums over matched pairs.
     """
     t = Tables(spark, root)
     orders = t.shop_orders.groupBy("order_id").agg(
         F.first("part_id").alias("part_id"), F.first("quantity").alias("quantity"), F.count(F.lit(1)).alias("copies"))
-    lines = orders.join(t.shop_parts.select("part_id", "price"), "part_id")
+    lines = cut_lineage(orders.join(t.shop_parts.select("part_id", "price"), "part_id"))
     installs = stream_table(spark, root, "shop_installs", max_files_per_trigger)
     return installs.join(lines, "order_id").select(
         "order_id", "installer_id", "install_date", "part_id", "copies", (line_value() * F.col("copies")).alias("value"))
@@ -176,7 +190,7 @@ def stream_installer_bonus(spark: SparkSession, root: str, out: str | None = Non
     named = values.join(t.shop_installers.select("installer_id", "name"), "installer_id")
     agg = named.groupBy("installer_id", "name").agg(
         F.round(F.sum("value") * F.lit(Decimal("0.1")), 0).cast("decimal(38,0)").alias("bonus"))
-    return maintain(spark, "stream_installer_bonus", root, agg, out=out, trigger=trigger)
+    return maintain(spark, "stream_installer_bonus", root, agg, ["installer_id", "name"], out=out, trigger=trigger)
 
 
 def stream_part_monthly_value(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
@@ -186,7 +200,7 @@ def stream_part_monthly_value(spark: SparkSession, root: str, out: str | None =
     agg = values.groupBy("part_id", month_start("install_date").alias("month")).agg(
         F.sum("copies").cast("long").alias("installs"),
         F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,2)").alias("value"))
-    return maintain(spark, "stream_part_monthly_value", root, agg, out=out, trigger=trigger)
+    return maintain(spark, "stream_part_monthly_value", root, agg, ["part_id", "month"], out=out, trigger=trigger)
 
 
 def stream_order_install_match(spark: SparkSession, root: str, out: str | None = None, trigger: dict | None = None,
@@ -205,7 +219,7 @@ def stream_order_install_match(spark: SparkSession, root: str, out: str | None =
     matches = installs.dropDuplicates().join(orders.dropDuplicates(["order_id"]), "order_id").select(
         "order_id", "installer_id", "install_date", "ordered_at",
         F.datediff("install_date", F.col("ordered_at").cast("date")).alias("wait_days"))
-    return maintain(spark, "stream_order_install_match", root, matches, mode="append", out=out, trigger=trigger)
+    return maintain(spark, "stream_order_install_match", root, matches, None, out=out, trigger=trigger)
 
 
 # Reference SQL for DuckDB: once the whole table has streamed through, each result equals these.

@@ -88,3 +88,18 @@ def test_matches_come_once_whichever_side_arrives_first(spark, tmp_path):
     deliver("shop_orders", 1, [(2, 1, 1, 1, noon(4)), (1, 1, 1, 1, noon(3))])
     want = [(1, 7, dt.date(2023, 5, 3), noon(3), 0), (2, 7, dt.date(2023, 5, 1), noon(4), -3), (2, None, None, noon(4), None)]
     assert run() == want and run() == want
+
+
+def test_result_stays_readable_when_a_batch_fails_while_writing(spark, sf001, tmp_path):
+    src, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    _split(sf001, src, "social_posts", 4, 2)
+    before = sorted(map(tuple, jobs.stream_daily_user_posts(spark, src, out=out).collect()))
+    # The next batch dies while it writes: its folder holds nothing complete yet.
+    os.makedirs(f"{out}/result/batch=1/_temporary/0")
+    keys, schema = ["post_date", "user_id"], jobs.stream_daily_user_posts(spark, src, out=out).schema
+    assert sorted(map(tuple, jobs.read_result(spark, f"{out}/result", schema, keys).collect())) == before
+    # After the restart only changed keys are written, and the result is that of the whole table.
+    _split(sf001, src, "social_posts", 4, 4)
+    after = jobs.stream_daily_user_posts(spark, src, out=out).collect()
+    assert sorted(map(tuple, after)) == sorted(map(tuple, jobs.stream_daily_user_posts(spark, sf001, out=f"{out}-whole").collect()))
+    assert spark.read.parquet(f"{out}/result/batch=1").count() < len(after)
