@@ -17,6 +17,10 @@ def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFram
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+# Folders that settle() wrote since the process began and discard() hasn't removed.
+settled: list[str] = []
+
+
 def settle(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and return it read back.
 
@@ -24,10 +28,20 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     nothing that came before. Every call writes to a new folder.
     """
     path = job_folder(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
+    settled.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, paths: list[str]) -> None:
+    """Remove those of ``paths`` that ``settle`` wrote in this process; nothing may read them any more."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for path in [p for p in paths if p in settled]:
+        folder = hadoop(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        settled.remove(path)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int, rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``limit`` bytes of text at most in each piece.
 

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from quarry.llm.common import read, settle, slices, with_rank
 from quarry.operators.graph import connected_components
+from quarry.operators.joins import split_hot_keys
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -42,9 +43,12 @@ LEAST_WEIGHT = 0.9
 GROWTH = 64
 # A text's profile has this many sums of shingle weights; so many members of a bucket are compared at once.
 PROFILE, BLOCK = 256, 256
+# Members of one bucket that a task compares with the leading ones.
+TASK_MEMBERS = 2048
 
 _BASE = 0x9E3779B97F4A7C15
 _SLICE = 2 << 20
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @lru_cache(maxsize=1)
@@ -265,8 +269,17 @@ def possible_pairs(leaders: DataFrame, members: DataFrame, threshold: float) ->
                     if len(near):
                         yield pa.RecordBatch.from_arrays([a.take(pa.array(np.full(len(near), k))), b.take(pa.array(near))], ["a", "b"])
 
-    pairs = blocks(leaders, "a").join(blocks(members, "b"), "band").select("a", "b")
-    return pairs.mapInArrow(compare, "a binary, b binary")
+    # A hot bucket's blocks are dealt to several tasks.
+    sizes = members.groupBy("band").agg(F.count("*").alias("rows"))
+    many, few = split_hot_keys(blocks(members, "b"), blocks(leaders, "a"), "band", sizes, TASK_MEMBERS)
+    pairs = many.join(few, ["band", "_piece"]).select("a", "b")
+    # A pair of blocks takes half a megabyte, so only a few go to Python at once.
+    rows = members.sparkSession.conf.get(_BATCH_ROWS)
+    members.sparkSession.conf.set(_BATCH_ROWS, "32")
+    try:
+        return settle(pairs.mapInArrow(compare, "a binary, b binary"), "possible-pairs")
+    finally:
+        members.sparkSession.conf.set(_BATCH_ROWS, rows)
 
 
 def wordless(text: str) -> Column:

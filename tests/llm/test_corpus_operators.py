@@ -264,3 +264,22 @@ def test_language_field_on_held_out_texts(spark, nothing):
         [(500, None, "xa", "a", 1), (501, "12 34", "xa", "a", 1)], SCHEMA)), table.where("doc_id < 60")).collect()
     assert all(r.lang_pred == (r.lang if r.doc_id < 500 else "und") and 0 <= r.score <= 1 for r in found)
     assert {r.lang_pred for r in languages.identify_languages(table, nothing).collect()} == {"und"}
+
+
+def test_profiles_of_a_hot_bucket_lose_no_link(spark, monkeypatch):
+    # Texts that are alike but mostly below the threshold: every link that sorting all pairs finds must be kept.
+    monkeypatch.setattr(near_duplicates, "TASK_MEMBERS", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    base = sentence(60).split()
+    texts = {i: " ".join(rng.choice(VOCABULARY) if rng.random() < 0.02 * (i % 5) else w for w in base) for i in range(60)}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    shingles = {i: Counter(zip(*(t.split()[k:] for k in range(5)))) for i, t in texts.items()}
+    group = {i: {i} for i in texts}
+    for a in texts:
+        for b in texts:
+            if a < b and (shingles[a] & shingles[b]).total() >= 0.8 * (shingles[a] | shingles[b]).total() and group[a] is not group[b]:
+                group[a] |= group[b]
+                for i in group[b]:
+                    group[i] = group[a]
+    classes = {r.doc_id: r.class_id for r in found.collect()}
+    assert all(classes[i] == classes[min(g)] for i, g in group.items())
