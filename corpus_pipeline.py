@@ -7,17 +7,22 @@ the shared checkpoint folder and reads it back for the next one.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import read, settle
+from quarry.llm.common import discard, read, settled
 from quarry.llm.languages import identify_languages
 from quarry.llm.lines import remove_repeated_lines
 from quarry.llm.mixing import mix, with_size
 from quarry.llm.near_duplicates import without_near_duplicates
 from quarry.llm.packing import END_ID, cut, pack, sequences
 from quarry.llm.tokens import tokenizer_path, with_token_ids
+from quarry.session import job_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Below this mean word probability no language stands out, and the text is taken for none.
 LEAST_LANGUAGE_SCORE = 0.35
@@ -51,18 +56,34 @@ def packed_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return sequences(pack(cut(tokens)))
 
 
+def stage(step: Stage) -> Stage:
+    """``step``, which first removes what the stage before it wrote for its own use: its result has been written since."""
+
+    def run_step(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        discard(spark, _leftovers)
+        before = set(settled)
+        found = step(spark, docs, sf_dir)
+        _leftovers[:] = [path for path in settled if path not in before]
+        return found
+
+    return run_step
+
+
+_leftovers: list[str] = []
 STAGES = [
-    ("language", known_language),
-    ("lines", first_passages),
-    ("near_duplicates", one_of_each),
-    ("mix", weighted_sources),
-    ("pack", packed_windows),
+    ("language", stage(known_language)),
+    ("lines", stage(first_passages)),
+    ("near_duplicates", stage(one_of_each)),
+    ("mix", stage(weighted_sources)),
+    ("pack", stage(packed_windows)),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder."""
     docs = read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), f"stage-{name}")
+    base = job_folder(spark, "llm", f"pipeline-{uuid.uuid4().hex}")
+    for name, step in STAGES:
+        step(spark, docs, sf_dir).write.parquet(f"{base}/{name}")
+        docs = spark.read.parquet(f"{base}/{name}")
     return docs
