@@ -18,7 +18,6 @@ micro-batch land exactly once.
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
@@ -30,7 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from quarry.functions.expressions import abandoned, booked, line_value, month_start
 from quarry.session import cut_lineage, input_key, job_folder
 from quarry.sources.schemas import SCHEMAS
-from quarry.sources.tables import Tables, table_path
+from quarry.sources.tables import Tables, is_file, table_path
 
 CHAR_LIMIT = 25
 
@@ -45,8 +44,9 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if is_file(spark, path):
+        folder, _, file = path.rpartition("/")
+        return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)
 
 
