@@ -1,13 +1,15 @@
 """Token totals by source, language and tokenizer version, maintained from changes.
 
 A batch of changes is committed as signed sums: inserts add, deletes subtract, and a revised document
-adds the difference between its counts. Each batch has its own folder in the rollup, so committing it
-again, after a failure or by mistake, replaces the same rows and counts nothing twice. Totals are the
-sums over all batches.
+adds the difference between its counts. Every commit writes a new folder and then adds one line to the
+list of commits; the newest line of a batch counts. Committing a batch again, after a failure or by
+mistake, so replaces its sums and counts nothing twice, and readers see each batch whole, as it was or
+as it is. Totals are the sums over all batches.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,15 +50,19 @@ def signed_changes(inserted: DataFrame | None = None, deleted: DataFrame | None
 def commit(changes: DataFrame, rollup: str, batch: str) -> None:
     """Add a batch of signed sums to the rollup; the same ``batch`` replaces what it committed before.
 
-    Spark moves a batch's files in place when all tasks have ended, so readers see no part of it.
+    A run that fails leaves a folder that no line names, and nothing reads it.
     """
-    changes.select(KEYS + MEASURES).write.mode("overwrite").parquet(f"{rollup.rstrip('/')}/batch={batch}")
+    version = f"version-{uuid.uuid4().hex}"
+    changes.select(KEYS + MEASURES).write.parquet(f"{rollup.rstrip('/')}/sums/version={version}")
+    line = changes.sparkSession.createDataFrame([(batch, version, time.time_ns())], "batch string, version string, written_ns long")
+    line.coalesce(1).write.mode("append").parquet(f"{rollup.rstrip('/')}/commits")
 
 
 def totals(spark: SparkSession, rollup: str) -> DataFrame:
     """Current documents and tokens per source, language and tokenizer version; keys that fell to zero are left out."""
-    schema = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
-    rows = spark.read.schema(schema).parquet(rollup)
+    schema = "source string, lang string, tokenizer string, documents long, tokens long, version string"
+    newest = spark.read.parquet(f"{rollup.rstrip('/')}/commits").groupBy("batch").agg(F.max_by("version", F.struct("written_ns", "version")).alias("version"))
+    rows = spark.read.schema(schema).parquet(f"{rollup.rstrip('/')}/sums").join(newest, "version", "left_semi")
     return rows.groupBy(KEYS).agg(*(F.sum(m).alias(m) for m in MEASURES)).where("documents <> 0 or tokens <> 0")
 
 

@@ -235,6 +235,13 @@ def test_rollup_commits_once_and_follows_changes(spark, docs, tmp_path):
     rollups.commit(rollups.signed_changes(revised, counted.where("doc_id in (1, 6)")), rollup, "second")
     gone = counted.where("doc_id = 1").first().tokens
     assert tuple(tokens()) == (everything[0] - 1, everything[1] + 5 - gone)
+    # A batch without changes counts, and a commit that failed before its line was written doesn't.
+    rollups.commit(rollups.signed_changes(counted.where("false")), rollup, "third")
+    rollups.signed_changes(counted).write.parquet(f"{rollup}/sums/version=unfinished")
+    assert tuple(tokens()) == (everything[0] - 1, everything[1] + 5 - gone)
+    rollups.commit(rollups.signed_changes(deleted=counted), rollup, "first")
+    rollups.commit(rollups.signed_changes(counted), rollup, "second")
+    assert rollups.totals(spark, rollup).count() == 0
 
 
 def test_quality_counts_and_outliers(spark, nothing):
