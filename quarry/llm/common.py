@@ -29,10 +29,19 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     """
     path = job_folder(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
     settled.append(path)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written by ``settle``: all its columns in a struct ``row``, and ``at``, a number of its own for every row.
+
+    Steps that order or rank rows then shuffle ``at`` and a few keys, and texts or token ids meet the
+    outcome in one join. Columns of ``df`` can have any names.
+    """
+    return settle(df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), F.monotonically_increasing_id().alias("at")), name)
+
+
 def discard(spark: SparkSession, paths: list[str]) -> None:
     """Remove those of ``paths`` that ``settle`` wrote in this process; nothing may read them any more."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import closest_total, read, settle, with_rank
+from quarry.llm.common import closest_total, numbered, read, settle, with_rank
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -80,9 +80,11 @@ def mix(
     that repeat an id are separate documents. Every run gives the same result. An empty table gives
     an empty result.
     """
-    docs = docs.drop("source_size", "target", "copies")
-    docs = settle(docs, "sizes")
-    counts = settle(docs.groupBy(F.col(source).alias("_source"), F.col("size").alias("_size")).agg(F.count("*").alias("_n")), "size-counts")
+    columns = docs.drop("source_size", "target", "copies").columns
+    docs = numbered(docs.select(columns), "sizes")
+    row = F.col("row")
+    keys = docs.select("at", row[id_col].alias("id"), row[source].alias("source"), row["size"].alias("size"))
+    counts = settle(keys.groupBy(F.col("source").alias("_source"), F.col("size").alias("_size")).agg(F.count("*").alias("_n")), "size-counts")
     sizes = counts.groupBy("_source").agg(F.sum(F.col("_size") * F.col("_n")).alias("source_size"))
     targets = source_targets(sizes, weights, share, repeats)
 
@@ -96,13 +98,12 @@ def mix(
     fitted = counts.join(targets, counts["_source"].eqNullSafe(targets["_source"])).drop(targets["_source"]).groupBy("_source").applyInPandas(
         fit, "_source string, _size long, source_size long, target double, _whole long, _extra long"
     )
-    order = [F.xxhash64(F.lit(seed), F.col(id_col)), F.col(id_col)]
-    ranked = with_rank(docs, [source, "size"], order)
-    same = F.col(source).eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
-    return ranked.join(fitted, same).select(
-        *docs.columns, "source_size", "target",
-        (F.col("_whole") + (F.col("_rank") < F.col("_extra")).cast("long")).alias("copies"),
+    ranked = with_rank(keys, ["source", "size"], [F.xxhash64(F.lit(seed), "id"), F.col("id")])
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
+    decided = ranked.join(fitted, same).select(
+        "at", "source_size", "target", (F.col("_whole") + (F.col("_rank") < F.col("_extra")).cast("long")).alias("copies")
     )
+    return docs.join(decided, "at").select(*(row[c].alias(c) for c in columns), "source_size", "target", "copies")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

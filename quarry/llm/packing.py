@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import closest_total, read, settle, with_rank
+from quarry.llm.common import closest_total, numbered, read, with_rank
 from quarry.llm.tokens import tokenizer_path, with_token_ids
 
 WINDOW = 2048
@@ -79,15 +79,18 @@ def pack(pieces: DataFrame, id_col: str = "doc_id", window: int = WINDOW) -> Dat
     """Place pieces, as ``cut`` makes them, in windows of ``window`` tokens.
 
     Adds ``sequence_id`` and ``offset`` (tokens before the piece in its window, without gaps);
-    columns of these names are replaced. Only ``length`` matters for the place, so a caller can
-    leave the ids behind and send a digest of them along. Every piece gets one place. Rows that
+    columns of these names are replaced. Only ``length`` matters for the place, and only numbers of
+    pieces are ranked; their other columns join the places at the end. Every piece gets one place. Rows that
     repeat an id are packed like any others; an empty table gives an empty result.
     """
     spark = pieces.sparkSession
-    pieces = settle(pieces.drop("sequence_id", "offset"), "pieces")
+    columns = pieces.drop("sequence_id", "offset").columns
+    pieces = numbered(pieces.select(columns), "pieces")
+    row = F.col("row")
+    keys = pieces.select("at", row[id_col].alias("id"), row["start"].alias("start"), row["length"].alias("length"))
 
     # At most `window` rows come to the driver, whatever the number of documents.
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    counts = {r["length"]: r["count"] for r in keys.groupBy("length").count().collect()}
     plan = plan_windows(counts, window)
     rows: dict[int, list] = {}
     for length, *place in plan:
@@ -98,16 +101,16 @@ def pack(pieces: DataFrame, id_col: str = "doc_id", window: int = WINDOW) -> Dat
     )
 
     ranked = (
-        with_rank(pieces, ["length"], [F.col(id_col), F.col("start")])
+        with_rank(keys, ["length"], [F.col("id"), F.col("start")])
         .join(F.broadcast(places), "length")
         .withColumn("_place", F.expr("filter(_places, p -> _rank >= p.first and _rank < p.last)[0]"))
     )
     nth = F.col("_rank") - F.col("_place.first")
-    return ranked.select(
-        *pieces.columns,
-        (F.col("_place.window") + F.floor(nth / F.col("_place.copies"))).alias("sequence_id"),
+    placed = ranked.select(
+        "at", (F.col("_place.window") + F.floor(nth / F.col("_place.copies"))).alias("sequence_id"),
         (F.col("_place.offset") + nth % F.col("_place.copies") * F.col("length")).alias("offset"),
     )
+    return pieces.join(placed, "at").select(*(row[c].alias(c) for c in columns), "sequence_id", "offset")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
