@@ -1,7 +1,8 @@
 """Remove long byte strings that an earlier document already holds, with suffix arrays over shards.
 
 Every 50-byte string has an anchor: the 24-byte string in it with the smallest hash. Equal strings
-have equal anchors, so all places of a string meet in the shard of their anchor. Neighbouring strings
+have equal anchors, so all places of a string meet in the shard of their anchor. Most anchors occur only
+once, so texts first send packed anchor hashes and get back those that occur again. Neighbouring strings
 with one anchor travel as one context. Equal contexts are collapsed first; where an anchor has
 different contexts, those that agree far enough around the anchor to share a string are kept; the
 shard sorts their suffixes, and a run of suffixes with a common prefix of 50 bytes shows the documents
@@ -12,10 +13,12 @@ strings are then merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,9 @@ ANCHOR = 24
 AROUND = [(18, 0), (9, 9), (0, 18)]
 # Distinct contexts that one shard sorts, on average. An anchor with more of them is dealt to several parts.
 SHARD_CONTEXTS = 4_000
+# Bytes of text whose anchors are sent together, and bytes of text for each range of anchor hashes that one task compares.
+CHUNK_BYTES = 8 << 20
+RANGE_BYTES = 32 << 20
 
 
 def suffix_array(s: np.ndarray, symbols: int) -> np.ndarray:
@@ -245,6 +251,85 @@ def anchored(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]
     return text[new], grams[anchor].view(np.int64), first - begin[text[new]], count, anchor - first, context.view(np.int64)
 
 
+def in_chunks(docs: DataFrame) -> DataFrame:
+    """Add ``chunk``, a number that neighbouring rows with about ``CHUNK_BYTES`` of text share."""
+    schema = T.StructType([*docs.schema.fields, T.StructField("chunk", T.LongType())])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = TaskContext.get().partitionId() << 33, 0
+        for batch in slices(batches, "bytes", 1 << 20):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, chunk))], schema.names)
+            held += batch["bytes"].nbytes
+            if held >= CHUNK_BYTES:
+                chunk, held = chunk + 1, 0
+
+    return docs.mapInArrow(deal, schema)
+
+
+def repeated_places(chunks: DataFrame) -> DataFrame:
+    """The contexts of all texts whose anchor occurs again: ``doc``, ``own``, ``anchor``, ``first``, ``count``, ``before``, ``context``.
+
+    Each chunk sends 32 bits of every anchor to the task of its hash range, which returns those it got
+    twice. About one in a thousand comes back for another anchor with the same bits; later steps drop it.
+    """
+    ranges = 1 + (chunks.agg(F.sum(F.length("bytes").cast("long"))).first()[0] or 0) // RANGE_BYTES
+    sent = T.StructType().add("range", "long").add("chunk", "long").add("hashes", "binary")
+    places = T.StructType([chunks.schema["doc"], chunks.schema["own"]])
+    for name in ("anchor", "first", "count", "before", "context"):
+        places = places.add(name, "long")
+
+    def keys(anchors: np.ndarray) -> np.ndarray:
+        mixed = spread_bits(anchors.view(np.uint64))
+        return (mixed & np.uint64(0xFFFFFFFF)) % np.uint64(ranges) << np.uint64(32) | mixed >> np.uint64(32)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in slices(batches, "bytes", 1 << 17):
+            chunk = batch["chunk"].to_numpy()
+            for a, b in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(chunk)]):
+                yield int(chunk[a]), batch.slice(a, b - a)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, parts in groupby(pieces(batches), key=lambda piece: piece[0]):
+            found = np.sort(np.concatenate([keys(anchored(part["bytes"].to_pylist())[1]) for _, part in parts]))
+            # Two copies tell as much as more of them, so a very frequent anchor stays small.
+            found = found[np.append([True, True], found[2:] != found[:-2])[: len(found)]]
+            at = np.flatnonzero(np.diff(found >> np.uint64(32), prepend=np.uint64(1 << 32)))
+            hashes = [h.astype(np.uint32).tobytes() for h in np.split(found, at[1:])] if len(at) else []
+            yield pa.RecordBatch.from_arrays([
+                pa.array((found[at] >> np.uint64(32)).astype(np.int64)), pa.array(np.full(len(at), chunk)), pa.array(hashes, pa.binary())
+            ], sent.names)
+
+    def meet(rows: pa.Table) -> pa.Table:
+        hashes = [np.frombuffer(h, np.uint32) for h in rows["hashes"].to_pylist()]
+        every = np.sort(np.concatenate(hashes))
+        again = np.unique(every[1:][every[1:] == every[:-1]])
+        return rows.set_column(2, "hashes", pa.array([np.unique(h[among(h, again)]).tobytes() for h in hashes], pa.binary()))
+
+    def pick(texts: pa.Table, found: pa.Table) -> pa.Table:
+        known = [
+            np.frombuffer(h, np.uint32) | np.uint64(r) << np.uint64(32)
+            for r, h in zip(found["range"].to_pylist(), found["hashes"].to_pylist())
+        ]
+        known = np.sort(np.concatenate([np.zeros(0, np.uint64), *known]))
+        picked = []
+        for batch in slices(texts.to_batches(), "bytes", 1 << 17):
+            row, *columns = anchored(batch["bytes"].to_pylist())
+            held = among(keys(columns[0]), known)
+            taken = batch.select(["doc", "own"]).take(pa.array(row[held]))
+            picked.append(pa.RecordBatch.from_arrays([*taken.columns, *(pa.array(c[held]) for c in columns)], places.names))
+        return pa.Table.from_batches(picked)
+
+    again = chunks.select("chunk", "bytes").mapInArrow(send, sent).groupBy("range").applyInArrow(meet, sent).where("length(hashes) > 0")
+    return chunks.groupBy("chunk").cogroup(again.groupBy("chunk")).applyInArrow(pick, places)
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` are in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def can_share(contexts: DataFrame) -> DataFrame:
     """The contexts that agree with another document's in one of the stretches ``AROUND`` their anchor."""
     stretches = F.array(*(
@@ -268,27 +353,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     id are cut by what smaller ids hold, each by its own text.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("bytes"))
-    docs = docs.withColumn("own", F.xxhash64("bytes"))
-    schema = T.StructType([docs.schema["doc"], docs.schema["own"]])
-    for name in ("anchor", "first", "count", "before", "context"):
-        schema = schema.add(name, "long")
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes", 1 << 17):
-            row, *columns = anchored(batch["bytes"].to_pylist())
-            taken = batch.select(["doc", "own"]).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([*taken.columns, *map(pa.array, columns)], schema.names)
-
-    # Anchors are found twice rather than written: the list is larger than the texts.
-    places = docs.select("doc", "own", "bytes").mapInArrow(scan, schema)
-    shared = places.groupBy("anchor").agg(
-        F.min("doc").alias("low"), F.max("doc").alias("high"), (F.min("context") != F.max("context")).alias("several")
-    ).where("low <> high").select("anchor", "several")
-    places = settle(places.join(shared, "anchor"), "shared-anchors")
-    contexts = places.groupBy("anchor", "context").agg(
-        F.min(F.struct("doc", "own", "first", "count", "before")).alias("at"), F.first("several").alias("several")
-    )
-    contexts = settle(contexts.select("anchor", "context", "several", "at.*"), "contexts")
+    docs = settle(in_chunks(docs.withColumn("own", F.xxhash64("bytes"))), "chunks")
+    places = settle(repeated_places(docs), "places")
+    contexts = places.groupBy("anchor", "context").agg(F.min(F.struct("doc", "own", "first", "count", "before")).alias("at"), F.max("doc").alias("high"))
+    contexts = settle(contexts.select("anchor", "context", "high", "at.*"), "all-contexts")
+    shared = contexts.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("high").alias("high"), (F.count("*") > 1).alias("several"))
+    contexts = settle(contexts.drop("high").join(shared.where("low <> high").select("anchor", "several"), "anchor"), "contexts")
 
     # Only anchors with different contexts need sorting; each context comes once, from its first document.
     several = contexts.where("several")
