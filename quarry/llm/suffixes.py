@@ -1,9 +1,9 @@
 """Remove long byte strings that an earlier document already holds, with suffix arrays over shards.
 
 Every 50-byte string has an anchor: the 24-byte string in it with the smallest hash. Equal strings
-have equal anchors, so all places of a string meet in the shard of their anchor. Most anchors occur only
-once, so texts first send packed anchor hashes and get back those that occur again. Neighbouring strings
-with one anchor travel as one context. Equal contexts are collapsed first; where an anchor has
+have equal anchors, so all places of a string meet in the shard of their anchor. Most occur with
+other neighbours or not at all, so texts first send packed hashes of each anchor with 13 bytes beside it,
+and get back those that occur again. Neighbouring strings with one anchor travel as one context. Equal contexts are collapsed first; where an anchor has
 different contexts, those that agree far enough around the anchor to share a string are kept; the
 shard sorts their suffixes, and a run of suffixes with a common prefix of 50 bytes shows the documents
 that share a string. An anchor with very many contexts is sorted in several parts, whose distinct
@@ -31,6 +31,8 @@ ANCHOR = 24
 # A shared string has 26 more bytes than its anchor. However they lie around it, at least one of these
 # (left, right) stretches is part of the string.
 AROUND = [(18, 0), (9, 9), (0, 18)]
+# At least half of those 26 bytes lie on one side of the anchor.
+BESIDE = (LENGTH - ANCHOR) // 2
 # Distinct contexts that one shard sorts, on average. An anchor with more of them is dealt to several parts.
 SHARD_CONTEXTS = 4_000
 # Bytes of text whose anchors are sent together, and bytes of text for each range of anchor hashes that one task compares.
@@ -223,10 +225,14 @@ def merged_strings(parts: DataFrame) -> DataFrame:
 
 
 def anchored(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """The contexts of texts: text number, anchor hash, first string, number of strings, bytes before the anchor and hash of the bytes."""
+    """The contexts of texts: text number, anchor hash, first string, number of strings, bytes before the anchor and hash of the bytes.
+
+    Two more arrays hold the hash of the anchor with the ``BESIDE`` bytes left of it and right of it, or 0
+    where these bytes are not in the context.
+    """
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 6
+        return (np.zeros(0, np.int64),) * 6 + (np.zeros(0, np.uint64),) * 2
     sizes = np.array([len(t) for t in texts])
     begin = np.cumsum(sizes) - sizes
     up, down = hash_powers(1 << max(22, int(len(data) + 1).bit_length()))
@@ -246,9 +252,16 @@ def anchored(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]
     new = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]])) if len(start) else np.zeros(0, np.int64)
     count = np.diff(np.append(new, len(start)))
     first = start[new]
-    context = spread_bits((total[first + count + length - 1] - total[first]) * down[first])
+    end = first + count + length - 1
     anchor = least[new].astype(np.int64)
-    return text[new], grams[anchor].view(np.int64), first - begin[text[new]], count, anchor - first, context.view(np.int64)
+
+    def hashed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        inside = (a >= first) & (b <= end)
+        a, b = np.where(inside, a, first), np.where(inside, b, first)
+        return np.where(inside, spread_bits((total[b] - total[a]) * down[a]), np.uint64(0))
+
+    beside = hashed(anchor - BESIDE, anchor + ANCHOR), hashed(anchor, anchor + ANCHOR + BESIDE)
+    return text[new], grams[anchor].view(np.int64), first - begin[text[new]], count, anchor - first, hashed(first, end).view(np.int64), *beside
 
 
 def in_chunks(docs: DataFrame) -> DataFrame:
@@ -267,10 +280,10 @@ def in_chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_places(chunks: DataFrame) -> DataFrame:
-    """The contexts of all texts whose anchor occurs again: ``doc``, ``own``, ``anchor``, ``first``, ``count``, ``before``, ``context``.
+    """The contexts whose anchor occurs again with equal bytes beside it: ``doc``, ``own``, ``anchor``, ``first``, ``count``, ``before``, ``context``.
 
-    Each chunk sends 32 bits of every anchor to the task of its hash range, which returns those it got
-    twice. About one in a thousand comes back for another anchor with the same bits; later steps drop it.
+    Each chunk sends 32 bits of every such hash to the task of its range, which returns those it got
+    twice. About one in a thousand comes back for other bytes with the same hash; later steps drop it.
     """
     ranges = 1 + (chunks.agg(F.sum(F.length("bytes").cast("long"))).first()[0] or 0) // RANGE_BYTES
     sent = T.StructType().add("range", "long").add("chunk", "long").add("hashes", "binary")
@@ -278,9 +291,12 @@ def repeated_places(chunks: DataFrame) -> DataFrame:
     for name in ("anchor", "first", "count", "before", "context"):
         places = places.add(name, "long")
 
-    def keys(anchors: np.ndarray) -> np.ndarray:
-        mixed = spread_bits(anchors.view(np.uint64))
-        return (mixed & np.uint64(0xFFFFFFFF)) % np.uint64(ranges) << np.uint64(32) | mixed >> np.uint64(32)
+    def keys(hashes: np.ndarray) -> np.ndarray:
+        return (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(ranges) << np.uint64(32) | hashes >> np.uint64(32)
+
+    def beside(texts: list[bytes]) -> np.ndarray:
+        hashes = np.concatenate(anchored(texts)[-2:])
+        return keys(hashes[hashes > 0])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in slices(batches, "bytes", 1 << 17):
@@ -290,8 +306,8 @@ def repeated_places(chunks: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, parts in groupby(pieces(batches), key=lambda piece: piece[0]):
-            found = np.sort(np.concatenate([keys(anchored(part["bytes"].to_pylist())[1]) for _, part in parts]))
-            # Two copies tell as much as more of them, so a very frequent anchor stays small.
+            found = np.sort(np.concatenate([beside(part["bytes"].to_pylist()) for _, part in parts]))
+            # Two copies tell as much as more of them, so very frequent bytes stay small.
             found = found[np.append([True, True], found[2:] != found[:-2])[: len(found)]]
             at = np.flatnonzero(np.diff(found >> np.uint64(32), prepend=np.uint64(1 << 32)))
             hashes = [h.astype(np.uint32).tobytes() for h in np.split(found, at[1:])] if len(at) else []
@@ -313,8 +329,8 @@ def repeated_places(chunks: DataFrame) -> DataFrame:
         known = np.sort(np.concatenate([np.zeros(0, np.uint64), *known]))
         picked = []
         for batch in slices(texts.to_batches(), "bytes", 1 << 17):
-            row, *columns = anchored(batch["bytes"].to_pylist())
-            held = among(keys(columns[0]), known)
+            row, *columns, left, right = anchored(batch["bytes"].to_pylist())
+            held = (left > 0) & among(keys(left), known) | (right > 0) & among(keys(right), known)
             taken = batch.select(["doc", "own"]).take(pa.array(row[held]))
             picked.append(pa.RecordBatch.from_arrays([*taken.columns, *(pa.array(c[held]) for c in columns)], places.names))
         return pa.Table.from_batches(picked)
