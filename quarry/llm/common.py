@@ -21,14 +21,17 @@ def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFram
 settled: list[str] = []
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
+def settle(df: DataFrame, name: str, used: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and return it read back.
 
     Several later steps then read it, with only the columns they need, and a lost executor repeats
-    nothing that came before. Every call writes to a new folder.
+    nothing that came before. Every call writes to a new folder, whose path is added to ``used``, so that
+    the caller can ``discard`` it.
     """
     path = job_folder(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
     settled.append(path)
+    if used is not None:
+        used.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.common import read, settle, slices
+from quarry.llm.common import discard, read, settle, slices
 from quarry.llm.near_duplicates import hash_powers, spread_bits
 
 LENGTH = 50
@@ -370,20 +370,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("bytes"))
     docs = settle(in_chunks(docs.withColumn("own", F.xxhash64("bytes"))), "chunks")
-    places = settle(repeated_places(docs), "places")
+    used: list[str] = []
+    places = settle(repeated_places(docs), "places", used)
     contexts = places.groupBy("anchor", "context").agg(F.min(F.struct("doc", "own", "first", "count", "before")).alias("at"), F.max("doc").alias("high"))
-    contexts = settle(contexts.select("anchor", "context", "high", "at.*"), "all-contexts")
+    contexts = settle(contexts.select("anchor", "context", "high", "at.*"), "all-contexts", used)
     shared = contexts.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("high").alias("high"), (F.count("*") > 1).alias("several"))
-    contexts = settle(contexts.drop("high").join(shared.where("low <> high").select("anchor", "several"), "anchor"), "contexts")
+    contexts = settle(contexts.drop("high").join(shared.where("low <> high").select("anchor", "several"), "anchor"), "contexts", used)
 
     # Only anchors with different contexts need sorting; each context comes once, from its first document.
     several = contexts.where("several")
     cut = F.expr(f"substring(bytes, cast(first + 1 as int), cast(count + {LENGTH - 1} as int))").alias("bytes")
     texts = docs.dropDuplicates(["doc", "own"])
     several = several.join(texts, ["doc", "own"]).select("anchor", "context", "doc", F.col("before").cast("int").alias("before"), cut)
-    sortable = settle(can_share(settle(several, "several-contexts")).drop("before"), "sortable-contexts")
+    sortable = settle(can_share(settle(several, "several-contexts", used)).drop("before"), "sortable-contexts", used)
     shards = 1 + sortable.count() // SHARD_CONTEXTS
-    parts = settle(in_parts(sortable, SHARD_CONTEXTS), "parts")
+    parts = settle(in_parts(sortable, SHARD_CONTEXTS), "parts", used)
     shard = sortable.join(parts.select("anchor").distinct(), "anchor", "left_anti").withColumn("shard", F.pmod("anchor", F.lit(shards)))
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
@@ -398,6 +399,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     gone = places.join(first_doc, ["anchor", "context"]).select(
         "doc", "own", F.explode(F.when(F.col("doc") > F.col("from_doc"), whole).otherwise(single)).alias("span")
     ).groupBy("doc", "own").agg(F.collect_set("span").alias("spans"))
+    gone = settle(gone, "spans")
+    discard(docs.sparkSession, used)
 
     out = T.StructType([T.StructField(id_col, docs.schema["doc"].dataType)]).add("n_bytes", "long").add("n_removed", "long")
     out = out.add("n_spans", "long").add("kept", "binary")
