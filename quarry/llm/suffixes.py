@@ -371,18 +371,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     docs = docs.select(F.col(id_col).alias("doc"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("bytes"))
     docs = settle(in_chunks(docs.withColumn("own", F.xxhash64("bytes"))), "chunks")
     used: list[str] = []
+    passing: list[str] = []
     places = settle(repeated_places(docs), "places", used)
     contexts = places.groupBy("anchor", "context").agg(F.min(F.struct("doc", "own", "first", "count", "before")).alias("at"), F.max("doc").alias("high"))
-    contexts = settle(contexts.select("anchor", "context", "high", "at.*"), "all-contexts", used)
+    contexts = settle(contexts.select("anchor", "context", "high", "at.*"), "all-contexts", passing)
     shared = contexts.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("high").alias("high"), (F.count("*") > 1).alias("several"))
     contexts = settle(contexts.drop("high").join(shared.where("low <> high").select("anchor", "several"), "anchor"), "contexts", used)
+    discard(docs.sparkSession, passing)
 
     # Only anchors with different contexts need sorting; each context comes once, from its first document.
     several = contexts.where("several")
     cut = F.expr(f"substring(bytes, cast(first + 1 as int), cast(count + {LENGTH - 1} as int))").alias("bytes")
     texts = docs.dropDuplicates(["doc", "own"])
     several = several.join(texts, ["doc", "own"]).select("anchor", "context", "doc", F.col("before").cast("int").alias("before"), cut)
-    sortable = settle(can_share(settle(several, "several-contexts", used)).drop("before"), "sortable-contexts", used)
+    sortable = settle(can_share(settle(several, "several-contexts", passing)).drop("before"), "sortable-contexts", used)
+    discard(docs.sparkSession, passing)
     shards = 1 + sortable.count() // SHARD_CONTEXTS
     parts = settle(in_parts(sortable, SHARD_CONTEXTS), "parts", used)
     shard = sortable.join(parts.select("anchor").distinct(), "anchor", "left_anti").withColumn("shard", F.pmod("anchor", F.lit(shards)))
