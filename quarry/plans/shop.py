@@ -652,3 +652,42 @@ SELECT NULLIF(CASE WHEN c.email LIKE '%@%' THEN lower(trim(regexp_extract(c.emai
        count(*) AS customers, CAST(COALESCE(sum(v.v), 0) AS DECIMAL(38,2)) AS order_value
 FROM shop_customers c LEFT JOIN v ON v.customer_id = c.customer_id GROUP BY 1
 """
+
+
+def part_replacement_dates(spark: SparkSession, root: str) -> DataFrame:
+    """When each customer will need each type of part again, by how long they or others wait before rebuying it.
+
+    Orders of one customer, part name and date are one purchase. With two purchases or more the wait is
+    the customer's own mean, rounded up; with one it is the median of those who rebought the part, found
+    from counts per wait, so no task sorts all buyers of a popular part. Without either it is NULL.
+    Columns: customer_id, name, purchases, last_bought, wait_days, due_date.
+    """
+    t = Tables(spark, root)
+    bought = t.shop_orders.where("customer_id is not null").join(t.shop_parts.select("part_id", "name"), "part_id").select(
+        "customer_id", "name", F.col("ordered_at").cast("date").alias("day")).distinct()
+    buyers = bought.groupBy("customer_id", "name").agg(
+        F.count("*").alias("purchases"), F.min("day").alias("_first"), F.max("day").alias("last_bought")
+    ).withColumn("_own", F.expr("if(purchases > 1, int((datediff(last_bought, _first) + purchases - 2) div (purchases - 1)), null)"))
+    waits = buyers.where("_own is not null").groupBy("name", "_own").agg(F.count("*").alias("_n"))
+    of_name = Window.partitionBy("name")
+    usual = waits.withColumn("_upto", F.sum("_n").over(of_name.orderBy("_own"))).withColumn("_all", F.sum("_n").over(of_name)).where(
+        "2 * _upto >= _all").groupBy("name").agg(F.min("_own").alias("_usual"))
+    return buyers.join(usual, "name", "left").withColumn("wait_days", F.coalesce("_own", "_usual")).select(
+        "customer_id", "name", "purchases", "last_bought", "wait_days", F.date_add("last_bought", F.col("wait_days")).alias("due_date"))
+
+
+PART_REPLACEMENT_DATES_SQL = """
+WITH b AS (
+  SELECT DISTINCT customer_id, name, CAST(ordered_at AS DATE) AS day
+  FROM shop_orders JOIN shop_parts USING (part_id) WHERE customer_id IS NOT NULL
+), c AS (
+  SELECT customer_id, name, count(*) AS purchases, max(day) AS last_bought,
+    CASE WHEN count(*) > 1 THEN CAST(ceil((max(day) - min(day)) / (count(*) - 1)) AS INTEGER) END AS own
+  FROM b GROUP BY customer_id, name
+), r AS (
+  SELECT name, own, row_number() OVER (PARTITION BY name ORDER BY own) AS i, count(*) OVER (PARTITION BY name) AS n
+  FROM c WHERE own IS NOT NULL
+), u AS (SELECT name, min(own) AS usual FROM r WHERE 2 * i >= n GROUP BY name)
+SELECT customer_id, name, purchases, last_bought, coalesce(own, usual) AS wait_days, last_bought + coalesce(own, usual) AS due_date
+FROM c LEFT JOIN u USING (name)
+"""

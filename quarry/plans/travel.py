@@ -498,3 +498,44 @@ f AS (
 )
 SELECT *, CAST(((2000 * booked_users + users) // (2 * users)) / 1000.0 AS DECIMAL(18,3)) AS booked_share FROM b
 """
+
+
+def session_daily_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many sessions were open at once at each day's busiest moment, and when that was first so.
+
+    A session is open from its start up to, but not including, its end, and counts on every date it
+    touches. Starts and ends are added up per hour before the hours of a day are put together, so no
+    task holds a whole busy day. Sessions without a start or end, or that end no later than they
+    start, are left out. Columns: session_date, sessions, peak_sessions, peak_at.
+    """
+    sessions = Tables(spark, root).travel_sessions.where("session_end > session_start").dropDuplicates(["session_id"])
+    days = sessions.select("session_start", "session_end", F.explode(F.expr(
+        "sequence(date(session_start), date(session_end - interval 1 microsecond), interval 1 day)")).alias("session_date"))
+    opened = F.greatest("session_start", F.col("session_date").cast("timestamp_ntz"))
+    changes = F.array(F.struct(opened.alias("at"), F.lit(1).alias("change")), F.struct(F.col("session_end").alias("at"), F.lit(-1).alias("change")))
+    moments = (
+        days.select("session_date", F.explode(changes).alias("c")).where(F.col("c.at").cast("date") == F.col("session_date"))
+        .groupBy("session_date", F.col("c.at").alias("at")).agg(F.sum("c.change").alias("_change"))
+    )
+    in_hour = Window.partitionBy("session_date", "_hour").orderBy("at")
+    hours = (
+        moments.withColumn("_hour", F.hour("at")).withColumn("_open", F.sum("_change").over(in_hour))
+        .groupBy("session_date", "_hour").agg(F.sum("_change").alias("_change"), F.min(F.struct((-F.col("_open")).alias("less"), "at")).alias("_top"))
+    )
+    earlier = Window.partitionBy("session_date").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_change").over(earlier), F.lit(0))
+    peaks = hours.select("session_date", F.struct((F.col("_top.less") - before).alias("less"), "_top.at").alias("_top")).groupBy(
+        "session_date").agg(F.min("_top").alias("_top"))
+    return days.groupBy("session_date").agg(F.count("*").alias("sessions")).join(peaks, "session_date").select(
+        "session_date", "sessions", (-F.col("_top.less")).alias("peak_sessions"), F.col("_top.at").alias("peak_at"))
+
+
+SESSION_DAILY_PEAKS_SQL = """
+WITH s AS (SELECT DISTINCT session_id, session_start AS a, session_end AS b FROM travel_sessions WHERE session_end > session_start),
+d AS (SELECT a, b, unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 microsecond, INTERVAL 1 day)) AS day FROM s),
+m AS (SELECT DISTINCT day, greatest(a, day) AS moment FROM d),
+n AS (SELECT m.day, m.moment, count(*) AS open FROM m JOIN d ON d.day = m.day AND d.a <= m.moment AND m.moment < d.b GROUP BY m.day, m.moment),
+p AS (SELECT day, moment, open, row_number() OVER (PARTITION BY day ORDER BY open DESC, moment) AS r FROM n)
+SELECT CAST(p.day AS DATE) AS session_date, (SELECT count(*) FROM d WHERE d.day = p.day) AS sessions, open AS peak_sessions, moment AS peak_at
+FROM p WHERE r = 1
+"""
