@@ -8,6 +8,9 @@ different contexts, those that agree far enough around the anchor to share a str
 shard sorts their suffixes, and a run of suffixes with a common prefix of 50 bytes shows the documents
 that share a string. An anchor with very many contexts is sorted in several parts, whose distinct
 strings are then merged.
+
+Texts lie in chunks. Every step that reads them takes the chunks as they were written, and only hashes,
+places and the contexts to sort are shuffled.
 """
 
 from __future__ import annotations
@@ -18,12 +21,13 @@ from itertools import groupby, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.common import discard, read, settle, slices
+from quarry.llm.common import discard, read, settle, settle_by, slices
 from quarry.llm.near_duplicates import hash_powers, spread_bits
 
 LENGTH = 50
@@ -35,9 +39,13 @@ AROUND = [(18, 0), (9, 9), (0, 18)]
 BESIDE = (LENGTH - ANCHOR) // 2
 # Distinct contexts that one shard sorts, on average. An anchor with more of them is dealt to several parts.
 SHARD_CONTEXTS = 4_000
+# Shards that one task sorts, on average.
+TASK_SHARDS = 8
 # Bytes of text whose anchors are sent together, and bytes of text for each range of anchor hashes that one task compares.
 CHUNK_BYTES = 8 << 20
 RANGE_BYTES = 32 << 20
+# Bytes of text that one task reads, in chunks.
+BUCKET_BYTES = 16 << 20
 
 
 def suffix_array(s: np.ndarray, symbols: int) -> np.ndarray:
@@ -200,7 +208,7 @@ def in_parts(contexts: DataFrame, most: int) -> DataFrame:
 
 
 def merged_strings(parts: DataFrame) -> DataFrame:
-    """``anchor``, ``context`` and ``starts`` like those of ``earlier_strings``, for anchors whose contexts are in parts.
+    """``anchor``, ``context`` and ``strings``, the starts of ``earlier_strings`` as bits, for anchors whose contexts are in parts.
 
     Each part gives its distinct strings with their smallest document; the smallest over all parts decides.
     """
@@ -221,7 +229,8 @@ def merged_strings(parts: DataFrame) -> DataFrame:
     strings = settle(parts.groupBy("anchor", "part").applyInPandas(sort, schema), "strings")
     least = strings.groupBy("string").agg(F.min("least").alias("low"))
     places = strings.join(least, "string").select("anchor", "low", F.explode(F.arrays_zip("context", "doc", "start")).alias("at"))
-    return places.where("at.doc > low").groupBy("anchor", F.col("at.context").alias("context")).agg(F.collect_list("at.start").alias("starts"))
+    bit = F.expr("shiftleft(1L, cast(at.start as int))")
+    return places.where("at.doc > low").groupBy("anchor", F.col("at.context").alias("context")).agg(F.bit_or(bit).alias("strings"))
 
 
 def anchored(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -265,29 +274,30 @@ def anchored(texts: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, ...]
 
 
 def in_chunks(docs: DataFrame) -> DataFrame:
-    """Add ``chunk``, a number that neighbouring rows with about ``CHUNK_BYTES`` of text share."""
-    schema = T.StructType([*docs.schema.fields, T.StructField("chunk", T.LongType())])
+    """Add ``chunk``, a number that neighbouring rows with about ``CHUNK_BYTES`` of text share, and ``nth``, the row's place in it from 0."""
+    schema = T.StructType([*docs.schema.fields, T.StructField("chunk", T.LongType()), T.StructField("nth", T.LongType())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, held = TaskContext.get().partitionId() << 33, 0
+        chunk, nth, held = TaskContext.get().partitionId() << 33, 0, 0
         for batch in slices(batches, "bytes", 1 << 20):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(batch.num_rows, chunk))], schema.names)
-            held += batch["bytes"].nbytes
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(n, chunk)), pa.array(np.arange(nth, nth + n))], schema.names)
+            nth, held = nth + n, held + batch["bytes"].nbytes
             if held >= CHUNK_BYTES:
-                chunk, held = chunk + 1, 0
+                chunk, nth, held = chunk + 1, 0, 0
 
     return docs.mapInArrow(deal, schema)
 
 
-def repeated_places(chunks: DataFrame) -> DataFrame:
-    """The contexts whose anchor occurs again with equal bytes beside it: ``doc``, ``own``, ``anchor``, ``first``, ``count``, ``before``, ``context``.
+def repeated_places(chunks: DataFrame, size: int) -> DataFrame:
+    """The contexts whose anchor occurs again with equal bytes beside it: ``doc``, ``chunk``, ``nth``, ``anchor``, ``first``, ``count``, ``before``, ``context``.
 
-    Each chunk sends 32 bits of every such hash to the task of its range, which returns those it got
+    ``size`` is the number of bytes of all texts. Each chunk sends 32 bits of every such hash to the task of its range, which returns those it got
     twice. About one in a thousand comes back for other bytes with the same hash; later steps drop it.
     """
-    ranges = 1 + (chunks.agg(F.sum(F.length("bytes").cast("long"))).first()[0] or 0) // RANGE_BYTES
+    ranges = 1 + size // RANGE_BYTES
     sent = T.StructType().add("range", "long").add("chunk", "long").add("hashes", "binary")
-    places = T.StructType([chunks.schema["doc"], chunks.schema["own"]])
+    places = T.StructType([chunks.schema[c] for c in ("doc", "chunk", "nth")])
     for name in ("anchor", "first", "count", "before", "context"):
         places = places.add(name, "long")
 
@@ -331,7 +341,7 @@ def repeated_places(chunks: DataFrame) -> DataFrame:
         for batch in slices(texts.to_batches(), "bytes", 1 << 17):
             row, *columns, left, right = anchored(batch["bytes"].to_pylist())
             held = (left > 0) & among(keys(left), known) | (right > 0) & among(keys(right), known)
-            taken = batch.select(["doc", "own"]).take(pa.array(row[held]))
+            taken = batch.select(["doc", "chunk", "nth"]).take(pa.array(row[held]))
             picked.append(pa.RecordBatch.from_arrays([*taken.columns, *(pa.array(c[held]) for c in columns)], places.names))
         return pa.Table.from_batches(picked)
 
@@ -361,6 +371,54 @@ def can_share(contexts: DataFrame) -> DataFrame:
     return contexts.join(found, ["anchor", "context"])
 
 
+def cut_contexts(chunks: DataFrame, contexts: DataFrame) -> DataFrame:
+    """Add ``bytes`` to contexts, cut from the texts where they lie: ``anchor``, ``context``, ``doc``, ``before``, ``bytes``."""
+    names = ["anchor", "context", "doc", "before"]
+    schema = T.StructType([contexts.schema[c] for c in names]).add("bytes", "binary")
+
+    def cut(texts: pa.Table, rows: pa.Table) -> pa.Table:
+        by_nth = dict(zip(texts["nth"].to_pylist(), texts["bytes"].to_pylist())) if rows.num_rows else {}
+        places = zip(*(rows[c].to_pylist() for c in ("nth", "first", "count")))
+        return rows.select(names).append_column("bytes", pa.array([by_nth[n][a : a + k + LENGTH - 1] for n, a, k in places], pa.binary()))
+
+    return chunks.select("chunk", "nth", "bytes").groupBy("chunk").cogroup(contexts.groupBy("chunk")).applyInArrow(cut, schema)
+
+
+def without_strings(chunks: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
+    """Cut strings of ``LENGTH`` bytes from the texts: where bit k of ``strings`` is set, the one that starts k bytes after ``first``."""
+    out = T.StructType([T.StructField(id_col, chunks.schema["doc"].dataType)]).add("n_bytes", "long").add("n_removed", "long")
+    out = out.add("n_spans", "long").add("kept", "binary")
+
+    def remove(texts: pa.Table, strings: pa.Table) -> pa.Table:
+        sizes = pc.binary_length(texts["bytes"]).to_numpy().astype(np.int64)
+        end = np.cumsum(sizes)
+        begin = end - sizes
+        data = np.frombuffer(b"".join(texts["bytes"].to_pylist()), np.uint8)
+        by_nth = np.zeros(len(sizes), np.int64)
+        by_nth[texts["nth"].to_numpy()] = begin
+        first, bits = by_nth[strings["nth"].to_numpy()] + strings["first"].to_numpy(), strings["strings"].to_numpy()
+        change = np.zeros(len(data) + LENGTH, np.int8)
+        for k in range(LENGTH - ANCHOR + 1):
+            change[first[bits >> k & 1 > 0] + k] = 1
+        change[LENGTH:] -= change[:-LENGTH].copy()
+        # At most LENGTH strings cover one byte, so small numbers do.
+        removed = np.cumsum(change, dtype=np.int8)[: len(data)] > 0
+        opens = removed.copy()
+        opens[1:] &= ~removed[:-1]
+        opens[begin[sizes > 0]] = removed[begin[sizes > 0]]
+
+        def inside(found: np.ndarray) -> np.ndarray:
+            at = np.flatnonzero(found)
+            return np.searchsorted(at, end) - np.searchsorted(at, begin)
+
+        cut = inside(removed)
+        ends = np.concatenate([[0], np.cumsum(sizes - cut)]).astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data[~removed].tobytes())])
+        return pa.Table.from_arrays([texts["doc"], pa.array(sizes), pa.array(cut), pa.array(inside(opens)), kept], out.names)
+
+    return chunks.groupBy("chunk").cogroup(gone.groupBy("chunk")).applyInArrow(remove, out)
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut from each text, as UTF-8 bytes, what lies in a 50-byte string that starts in a document with a smaller id.
 
@@ -369,62 +427,43 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     id are cut by what smaller ids hold, each by its own text.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("bytes"))
-    docs = settle(in_chunks(docs.withColumn("own", F.xxhash64("bytes"))), "chunks")
+    size = docs.agg(F.sum(F.octet_length("bytes").cast("long"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
+    docs = settle_by(in_chunks(docs), "chunks", ["chunk", "nth"], buckets)
     used: list[str] = []
     passing: list[str] = []
-    places = settle(repeated_places(docs), "places", used)
-    contexts = places.groupBy("anchor", "context").agg(F.min(F.struct("doc", "own", "first", "count", "before")).alias("at"), F.max("doc").alias("high"))
+    places = settle(repeated_places(docs, size).where("doc is not null"), "places", used)
+    contexts = places.groupBy("anchor", "context").agg(
+        F.min(F.struct("doc", "chunk", "nth", "first", "count", "before")).alias("at"), F.max("doc").alias("high"))
     contexts = settle(contexts.select("anchor", "context", "high", "at.*"), "all-contexts", passing)
     shared = contexts.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("high").alias("high"), (F.count("*") > 1).alias("several"))
     contexts = settle(contexts.drop("high").join(shared.where("low <> high").select("anchor", "several"), "anchor"), "contexts", used)
     discard(docs.sparkSession, passing)
 
     # Only anchors with different contexts need sorting; each context comes once, from its first document.
-    several = contexts.where("several")
-    cut = F.expr(f"substring(bytes, cast(first + 1 as int), cast(count + {LENGTH - 1} as int))").alias("bytes")
-    texts = docs.dropDuplicates(["doc", "own"])
-    several = several.join(texts, ["doc", "own"]).select("anchor", "context", "doc", F.col("before").cast("int").alias("before"), cut)
+    several = cut_contexts(docs, contexts.where("several")).withColumn("before", F.col("before").cast("int"))
     sortable = settle(can_share(settle(several, "several-contexts", passing)).drop("before"), "sortable-contexts", used)
     discard(docs.sparkSession, passing)
     shards = 1 + sortable.count() // SHARD_CONTEXTS
     parts = settle(in_parts(sortable, SHARD_CONTEXTS), "parts", used)
     shard = sortable.join(parts.select("anchor").distinct(), "anchor", "left_anti").withColumn("shard", F.pmod("anchor", F.lit(shards)))
+    # Sorting takes long for few bytes, so the number of tasks follows the contexts.
+    shard = shard.repartition(1 + shards // TASK_SHARDS, "shard")
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         starts = earlier_strings(rows["bytes"].map(bytes).tolist(), rows["doc"].tolist())
-        return rows[["anchor", "context"]].assign(starts=starts)
-
-    sorted_out = shard.groupBy("shard").applyInPandas(sort, "anchor long, context long, starts array<long>").unionByName(merged_strings(parts))
-    first_doc = contexts.select("anchor", "context", F.col("doc").alias("from_doc")).join(sorted_out, ["anchor", "context"], "left")
-    whole = F.array(F.struct(F.col("first").alias("a"), (F.col("first") + F.col("count") + LENGTH - 1).alias("b")))
-    single = F.transform(F.coalesce("starts", F.array().cast("array<long>")), lambda x: F.struct(
-        (F.col("first") + x).alias("a"), (F.col("first") + x + LENGTH).alias("b")))
-    gone = places.join(first_doc, ["anchor", "context"]).select(
-        "doc", "own", F.explode(F.when(F.col("doc") > F.col("from_doc"), whole).otherwise(single)).alias("span")
-    ).groupBy("doc", "own").agg(F.collect_set("span").alias("spans"))
-    gone = settle(gone, "spans")
+        return rows[["anchor", "context"]].assign(strings=[int((1 << x).sum()) for x in starts])
+
+    sorted_out = shard.groupBy("shard").applyInPandas(sort, "anchor long, context long, strings long").unionByName(merged_strings(parts))
+    first_doc = contexts.select("anchor", "context", F.col("doc").alias("from_doc"), "count").join(sorted_out, ["anchor", "context"], "left")
+    # A later document's context is removed whole; the first one's, where a yet earlier document holds a string of it.
+    whole = F.expr("shiftleft(1L, cast(count as int)) - 1")
+    gone = places.drop("count", "before").join(first_doc, ["anchor", "context"]).select(
+        "chunk", "nth", "first", F.when(F.col("doc") > F.col("from_doc"), whole).otherwise(F.col("strings")).alias("strings")
+    ).where("strings <> 0")
+    gone = settle_by(gone.repartition(buckets, "chunk"), "strings", ["chunk", "nth"], buckets)
     discard(docs.sparkSession, used)
-
-    out = T.StructType([T.StructField(id_col, docs.schema["doc"].dataType)]).add("n_bytes", "long").add("n_removed", "long")
-    out = out.add("n_spans", "long").add("kept", "binary")
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "bytes", 4 << 20):
-            rows = []
-            for data, spans in zip(batch["bytes"].to_pylist(), batch["spans"].to_pylist()):
-                change = np.zeros(len(data) + 1, np.int64)
-                for span in spans or ():
-                    change[span["a"]] += 1
-                    change[span["b"]] -= 1
-                removed = np.cumsum(change)[:-1] > 0
-                runs = np.count_nonzero(np.diff(np.concatenate([[False], removed]).astype(np.int8)) == 1)
-                rows.append((len(data), int(removed.sum()), runs, np.frombuffer(data, np.uint8)[~removed].tobytes()))
-            sizes, cut, runs, kept = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(sizes, pa.int64()), pa.array(cut, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())], out.names
-            )
-
-    return docs.join(gone, ["doc", "own"], "left").select("doc", "bytes", "spans").mapInArrow(remove, out)
+    return without_strings(docs, gone, id_col)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

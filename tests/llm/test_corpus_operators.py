@@ -190,6 +190,15 @@ def test_a_phrase_between_many_neighbours_is_sorted_in_parts(spark, monkeypatch)
     assert sorted(map(tuple, found.select("doc_id", "n_removed", F.sha2("kept", 256)).collect())) == without_repeated_bytes(texts)
 
 
+def test_texts_are_cut_where_they_lie(spark, docs, monkeypatch):
+    monkeypatch.setattr(suffixes, "CHUNK_BYTES", 1 << 12)
+    monkeypatch.setattr(suffixes, "BUCKET_BYTES", 1 << 14, raising=False)
+    found = suffixes.remove_repeats(docs)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    rows = found.select("doc_id", "n_removed", F.sha2("kept", 256)).collect()
+    assert sorted(map(tuple, rows)) == without_repeated_bytes((i, t) for i, t, *_ in ROWS)
+
+
 def test_suffix_array_sorts_suffixes():
     for n in [0, 1, 2, *(rng.randint(3, 600) for _ in range(100))]:
         s = [rng.randint(1, 3) for _ in range(n)] + [0]
