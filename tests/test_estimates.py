@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.graph import pagerank
 from quarry.operators.learning import propensity
 from quarry.plans import social, travel
 from quarry.plans.travel import SESSION_CATEGORICAL, SESSION_NUMERIC, _session_features
@@ -114,6 +115,22 @@ def test_pagerank_against_power_iteration(spark, tables_root, con):
     assert all(abs(got[u] - score[index[u]]) <= 1e-3 * score[index[u]] for u in nodes)
 
 
+def test_pagerank_needs_few_rounds(spark):
+    rng = np.random.default_rng(5)
+    pairs = sorted({(int(a), int(b)) for a, b in rng.integers(0, 300, (1500, 2)) ** 2 // 300 if a != b and a % 7})
+    nodes = sorted({u for pair in pairs for u in pair})
+    n, index = len(nodes), {u: i for i, u in enumerate(nodes)}
+    passed = np.zeros((n, n))
+    for a, b in pairs:
+        passed[index[b], index[a]] = 1
+    out = passed.sum(0)
+    passed = np.where(out > 0, passed / np.maximum(out, 1), 1 / n)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))
+    got = {r.node: r.score for r in pagerank(spark.createDataFrame(pairs, "a long, b long"), "a", "b", max_iter=40).collect()}
+    assert set(got) == set(nodes)
+    assert all(abs(got[u] - exact[index[u]]) <= 1e-3 * exact[index[u]] for u in nodes)
+
+
 def test_booking_propensity_beats_chance_on_later_sessions(spark, sf001):
     t = Tables(spark, sf001)
     started = t.travel_sessions.groupBy("session_id").agg(F.unix_micros(F.min("session_start").cast("timestamp")).cast("double").alias("started"))
