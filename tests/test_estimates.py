@@ -131,6 +131,19 @@ def test_pagerank_needs_few_rounds(spark):
     assert all(abs(got[u] - exact[index[u]]) <= 1e-3 * exact[index[u]] for u in nodes)
 
 
+def test_propensity_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def clicks(i: int) -> float:
+        seen.add(1)
+        return float(i % 9)
+
+    rows = spark.range(200).select(
+        "id", F.udf(clicks, "double")("id").alias("clicks"), (F.col("id") % 3).cast("string").alias("month"), (F.col("id") % 2 == 0).alias("booked"))
+    scored, _ = propensity(rows, "booked", ["clicks"], ["month"])
+    assert len(scored.collect()) == 200 and seen.value == 200
+
+
 def test_booking_propensity_beats_chance_on_later_sessions(spark, sf001):
     t = Tables(spark, sf001)
     started = t.travel_sessions.groupBy("session_id").agg(F.unix_micros(F.min("session_start").cast("timestamp")).cast("double").alias("started"))
