@@ -150,12 +150,12 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, rel_er
     joins the previous scores to the edges, adds up what arrives and joins that to the scores. These
     joins are merge joins: a broadcast would send all scores through the Spark driver in every round.
 
-    Scores are checkpointed every ``check_every`` rounds. A change of at most ``c`` times the smallest
-    possible score ``(1 - damping) / N`` in every node passes on, over all later rounds together, at
-    most ``c`` times each node's final score, since the final scores are what that smallest score in
-    every node adds up to. So iteration stops when no score changed by more than ``rel_error`` times
-    ``(1 - damping) / N`` in a round. Rounds between checkpoints are persisted, so each is computed
-    once. Raises an error if ``max_iter`` rounds are not enough. Columns: ``node``, ``score``.
+    Scores are checkpointed every ``check_every`` rounds. ``c`` rounds of power iteration are a
+    contraction with factor ``damping ** c`` in L1, so when two checkpoints differ by ``delta``
+    every score is within ``delta * d**c / (1 - d**c)`` of the fixed point; iteration stops when
+    that bound is below ``rel_error`` times the smallest possible score ``(1 - damping) / N``.
+    Rounds between checkpoints are persisted, so each is computed once. Raises an error if
+    ``max_iter`` rounds are not enough. Columns: ``node``, ``score``.
     """
     e = clean_edges(edges, src, dst)
     out_deg = e.groupBy(src).agg(F.count(F.lit(1)).alias("_out"))
@@ -165,23 +165,27 @@ def pagerank(edges: DataFrame, src: str, dst: str, damping: float = 0.85, rel_er
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     links = _cut(e.join(out_deg.hint("merge"), src).select(F.col(src).alias("node"), F.col(dst).alias("_to"), "_out"))
+    factor = damping ** check_every
+    tol = rel_error * (1.0 - damping) / n * (1.0 - factor) / factor
     base = (1.0 - damping) / n
-    ranks, pending = nodes.select("node", F.lit(1.0 / n).alias("score")), []
+    # ``_old`` is the score at the last checkpoint.
+    ranks, pending = nodes.select("node", F.lit(1.0 / n).alias("score"), F.lit(1.0 / n).alias("_old")), []
     for i in range(1, max_iter + 1):
         contrib = links.join(ranks.select("node", "score").hint("merge"), "node").groupBy(F.col("_to").alias("node")).agg(
             F.sum(F.col("score") / F.col("_out")).alias("_in")).persist()
         dangling = F.lit(1.0) - contrib.select(F.sum("_in")).scalar()
         score = F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))
         ranks = ranks.join(contrib.hint("merge"), "node", "left").select(
-            "node", score.alias("score"), F.abs(score - F.col("score")).alias("_change")).persist()
+            "node", score.alias("score"), "_old").persist()
         pending += [contrib, ranks]
         if i % check_every == 0 or i == max_iter:
             ranks = _cut(ranks)
             for df in pending:
                 df.unpersist()
             pending = []
-            if ranks.agg(F.max("_change")).first()[0] <= rel_error * base:
+            if ranks.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0] <= tol:
                 return ranks.select("node", "score")
+            ranks = ranks.withColumn("_old", F.col("score"))
     raise RuntimeError(f"PageRank did not come within {rel_error} of its fixed point in {max_iter} rounds")
 
 

@@ -8,10 +8,21 @@ import os
 from decimal import Decimal
 
 import duckdb
+import pytest
 
 from quarry.sources.schemas import TABLE_NAMES
 
 
+def data_dir(scale: str) -> str:
+    base = os.environ.get("TEST_DATA_DIR")
+    if not base:
+        pytest.skip("TEST_DATA_DIR is not set")
+    path = os.path.join(base, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no table folder {path}")
+    return path
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLE_NAMES:

@@ -2,22 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 
 from quarry.session import build_session
 
-
-def data_dir(scale: str) -> str:
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    path = os.path.join(base, scale)
-    if not os.path.isdir(path):
-        pytest.skip(f"no table folder {path}")
-    return path
+from comparing import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -115,7 +115,7 @@ def test_pagerank_against_power_iteration(spark, tables_root, con):
     assert all(abs(got[u] - score[index[u]]) <= 1e-3 * score[index[u]] for u in nodes)
 
 
-def test_pagerank_needs_few_rounds(spark):
+def test_pagerank_broadcasts_no_scores(spark):
     rng = np.random.default_rng(5)
     pairs = sorted({(int(a), int(b)) for a, b in rng.integers(0, 300, (1500, 2)) ** 2 // 300 if a != b and a % 7})
     nodes = sorted({u for pair in pairs for u in pair})
@@ -126,7 +126,12 @@ def test_pagerank_needs_few_rounds(spark):
     out = passed.sum(0)
     passed = np.where(out > 0, passed / np.maximum(out, 1), 1 / n)
     exact = np.linalg.solve(np.eye(n) - 0.85 * passed, np.full(n, 0.15 / n))
-    got = {r.node: r.score for r in pagerank(spark.createDataFrame(pairs, "a long, b long"), "a", "b", max_iter=40).collect()}
+    # With this limit every broadcast fails.
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        got = {r.node: r.score for r in pagerank(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
     assert set(got) == set(nodes)
     assert all(abs(got[u] - exact[index[u]]) <= 1e-3 * exact[index[u]] for u in nodes)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators.forecast import monthly_forecast
 from quarry.plans import shop
 
-from conftest import data_dir
+from comparing import data_dir
 from tables import money, write_tables
 
 
