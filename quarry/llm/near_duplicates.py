@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.common import read, settle, slices, with_rank
+from quarry.llm.common import read, settings, settle, slices, with_rank
 from quarry.operators.graph import connected_components
 from quarry.operators.joins import split_hot_keys
 
@@ -41,14 +41,17 @@ COMMON_SHARE = 0.01
 LEAST_WEIGHT = 0.9
 # A round compares this many times as many members of a bucket with the rest as the round before.
 GROWTH = 64
-# A text's profile has this many sums of shingle weights; so many members of a bucket are compared at once.
-PROFILE, BLOCK = 256, 256
+# A text's profile has this many sums of shingle weights. With few shingles in each, hardly a pair below the threshold
+# passes. ROUGH sums of these sums rule out most pairs first.
+PROFILE, ROUGH = 1024, 256
+# So many members of a bucket are compared at once.
+BLOCK = 256
 # Members of one bucket that a task compares with the leading ones.
 TASK_MEMBERS = 2048
 
 _BASE = 0x9E3779B97F4A7C15
-_SLICE = 2 << 20
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Bytes of text that are hashed at once. Two such slices, compared with each other, are below 2**21 bytes.
+_SLICE = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -79,7 +82,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edge = np.flatnonzero(np.diff(np.concatenate([[True], space])))
     begin, end = edge[::2], edge[1::2]
     row = np.searchsorted(ends, begin, side="right")
-    up, down = hash_powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = hash_powers(1 << max(21, int(len(data)).bit_length()))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * up[: len(data)])])
     word = spread_bits((total[end] - total[begin]) * down[begin])
 
@@ -262,10 +265,12 @@ def possible_pairs(leaders: DataFrame, members: DataFrame, threshold: float) ->
             for left, right in zip(batch["a"], batch["b"]):
                 (a, own, sums), (b, component, others) = unpack(left.values), unpack(right.values)
                 totals = others.sum(1)
+                rough = [x.reshape(len(x), ROUGH, -1).sum(2) for x in (sums, others)]
                 for k in range(len(a)):
-                    apart = np.flatnonzero(component != own[k])
-                    common = np.minimum(others[apart], sums[k]).sum(1) * 1.0001
-                    near = apart[common >= threshold * (sums[k].sum() + totals[apart] - common)]
+                    near = np.flatnonzero(component != own[k])
+                    for mine, theirs in (rough, (sums, others)):
+                        common = np.minimum(theirs[near], mine[k]).sum(1) * 1.0001
+                        near = near[common >= threshold * (sums[k].sum() + totals[near] - common)]
                     if len(near):
                         yield pa.RecordBatch.from_arrays([a.take(pa.array(np.full(len(near), k))), b.take(pa.array(near))], ["a", "b"])
 
@@ -273,13 +278,9 @@ def possible_pairs(leaders: DataFrame, members: DataFrame, threshold: float) ->
     sizes = members.groupBy("band").agg(F.count("*").alias("rows"))
     many, few = split_hot_keys(blocks(members, "b"), blocks(leaders, "a"), "band", sizes, TASK_MEMBERS)
     pairs = many.join(few, ["band", "_piece"]).select("a", "b")
-    # A pair of blocks takes half a megabyte, so only a few go to Python at once.
-    rows = members.sparkSession.conf.get(_BATCH_ROWS)
-    members.sparkSession.conf.set(_BATCH_ROWS, "32")
-    try:
+    # A pair of blocks takes two megabytes, so only a few go to Python at once.
+    with settings(members.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
         return settle(pairs.mapInArrow(compare, "a binary, b binary"), "possible-pairs")
-    finally:
-        members.sparkSession.conf.set(_BATCH_ROWS, rows)
 
 
 def wordless(text: str) -> Column:
@@ -318,7 +319,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     # First the text with the most partners in its buckets: near copies are closest to their original.
     central = members.join(wanted, "digest").groupBy("band").agg(F.max_by("digest", F.struct("partners", "digest")).alias("a"))
     met = central.join(members, "band").select("a", F.col("digest").alias("b"))
-    edges, groups, done, ahead = None, None, 0, 1
+    edges, groups, done, ahead = None, None, 0, GROWTH
     # What the weighted similarity is at least when the one without weights is at the threshold.
     least = threshold / (threshold + (1 - threshold) / LEAST_WEIGHT)
     while True:

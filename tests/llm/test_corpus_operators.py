@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import languages, lines, mixing, near_duplicates, packing, quality, rollups, secrets, suffixes, vectors
+from quarry.llm import common, languages, lines, mixing, near_duplicates, packing, quality, rollups, secrets, suffixes, vectors
 from quarry.llm.common import closest_total
 from quarry.llm.tokens import tokenizer_path, with_token_ids
 
@@ -157,6 +158,31 @@ def test_profiles_rule_out_no_link(spark):
     assert links and links <= possible and len(possible) < every.count()
 
 
+def test_profiles_rule_out_long_texts_below_the_threshold(spark):
+    # Every two of these texts have a similarity of about 0.74.
+    base, rows = sentence(1000).split(), []
+    for i in range(40):
+        words = base.copy()
+        for at in random.Random(i).sample(range(1000), 15):
+            words[at] = f"edit{i}"
+        rows.append((" ".join(words), str(i).encode(), 1, i))
+    rows = spark.createDataFrame(rows, "text string, digest binary, band long, _rank long").withColumn("component", F.md5("digest"))
+    members = rows.join(near_duplicates.profiles(rows, near_duplicates.ShingleWeights([], 1.0)), "digest")
+    assert near_duplicates.possible_pairs(members, members, 0.8).count() < 0.1 * 40 * 39
+
+
+def test_a_settled_table_leaves_no_shuffle_behind(spark):
+    shuffles = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = shuffles()
+    common.settle(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    for _ in range(50):  # they go in the background
+        if shuffles() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffles() <= before
+
+
 def without_repeated_bytes(texts):
     first = {}
     rows = sorted(((i, (t or "").encode()) for i, t in texts), key=lambda r: r[0])
