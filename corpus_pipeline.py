@@ -26,6 +26,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Below this mean word probability no language stands out, and the text is taken for none.
 LEAST_LANGUAGE_SCORE = 0.35
+# Bytes of rows that go to a Python worker at once. Every task holds such a batch several times over.
+BATCH_BYTES = 4 << 20
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +63,8 @@ def stage(step: Stage) -> Stage:
 
     def run_step(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         discard(spark, _leftovers)
+        # Set for the session, since a stage's result is computed only when it is written.
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
         before = set(settled)
         found = step(spark, docs, sf_dir)
         _leftovers[:] = [path for path in settled if path not in before]

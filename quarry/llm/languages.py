@@ -29,6 +29,9 @@ LINE_WORDS = 100
 # A line of more words is several chains, so that long lines are not walked word by word alone.
 CHAIN_WORDS = 128
 
+# Text that is scored at once: each byte of it takes about 40 bytes of memory.
+SLICE_BYTES = 1 << 20
+
 _NOT_LETTERS = r"[^\p{L}]+"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -256,7 +259,7 @@ def identify_languages(
     schema = T.StructType([docs.schema[c] for c in kept]).add("lang_pred", "string").add("score", "double")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, 4 << 20):
+        for batch in slices(batches, text, SLICE_BYTES):
             names, scores = shared.value.identify(batch[text])
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(names), pa.array(scores)], schema.names)
 

@@ -9,9 +9,11 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import common, languages, lines, mixing, near_duplicates, packing, quality, rollups, secrets, suffixes, vectors
 from quarry.llm.common import closest_total
 from quarry.llm.tokens import tokenizer_path, with_token_ids
@@ -183,6 +185,19 @@ def test_a_settled_table_leaves_no_shuffle_behind(spark):
     assert shuffles() <= before
 
 
+def test_stages_hand_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    docs = spark.range(3000, numPartitions=1).select(F.repeat(F.lit("word "), 1000).alias("text"))
+    step = corpus_pipeline.stage(lambda spark, docs, folder: docs.mapInArrow(sizes, "size long"))
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with common.settings(spark, {name: spark.conf.get(name)}):
+        found = [r["size"] for r in step(spark, docs, "").collect()]
+    assert sum(found) >= 15_000_000 and max(found) < 5_000_000
+
+
 def without_repeated_bytes(texts):
     first = {}
     rows = sorted(((i, (t or "").encode()) for i, t in texts), key=lambda r: r[0])
