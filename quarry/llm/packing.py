@@ -85,7 +85,7 @@ def pack(pieces: DataFrame, id_col: str = "doc_id", window: int = WINDOW) -> Dat
     """
     spark = pieces.sparkSession
     columns = pieces.drop("sequence_id", "offset").columns
-    pieces = numbered(pieces.select(columns), "pieces")
+    pieces = numbered(pieces.select(columns), "pieces", in_groups=True)
     row = F.col("row")
     keys = pieces.select("at", row[id_col].alias("id"), row["start"].alias("start"), row["length"].alias("length"))
 

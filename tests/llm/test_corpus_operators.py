@@ -173,6 +173,23 @@ def test_profiles_rule_out_long_texts_below_the_threshold(spark):
     assert near_duplicates.possible_pairs(members, members, 0.8).count() < 0.1 * 40 * 39
 
 
+def test_placing_pieces_keeps_no_shuffled_copy_of_their_ids(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = shuffles()
+    ids = F.concat(*(F.unhex(F.sha2(F.concat_ws("-", "id", F.lit(i)), 512)) for i in range(40)))
+    tokens = spark.range(2000, numPartitions=4).select(F.col("id").alias("doc_id"), ids.alias("ids"))  # 5 MB
+    with common.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        placed = packing.pack(packing.cut(tokens))
+        assert sum(len(r["ids"]) for r in placed.collect()) == 2000 * 40 * 64
+    for _ in range(50):  # those of a finished write go in the background
+        left = sum(os.path.getsize(f) for f in shuffles() - before if os.path.exists(f))
+        if left < 1_000_000:
+            break
+        time.sleep(0.1)
+    assert left < 1_000_000
+
+
 def test_a_settled_table_leaves_no_shuffle_behind(spark):
     shuffles = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
