@@ -30,7 +30,7 @@ LINE_WORDS = 100
 CHAIN_WORDS = 128
 
 # Text that is scored at once: each byte of it takes about 40 bytes of memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _NOT_LETTERS = r"[^\p{L}]+"
 _MIX = np.uint64(0x9E3779B97F4A7C15)

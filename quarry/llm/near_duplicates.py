@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.common import read, settings, settle, slices, with_rank
+from quarry.llm.common import read, return_memory, settings, settle, slices, with_rank
 from quarry.operators.graph import connected_components
 from quarry.operators.joins import split_hot_keys
 
@@ -202,6 +202,9 @@ def signatures(docs: DataFrame, id_col: str, text: str, weights: ShingleWeights)
             digests = [hashlib.md5(t.encode()).digest() for t in rows[text].to_pylist()]
             bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), pa.array(keys.view(np.int64).ravel()))
             yield pa.RecordBatch.from_arrays([rows[id_col], pa.array(digests, pa.binary()), bands], schema.names)
+        # 47 MB that a later task draws again in a moment.
+        _draw_tables.cache_clear()
+        return_memory()
 
     return docs.select(id_col, text).mapInArrow(sign, schema)
 

@@ -19,7 +19,7 @@ from quarry.llm.common import slices
 # Words whose ids one Python worker remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 600_000
 # Text that is tokenized at once; a longer text stands alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Unknown words that are tokenized as one text.
 WORDS_AT_ONCE = 100
 
@@ -45,6 +45,8 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        # Spark runs a task on every core already; the tokenizer's own threads would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.space = " " if self.tokenizer.encode(" ", add_special_tokens=False).ids else ""
         self.mark_id, mark = next((i, t) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)

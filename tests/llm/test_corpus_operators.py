@@ -215,6 +215,20 @@ def test_stages_hand_texts_to_python_in_small_batches(spark):
     assert sum(found) >= 15_000_000 and max(found) < 5_000_000
 
 
+def test_a_task_that_has_read_its_texts_returns_freed_memory():
+    def held():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    blocks = [np.ones(8000) for _ in range(3000)]
+    full = held()
+    last = blocks.pop()  # what is freed below a block in use stays with the process
+    blocks.clear()
+    batch = pa.RecordBatch.from_pydict({"text": ["a", "b"]})
+    assert [b.num_rows for b in common.slices([batch], "text", 100)] == [2]
+    assert last.sum() == 8000 and full - held() > 150_000_000
+
+
 def without_repeated_bytes(texts):
     first = {}
     rows = sorted(((i, (t or "").encode()) for i, t in texts), key=lambda r: r[0])
